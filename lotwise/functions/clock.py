@@ -55,16 +55,18 @@ def seconds_since_epoch(time: Column | str) -> Column:
     return hour_number(time) * 3600 + F.minute(time) * 60 + F.second(time)
 
 
-def micros_into_hour(time: Column | str) -> Column:
-    """Microseconds since the start of the clock hour."""
-    micros = (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
-    return F.minute(time).cast("long") * 60_000_000 + micros
+def _half_hours_into_hour(time: Column | str) -> Column:
+    return F.floor((F.minute(time) + 15) / 30)
 
 
 def round_to_half_hour(time: Column | str) -> Column:
     """The nearest half hour. Seconds are ignored, and :15 and :45 go up."""
-    minutes = F.floor((F.minute(time) + 15) / 30) * 30
-    return F.timestamp_add("MINUTE", minutes, hour_start(time))
+    return F.timestamp_add("MINUTE", 30 * _half_hours_into_hour(time), hour_start(time))
+
+
+def half_hour_of_week(time: Column | str) -> Column:
+    """That nearest half hour as a number, from 0 for Monday 00:00 to 335 for Sunday 23:30."""
+    return (F.weekday(time) * 48 + F.hour(time) * 2 + _half_hours_into_hour(time)) % 336
 
 
 def is_holiday(time: Column | str, holidays: Sequence[date]) -> Column:

@@ -58,10 +58,12 @@ def second_of_day(text: Column, separator: Column) -> Column:
 
     ``separator`` is the character that must stand between hour and minute: a colon or a dot.
     """
-    pattern = r"\A(0?[1-9]|1[0-2])([:.])([0-5]\d) ([AaPp])[Mm]\z"
-    hour, mark, minute, half = (F.regexp_extract(text, pattern, group) for group in (1, 2, 3, 4))
-    hour_of_day = hour.try_cast("int") % 12 + F.when(F.upper(half) == "P", 12).otherwise(0)
-    return F.when(mark == separator, hour_of_day * 3600 + minute.try_cast("int") * 60)
+    padded = F.lpad(text, len("07:30 PM"), "0")
+    hour, minute = padded.substr(1, 2).try_cast("int"), padded.substr(4, 2).try_cast("int")
+    afternoon = padded.substr(7, 1).isin("P", "p").cast("int")
+    readable = text.rlike(r"(?i)\A(0?[1-9]|1[0-2])[:.][0-5]\d [AP]M\z")
+    seconds = (hour % 12 + 12 * afternoon) * 3600 + minute * 60
+    return F.when(readable & text.contains(separator), seconds)
 
 
 def json_object(text: Column, schema: StructType | str) -> Column:

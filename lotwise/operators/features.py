@@ -23,6 +23,7 @@ from lotwise.operators.splitting import chronological_split
 from lotwise.workspace import materialize
 
 LAG_ROWS = 24
+ROW_KEY = ("carpark_id", "seq")
 
 
 @dataclass(frozen=True)
@@ -123,7 +124,8 @@ def build_training_set(
     clean = clean_readings(availability, sites, spec.max_lots, listed_agency=spec.one_hot)
     readings = row_lag_features(clean, [LAG_ROWS] if spec.lag == "rows" else [])
     if spec.lag == "hours":
-        readings = lookup_previous_day(readings, latest_per_hour(availability), "timestamp")
+        hourly = latest_per_hour(availability)
+        readings = lookup_previous_day(readings, hourly, "timestamp", selective=False)
     readings = materialize(readings, "readings")
     usable = readings.dropna(subset="lag_24") if spec.lag else readings
     vocabulary = fit_label_encoding(readings if spec.one_hot else usable)
@@ -172,7 +174,7 @@ def lag_mismatch(readings: DataFrame, hourly: DataFrame) -> DataFrame:
     lagged = _in_reading_order(readings, lags).dropna(subset="row_lag")
     difference = F.abs(F.col("row_lag") - F.col("lag_24"))
     return (
-        lookup_previous_day(lagged, hourly, "timestamp")
+        lookup_previous_day(lagged, hourly, "timestamp", selective=False)
         .groupBy("carpark_id")
         .agg(
             F.count("*").alias("readings"),

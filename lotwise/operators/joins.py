@@ -1,13 +1,24 @@
-"""The join used wherever one key, such as a busy car park, may hold much of a table."""
+"""Keeping tasks evenly loaded, even when one key, such as a busy car park, holds much of a table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.session import parallelism
+
 BROADCAST_ROWS = 200_000
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over two waves of tasks, by keys that are unique or nearly so.
+
+    Adaptive execution sizes tasks by bytes, which leaves too few of them for a step that does much
+    work on small rows. It does not merge partitions whose number was asked for.
+    """
+    return rows.repartition(2 * parallelism(rows.sparkSession), *keys)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

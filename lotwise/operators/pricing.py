@@ -1,7 +1,8 @@
 """Pricing tables of one-hour stays against the slots of ``normalize_tariffs``.
 
-A price depends only on the car park, the weekday and the half hour. Each such moment is priced
-once, so a car park meets its slots at most 336 times however many stays it has.
+A price depends only on the car park, the half hour, and whether it is a working day, Saturday or
+Sunday. Each such moment is priced once, so a car park meets its slots some 150 times at most,
+however many stays it has.
 """
 
 from collections.abc import Sequence
@@ -10,19 +11,25 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.functions.clock import DEFAULT_HOLIDAYS, is_holiday, round_to_half_hour
-from lotwise.operators.joins import lookup
+from lotwise.functions.clock import (
+    DEFAULT_HOLIDAYS,
+    half_hour_of_week,
+    is_holiday,
+    round_to_half_hour,
+)
+from lotwise.operators.joins import lookup, spread
 from lotwise.operators.pricing_rules import NO_PRICE, exact_prices, legacy_prices
 from lotwise.operators.tariffs import DAY_CLASSES, SECONDS_PER_DAY, slots_by_day
-from lotwise.session import parallelism
 
-_MOMENT = ("carpark_id", "day_of_week", "arrival")
+_MOMENT = ("carpark_id", "tariff_day", "arrival")
 _NO_TIME = -1
-_SUNDAY = 6
+
+# No system tells Monday to Friday apart, so Friday is the tariff day of all five.
+_FRIDAY, _SUNDAY = 4, 6
 
 
 def moments_with_slots(moments: DataFrame, slots: DataFrame) -> DataFrame:
-    """Join moments to their car park's system and to the slots of their weekday, if there are any.
+    """Join moments to their car park's system and to the slots of their day, if there are any.
 
     Slots that the sheet repeats are merged into one row with their number of ``copies``.
     ``slot_order`` numbers a day's slots by start, end and place in the sheet.
@@ -31,11 +38,14 @@ def moments_with_slots(moments: DataFrame, slots: DataFrame) -> DataFrame:
     site_terms = slots.groupBy("carpark_id", "source_sys").agg(
         F.bool_or(F.col("open_ind").eqNullSafe(False)).alias("closed")
     )
-    day = ["carpark_id", "day_of_week"]
-    terms = ["start_second", "end_second", "rate", "unit_minutes", "free_parking", "night_parking"]
+    day = ["carpark_id", "tariff_day"]
+    terms = ["start_second", "end_second", "cents", "unit_minutes", "free_parking", "night_parking"]
     in_order = Window.partitionBy(*day).orderBy("start_second", "end_second", "tariff_id")
     day_slots = (
         slots_by_day(slots)
+        .where(F.col("day_of_week") >= _FRIDAY)
+        .withColumnRenamed("day_of_week", "tariff_day")
+        .withColumn("cents", (F.col("rate") * 100).cast("long"))
         .groupBy(*day, *terms)
         .agg(F.count("*").alias("copies"), F.min("tariff_id").alias("tariff_id"))
         .select(*day, *terms, "copies", F.row_number().over(in_order).alias("slot_order"))
@@ -44,18 +54,16 @@ def moments_with_slots(moments: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def _with_moment(stays: DataFrame, time: str) -> DataFrame:
-    start = F.col("rounded_start")
-    return stays.withColumn("rounded_start", round_to_half_hour(time)).withColumns(
-        {
-            "day_of_week": F.coalesce(F.weekday(start), F.lit(_NO_TIME)),
-            "arrival": F.coalesce(F.hour(start) * 3600 + F.minute(start) * 60, F.lit(_NO_TIME)),
-        }
-    )
+    rounded = {"rounded_start": round_to_half_hour(time), "_half": half_hour_of_week(time)}
+    moment = {
+        "tariff_day": F.expr(f"nvl2(_half, greatest(_half div 48, {_FRIDAY}), {_NO_TIME})"),
+        "arrival": F.expr(f"nvl(_half % 48 * 1800, {_NO_TIME})"),
+    }
+    return stays.withColumns(rounded).withColumns(moment).drop("_half")
 
 
 def _distinct(timed: DataFrame, moment: Sequence[str]) -> DataFrame:
-    moments = timed.select(*moment).distinct()
-    return moments.repartition(parallelism(timed.sparkSession), *moment)
+    return spread(timed.select(*moment).distinct(), *moment)
 
 
 def price_stays(stays: DataFrame, slots: DataFrame, time: str = "start_ts") -> DataFrame:
@@ -68,7 +76,7 @@ def price_stays(stays: DataFrame, slots: DataFrame, time: str = "start_ts") -> D
     return (
         lookup(timed, prices, _MOMENT)
         .withColumn("rate", F.coalesce("rate", F.lit(NO_PRICE)))
-        .drop("day_of_week", "arrival")
+        .drop("tariff_day", "arrival")
     )
 
 
@@ -83,7 +91,7 @@ def price_stays_exact(
     The rate is null unless the status is ``ok``; it is otherwise ``unknown``, ``closed`` or
     ``uncovered``.
     """
-    free_day = (F.col("day_of_week") == _SUNDAY) | is_holiday("rounded_start", holidays)
+    free_day = (F.col("tariff_day") == _SUNDAY) | is_holiday("rounded_start", holidays)
     timed = _with_moment(stays, time).withColumn("free_day", free_day.eqNullSafe(True))
     moment = (*_MOMENT, "free_day")
     prices = exact_prices(moments_with_slots(_distinct(timed, moment), slots), moment)
@@ -114,20 +122,21 @@ def price_mode_differences(
 
 def weekly_price_grid(sites: DataFrame, slots: DataFrame) -> DataFrame:
     """Each site's 48 legacy prices per weekday, from 00:00 to 23:30, with their range."""
-    moments = (
-        sites.select("carpark_id", F.explode(F.lit(list(range(7)))).alias("day_of_week"))
-        .repartition(parallelism(sites.sparkSession), "carpark_id", "day_of_week")
-        .withColumn("arrival", F.explode(F.expr(f"sequence(0, {SECONDS_PER_DAY} - 1800, 1800)")))
-    )
+    days = sites.selectExpr("carpark_id", f"explode(sequence({_FRIDAY}, {_SUNDAY})) AS tariff_day")
+    half_hours = F.lit(list(range(0, SECONDS_PER_DAY, 1800)))
+    moments = spread(days, "carpark_id", "tariff_day").withColumn("arrival", F.explode(half_hours))
+    weekdays = F.expr(f"sequence(IF(tariff_day = {_FRIDAY}, 0, tariff_day), tariff_day)")
     rate = F.nullif(F.col("rate"), F.lit(NO_PRICE))
     in_time_order = F.sort_array(F.collect_list(F.struct("arrival", "rate")))
     return (
         legacy_prices(moments_with_slots(moments, slots), _MOMENT)
-        .groupBy("carpark_id", "day_of_week")
+        .groupBy("carpark_id", "tariff_day")
         .agg(
             in_time_order["rate"].alias("rates"),
             F.count(rate).cast("int").alias("priced"),
             F.min(rate).alias("min_rate"),
             F.max(rate).alias("max_rate"),
         )
+        .withColumn("day_of_week", F.explode(weekdays))
+        .select("carpark_id", "day_of_week", "rates", "priced", "min_rate", "max_rate")
     )

@@ -1,4 +1,4 @@
-"""What one hour costs at a *moment*: a car park, a ``day_of_week`` and an ``arrival`` second.
+"""What one hour costs at a *moment*: a car park, a ``tariff_day`` and an ``arrival`` second.
 
 Both rule sets take moments joined to the slots of their day, as ``pricing.moments_with_slots``
 gives them, and reduce them to one row per moment.
@@ -29,7 +29,9 @@ FREE_FROM = 13 * 3600
 FREE_UNTIL = 22 * 3600 + 1800
 HALF_FREE_PRICE = Decimal("0.60")
 
-_AMOUNT = "decimal(26,12)"
+# Charges are added up in cents. Only pro rata charges have fractions, and this much is allowed for
+# their rounding errors, so that a third and a sixth of a cent make a half.
+_CENT_TOLERANCE = 1e-7
 
 
 def _is_system(name: str) -> Column:
@@ -38,7 +40,7 @@ def _is_system(name: str) -> Column:
 
 def _charge(units: Column) -> Column:
     """The slot's rate so many times over, for each time that the sheet repeats the slot."""
-    return (F.col("rate") * (units * F.col("copies"))).cast(_AMOUNT)
+    return F.col("cents") * units * F.col("copies")
 
 
 def _started_units(seconds: Column) -> Column:
@@ -51,14 +53,13 @@ def _units_or_entry(seconds: Column) -> Column:
     return F.when(per_entry, 1).otherwise(_started_units(seconds))
 
 
-def _hour_pro_rata(copies: str) -> Column:
-    hour = f"CAST(rate * (60 * {copies}) AS DECIMAL(22, 2))"
-    return F.expr(f"try_divide({hour}, unit_minutes)").cast(_AMOUNT)
+def _hour_pro_rata() -> Column:
+    return F.expr("try_divide(cents * 60, unit_minutes)")
 
 
-def _to_cents(amount: Column) -> Column:
-    """Round half up, after clearing the last digits so that three thirds make a whole."""
-    return F.round(F.round(F.zeroifnull(amount), 8), 2).cast(MONEY)
+def _to_money(cents: Column) -> Column:
+    whole_cents = F.floor(F.zeroifnull(cents) + 0.5 + _CENT_TOLERANCE)
+    return (whole_cents * Decimal("0.01")).cast(MONEY)
 
 
 def _legacy_seconds() -> Column:
@@ -100,7 +101,7 @@ def legacy_prices(matched: DataFrame, moment: Sequence[str]) -> DataFrame:
     by_units = _charge(_units_or_entry(F.col("seconds")))
     cost = (
         F.when(_is_system("hdb"), _charge(_started_units(evening) + _started_units(morning)))
-        .when(_is_system("ura") & (slot_order == F.col("final_slot")), _hour_pro_rata("1"))
+        .when(_is_system("ura") & (slot_order == F.col("final_slot")), _hour_pro_rata())
         .when(_is_system("ura") & (slot_order > F.col("final_slot")), None)
         .otherwise(by_units)
     )
@@ -110,7 +111,7 @@ def legacy_prices(matched: DataFrame, moment: Sequence[str]) -> DataFrame:
         .withColumns({"seconds": _legacy_seconds(), "final_slot": final_slot})
         .groupBy(*moment, "departure", "source_sys", "closed")
         .agg(
-            _to_cents(F.sum(cost)).alias("total"),
+            _to_money(F.sum(cost)).alias("total"),
             F.count(slot_order).alias("slots"),
             F.count("seconds").alias("matches"),
             F.sum((evening + morning) * F.col("copies")).alias("covered"),
@@ -162,9 +163,9 @@ def exact_prices(matched: DataFrame, moment: Sequence[str]) -> DataFrame:
     )
     seconds = F.col("seconds")
     free_seconds = F.expr(f"greatest(least(until, {FREE_UNTIL}) - greatest(since, {FREE_FROM}), 0)")
-    cost = F.when(_is_system("ura") & (seconds == STAY_SECONDS), _hour_pro_rata("copies")).otherwise(
-        _charge(_units_or_entry(seconds))
-    )
+    holds_stay = _is_system("ura") & (seconds == STAY_SECONDS)
+    by_units = _charge(_units_or_entry(seconds))
+    cost = F.when(holds_stay, _hour_pro_rata() * F.col("copies")).otherwise(by_units)
     minute_bits = F.expr("shiftleft(shiftleft(1L, seconds div 60) - 1, (since - arrival) div 60)")
     totals = overlaps.groupBy(*moment, "source_sys", "closed").agg(
         F.sum(cost).alias("full_price"),
@@ -183,5 +184,5 @@ def exact_prices(matched: DataFrame, moment: Sequence[str]) -> DataFrame:
     reduced = _is_system("hdb") & F.col("has_free") & F.col("free_day")
     price = F.when(reduced, F.col("reduced_price")).otherwise(F.col("full_price"))
     return totals.select(
-        *moment, F.when(status == "ok", _to_cents(price)).alias("rate"), status.alias("rate_status")
+        *moment, F.when(status == "ok", _to_money(price)).alias("rate"), status.alias("rate_status")
     )

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.clock import add_hours, hour_start, micros_into_hour
+from lotwise.functions.clock import hour_at, hour_number
 from lotwise.operators.joins import lookup
+from lotwise.workspace import materialize
 
 CAR_LOTS = "C"
 
@@ -14,7 +15,7 @@ CAR_LOTS = "C"
 TRAINING_MAX_LOTS = 2870
 PLAUSIBLE_MAX_LOTS = 5000
 
-_COUNT_BITS = 31
+_COUNT_RANGE = 2**31
 
 
 def is_car_reading() -> Column:
@@ -103,17 +104,18 @@ def cleaning_funnel(
 def last_of_each_hour(readings: DataFrame, keys: Sequence[str] = ("carpark_id",)) -> DataFrame:
     """The latest of the non-negative counts per key and clock hour; ties go to the larger.
 
-    Time and count are packed into one integer, whose maximum is a plain hash aggregate. The
-    maximum of a struct would sort all readings instead.
+    The order is one number, the time into the hour with the count in its last digits. That makes
+    this a plain hash aggregate, where ordering by a struct would sort all readings.
     """
-    packed = F.shiftleft(micros_into_hour("timestamp"), _COUNT_BITS) + F.col("available_lots")
-    hours = readings.groupBy(*keys, hour_start("timestamp").alias("hour_start"))
-    micros = F.shiftright("latest", _COUNT_BITS)
-    return hours.agg(F.max(packed).alias("latest")).select(
-        *keys,
-        "hour_start",
-        F.timestamp_add("MICROSECOND", micros, "hour_start").alias("last_timestamp"),
-        (F.col("latest") % (1 << _COUNT_BITS)).cast("int").alias("available_lots"),
+    into_hour = F.col("timestamp") - F.col("hour_start")
+    order = into_hour * _COUNT_RANGE + F.expr("INTERVAL 1 MICROSECOND * available_lots")
+    return (
+        readings.withColumn("hour_start", F.window("timestamp", "1 hour")["start"])
+        .groupBy(*keys, "hour_start")
+        .agg(
+            F.max("timestamp").alias("last_timestamp"),
+            F.max_by("available_lots", order).alias("available_lots"),
+        )
     )
 
 
@@ -122,17 +124,43 @@ def latest_per_hour(availability: DataFrame) -> DataFrame:
     return last_of_each_hour(valid_car_readings(availability))
 
 
-def lookup_hourly_count(rows: DataFrame, hourly: DataFrame, hour: str, name: str) -> DataFrame:
-    """Add the count that ``hourly`` has for each row's car park in exactly the hour ``hour``."""
+def hourly_counts_for(
+    availability: DataFrame, rows: DataFrame, time: str, days_back: int = 1
+) -> DataFrame:
+    """``latest_per_hour`` of just the period that ``rows`` look back into from their ``time``.
+
+    The period reaches the scan as a filter, so tomorrow's forecasts do not read years of history.
+    """
+    first, last = rows.agg(hour_number(F.min(time)), hour_number(F.max(time))).first()
+    if first is None:
+        return latest_per_hour(availability.limit(0))
+    since, until = hour_at(first - 24 * days_back), hour_at(last - 24 + 1)
+    return latest_per_hour(
+        availability.where((F.col("timestamp") >= since) & (F.col("timestamp") < until))
+    )
+
+
+def lookup_hourly_count(
+    rows: DataFrame, hourly: DataFrame, hour: str, name: str, selective: bool = True
+) -> DataFrame:
+    """Add the count that ``hourly`` has for each row's car park in exactly the hour ``hour``.
+
+    ``selective`` says that the rows want a small part of all hours. The wanted hours are then
+    stored first: if Spark finds that table small, it drops other readings before it aggregates.
+    """
     keys = ["carpark_id", hour]
     counts = hourly.select(
         "carpark_id", F.col("hour_start").alias(hour), F.col("available_lots").alias(name)
     )
-    wanted = counts.join(rows.select(*keys).distinct(), keys, "left_semi")
-    return lookup(rows, wanted, keys)
+    if selective:
+        wanted = materialize(rows.select(*keys).distinct(), "wanted-hours")
+        counts = counts.join(wanted, keys, "left_semi")
+    return lookup(rows, counts, keys)
 
 
-def lookup_previous_day(rows: DataFrame, hourly: DataFrame, time: str) -> DataFrame:
+def lookup_previous_day(
+    rows: DataFrame, hourly: DataFrame, time: str, selective: bool = True
+) -> DataFrame:
     """Add ``lag_24``, the count in ``lag_hour``: the clock hour of ``time`` one day earlier."""
-    dated = rows.withColumn("lag_hour", add_hours(hour_start(time), -24))
-    return lookup_hourly_count(dated, hourly, "lag_hour", "lag_24")
+    dated = rows.withColumn("lag_hour", hour_at(hour_number(time) - 24))
+    return lookup_hourly_count(dated, hourly, "lag_hour", "lag_24", selective)

@@ -16,7 +16,7 @@ from lotwise.operators.readings import TRAINING_MAX_LOTS
 from lotwise.sources.outputs import Output
 from lotwise.sources.tables import read_table, read_tables
 
-_ROW_KEY = ("carpark_id", "seq", "timestamp")
+_READING = ("carpark_id", "seq", "timestamp")
 
 
 def _history(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -43,7 +43,7 @@ def row_lag_features(
     """Add earlier counts of the same car park to each clean reading after its first 24."""
     lagged = features.row_lag_features(clean_readings(spark, data_dir), lags)
     return lagged.where(F.col("seq") > LAG_ROWS).select(
-        *_ROW_KEY, "available_lots", *(f"lag_{back}" for back in lags)
+        *_READING, "available_lots", *(f"lag_{back}" for back in lags)
     )
 
 
@@ -93,7 +93,7 @@ def build_training_set(
     """Turn the history into lagged, encoded feature rows, split by time."""
     training = features.build_training_set(*_history(spark, data_dir), LAGGED, holidays)
     Output(spark, output).report("time_range", time_range(training.readings))
-    return training.rows.select(*_ROW_KEY, *LAGGED.columns, "available_lots", "split")
+    return training.rows.select(*_READING, *LAGGED.columns, "available_lots", "split")
 
 
 def build_hour_lag_training_set(
@@ -102,7 +102,7 @@ def build_hour_lag_training_set(
     """Build feature rows whose lag is 24 hours back, as in serving, instead of 24 rows back."""
     spec = features.HOUR_LAGGED
     training = features.build_training_set(*_history(spark, data_dir), spec, holidays)
-    return training.rows.select(*_ROW_KEY, *spec.columns, "available_lots", "split")
+    return training.rows.select(*_READING, *spec.columns, "available_lots", "split")
 
 
 def build_one_hot_training_set(
@@ -112,7 +112,7 @@ def build_one_hot_training_set(
     training = features.build_training_set(*_history(spark, data_dir), ONE_HOT)
     site_count = training.vocabulary.sizes["carpark_id"]
     rows = encoding.assemble_features(training.rows, ONE_HOT.columns, site_count).select(
-        *_ROW_KEY,
+        *_READING,
         *ONE_HOT.columns,
         F.col("carpark_encoded").alias("site_index"),
         F.lit(site_count).alias("site_count"),
@@ -141,7 +141,8 @@ def lag_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def previous_day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up each stay's car park, and its count in the same clock hour one day earlier."""
     availability, sites, stays = read_tables(spark, data_dir, "availability", "carparks", "stays")
-    lagged = readings.lookup_previous_day(stays, readings.latest_per_hour(availability), "start_ts")
+    hourly = readings.hourly_counts_for(availability, stays, "start_ts")
+    lagged = readings.lookup_previous_day(stays, hourly, "start_ts")
     described = lookup(lagged, sites.withColumn("known", F.lit(True)), "carpark_id")
     return described.fillna(False, "known").select(
         "stay_id", "carpark_id", "known", "area", "agency", "total_lots", "lag_hour", "lag_24"
@@ -154,7 +155,8 @@ def serving_features(spark: SparkSession, data_dir: str, *, output: str | None =
     availability, sites, stays = read_tables(spark, data_dir, "availability", "carparks", "stays")
     clean = readings.clean_readings(availability, sites, ONE_HOT.max_lots, listed_agency=True)
     vocabulary = features.serving_vocabulary(encoding.fit_label_encoding(clean), ONE_HOT)
-    rows = features.serving_features(stays, sites, readings.latest_per_hour(availability), vocabulary)
+    hourly = readings.hourly_counts_for(availability, stays, "start_ts")
+    rows = features.serving_features(stays, sites, hourly, vocabulary)
     vectors = encoding.assemble_features(rows, ONE_HOT.columns, vocabulary.sizes["carpark_id"])
     site_index = F.col("carpark_encoded").alias("site_index")
     out.report("unusable_stays", features.unusable_stays(stays, sites))

@@ -1,6 +1,6 @@
-"""Jobs that take in raw feed documents.
+"""Jobs that take in raw feed documents and hand-kept files.
 
-They read the ``feed_snapshots`` table or, if ``documents`` is given, a folder of JSON files.
+Documents come from the ``feed_snapshots`` table or from ``documents``, a folder of JSON files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import feeds
 from lotwise.operators.readings import with_reading_date
-from lotwise.schemas import FACT_COLUMNS, HDB_REGISTRY
+from lotwise.schemas import FACT_COLUMNS, HDB_REGISTRY, TABLES
 from lotwise.sources.archive import archive_snapshots
 from lotwise.sources.csv_files import export_single_csv, read_availability_csv, read_csv, write_csv
 from lotwise.sources.outputs import Output
 from lotwise.sources.snapshots import delivered_snapshots
+from lotwise.sources.tables import table_path
 
 
 def land_snapshots(
@@ -95,3 +96,14 @@ def ingest_hdb_registry(
     file = Output(spark, output).path(file_name)
     export_single_csv(feeds.registry_records(delivered_snapshots(spark, data_dir, documents)), file)
     return read_csv(spark, file, HDB_REGISTRY)
+
+
+def import_csv(
+    spark: SparkSession, data_dir: str, *, file: str, table: str, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Create one of the input tables from a CSV file or folder with that table's columns."""
+    if table not in TABLES:
+        raise ValueError(f"Unknown table {table!r}: choose from {', '.join(TABLES)}.")
+    path = table_path(data_dir, table)
+    read_csv(spark, file, TABLES[table], encoding).write.parquet(path)
+    return spark.read.parquet(path)

@@ -14,7 +14,8 @@ from pyspark.sql.types import StringType, StructType
 from lotwise.schemas import AVAILABILITY
 from lotwise.sources import files
 
-_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true"}
+# Without enforceSchema, a header that differs from the declared columns is an error.
+_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
 _WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',

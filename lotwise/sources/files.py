@@ -75,11 +75,10 @@ class OwnFolder:
     """A new folder with a unique name. It is the only kind of path this library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        self._spark = spark
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        make_folder(spark, self.path)
+        self._system, self._located = _locate(spark, self.path)
+        self._system.mkdirs(self._located)
 
     def remove(self) -> None:
         """Delete the folder with everything in it."""
-        system, located = _locate(self._spark, self.path)
-        system.delete(located, True)
+        self._system.delete(self._located, True)

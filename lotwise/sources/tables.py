@@ -26,14 +26,21 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), keep_others: bool = False
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    keep_others: bool = False,
 ) -> DataFrame:
     """Write ``rows`` in place of the table at ``path``, and return the table as read back.
 
     Partitioned output is rebalanced first: small partitions become one file each, and a large one
-    is split over several tasks. With ``keep_others``, partitions that ``rows`` lacks stay.
+    is split over several tasks. ``sort_by`` orders each file, so that readers can skip most of it.
+    With ``keep_others``, partitions that ``rows`` lacks stay.
     """
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+    if sort_by:
+        balanced = balanced.sortWithinPartitions(*partition_by, *sort_by)
     (
         balanced.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")

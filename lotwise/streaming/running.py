@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lotwise.session import parallelism
 from lotwise.sources import files
 from lotwise.sources.partitioned import PartitionedTable
 
@@ -76,11 +75,13 @@ def replay(
     before is not repeated, so a replay can itself be stopped and run again.
     """
     spark, inbox = target.spark, f"{target.folder}/inbox"
-    files_per_batch = math.ceil(parallelism(spark) / batches)
+    rows_per_file = max(1, rows.count() // (2 * deliveries * batches))
     for number in range(deliveries):
         folder = f"{inbox}/replay-{number}"
         if not files.exists(spark, f"{folder}/_SUCCESS"):
             delivery = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)) == number)
-            delivery.repartition(files_per_batch * batches).write.mode("overwrite").parquet(folder)
+            delivery.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, "overwrite")
+        landed = [name for name in files.entries(spark, folder) if name.startswith("part-")]
+        files_per_batch = math.ceil(len(landed) / batches)
         paced = target if number == deliveries - 1 else replace(target, interval=None)
         start(stream_table(spark, inbox, rows.schema, files_per_batch), paced).awaitTermination()

@@ -4,14 +4,19 @@ Intermediate results are written as tables under ``spark.checkpoint.dir``, so th
 executor and give the optimizer true sizes to plan joins with.
 """
 
+import atexit
+import logging
 import tempfile
 import uuid
 from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.sources.files import OwnFolder
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_by_application: dict[str, OwnFolder] = {}
@@ -36,25 +41,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The folder that holds all scratch data of this Spark application."""
+    """The folder that holds this Spark application's scratch data until the program ends."""
     application = spark.sparkContext.applicationId
     if application not in _scratch_by_application:
-        _scratch_by_application[application] = OwnFolder(spark, shared_folder(spark), "lotwise")
+        folder = OwnFolder(spark, shared_folder(spark), "lotwise")
+        _scratch_by_application[application] = folder
+        atexit.register(_release, folder)
     return _scratch_by_application[application].path
 
 
+def _release(folder: OwnFolder) -> None:
+    try:
+        folder.remove()
+    except (Py4JError, OSError):
+        log.warning("Spark is no longer reachable, so %s is left behind.", folder.path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in scratch space that nothing has used yet."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove this application's scratch data. DataFrames that read from it stop working."""
-    folder = _scratch_by_application.pop(spark.sparkContext.applicationId, None)
-    if folder:
-        folder.remove()
-
-
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table."""
     path = scratch_path(rows.sparkSession, name)
