@@ -13,28 +13,25 @@ from lotwise.operators.features import LAG_ROWS, LAGGED, ONE_HOT
 from lotwise.operators.joins import lookup
 from lotwise.operators.monitoring import time_range
 from lotwise.operators.readings import TRAINING_MAX_LOTS
+from lotwise.plans.inputs import history_and_sites
 from lotwise.sources.outputs import Output
 from lotwise.sources.tables import read_table, read_tables
 
 _READING = ("carpark_id", "seq", "timestamp")
 
 
-def _history(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "availability", "carparks")
-
-
 def clean_readings(
     spark: SparkSession, data_dir: str, *, max_lots: int = TRAINING_MAX_LOTS
 ) -> DataFrame:
     """Keep the valid car readings that training uses, with each site's district and capacity."""
-    return readings.clean_readings(*_history(spark, data_dir), max_lots)
+    return readings.clean_readings(*history_and_sites(spark, data_dir), max_lots)
 
 
 def cleaning_funnel(
     spark: SparkSession, data_dir: str, *, max_lots: int = TRAINING_MAX_LOTS
 ) -> DataFrame:
     """Count how many readings each cleaning rule removes, per feed and day."""
-    return readings.cleaning_funnel(*_history(spark, data_dir), max_lots)
+    return readings.cleaning_funnel(*history_and_sites(spark, data_dir), max_lots)
 
 
 def row_lag_features(
@@ -91,7 +88,7 @@ def build_training_set(
     holidays: Sequence[date] = DEFAULT_HOLIDAYS,
 ) -> DataFrame:
     """Turn the history into lagged, encoded feature rows, split by time."""
-    training = features.build_training_set(*_history(spark, data_dir), LAGGED, holidays)
+    training = features.build_training_set(*history_and_sites(spark, data_dir), LAGGED, holidays)
     Output(spark, output).report("time_range", time_range(training.readings))
     return training.rows.select(*_READING, *LAGGED.columns, "available_lots", "split")
 
@@ -101,7 +98,7 @@ def build_hour_lag_training_set(
 ) -> DataFrame:
     """Build feature rows whose lag is 24 hours back, as in serving, instead of 24 rows back."""
     spec = features.HOUR_LAGGED
-    training = features.build_training_set(*_history(spark, data_dir), spec, holidays)
+    training = features.build_training_set(*history_and_sites(spark, data_dir), spec, holidays)
     return training.rows.select(*_READING, *spec.columns, "available_lots", "split")
 
 
@@ -109,7 +106,7 @@ def build_one_hot_training_set(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Build the served model's feature rows, and store them with their sparse feature vectors."""
-    training = features.build_training_set(*_history(spark, data_dir), ONE_HOT)
+    training = features.build_training_set(*history_and_sites(spark, data_dir), ONE_HOT)
     site_count = training.vocabulary.sizes["carpark_id"]
     rows = encoding.assemble_features(training.rows, ONE_HOT.columns, site_count).select(
         *_READING,
@@ -125,7 +122,7 @@ def build_one_hot_training_set(
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the naive forecast that repeats the lagged reading, as the bar for any model."""
-    test_rows = features.build_training_set(*_history(spark, data_dir)).part("test")
+    test_rows = features.build_training_set(*history_and_sites(spark, data_dir)).part("test")
     scored = test_rows.withColumnsRenamed({"available_lots": "actual", "lag_24": "predicted"})
     return metrics_by_site_and_total(scored).select(
         "scope", "carpark_id", "test_rows", "rmse", "mae", "r2"

@@ -46,12 +46,12 @@ _SPLIT = """if(row_number() OVER (ORDER BY timestamp, carpark_id, seq) <= count(
                'train', 'test') AS split"""
 
 
-def _training_rows(lagged: str) -> str:
+def _training_rows(readings: str, kept: str = "lag_24 IS NOT NULL") -> str:
     return f"""
     SELECT carpark_id, seq, timestamp, {_calendar("timestamp")},
            (timestamp::DATE IN ('2025-03-31', '2025-04-18'))::INT AS is_holiday, lag_24, total_lots,
            area_encoded, agency_encoded, carpark_encoded, available_lots, {_SPLIT}
-    FROM ({_encoded(f"FROM ({lagged}) WHERE lag_24 IS NOT NULL")})"""
+    FROM ({_encoded(f"FROM ({readings}) WHERE {kept}")})"""
 
 
 CLEAN_READINGS = _clean(2870, "coalesce(reading.agency, if(source = 'hdb', 'HDB', NULL))")
@@ -96,6 +96,8 @@ GROUP BY ALL"""
 
 TRAINING_ROWS = _training_rows(_SEQUENCED)
 
+UNLAGGED_TRAINING_ROWS = f"SELECT * EXCLUDE (lag_24) FROM ({_training_rows(_SEQUENCED, 'true')})"
+
 HOUR_LAG_TRAINING_ROWS = _training_rows(
     f"SELECT * REPLACE (previous_day AS lag_24) FROM ({_WITH_BOTH_LAGS})"
 )

@@ -1,7 +1,20 @@
-"""The result of chaining the linear scorer's forecasts, stated in DuckDB SQL."""
+"""The parts of the forecast jobs' results that no trained model decides, stated in DuckDB SQL."""
 
 from lotwise.plans.history_sql import HOURLY_COUNTS
 
+FORECAST_STARTS = f"""
+WITH hourly AS ({HOURLY_COUNTS})
+SELECT stay_id, asked.carpark_id, target_hour,
+       CASE WHEN one.available_lots IS NOT NULL THEN 'observed'
+            WHEN two.available_lots IS NOT NULL THEN 'forecast' ELSE 'zero' END AS lag_source,
+       coalesce(one.available_lots, two.available_lots, 0) AS base_lots
+FROM (SELECT *, date_trunc('hour', start_ts) AS target_hour
+      FROM stays JOIN carparks USING (carpark_id) WHERE start_ts IS NOT NULL) asked
+LEFT JOIN hourly one
+       ON one.carpark_id = asked.carpark_id AND one.hour_start = target_hour - INTERVAL 1 DAY
+LEFT JOIN hourly two
+       ON two.carpark_id = asked.carpark_id AND two.hour_start = target_hour - INTERVAL 2 DAY"""
+
 _FORECAST = """round_even(
     0.75e0 * lag_24 + 0.125e0 * total_lots + isodow(target_hour - to_days(level)) - 1, 0)::INT"""
 

@@ -9,17 +9,13 @@ from pyspark.sql import functions as F
 from lotwise.functions.clock import DEFAULT_HOLIDAYS
 from lotwise.operators import pricing, tariffs
 from lotwise.operators.joins import lookup
+from lotwise.plans.inputs import tariff_slots
 from lotwise.sources.outputs import Output
 from lotwise.sources.snapshots import delivered_snapshots
 from lotwise.sources.tables import read_table
 from lotwise.workspace import materialize
 
 
-def tariff_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed slots of the rate sheet, parsed once for all the joins that pricing makes."""
-    return materialize(tariffs.normalize_tariffs(read_table(spark, data_dir, "tariffs")), "slots")
-
-
 def normalize_tariffs(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Turn the rate sheet into typed time slots for cars, and report rows that cannot be read."""
     sheet = read_table(spark, data_dir, "tariffs")

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lotwise.models.bundle import load_bundle
 from lotwise.operators.readings import latest_per_hour
 from lotwise.operators.recommending import model_forecaster, previous_day_forecaster
-from lotwise.plans.pricing import tariff_slots
+from lotwise.plans.inputs import tariff_slots
 from lotwise.plans.recommendations import build_recommender
 from lotwise.schemas import TABLES
 from lotwise.sources.outputs import Output

@@ -61,6 +61,9 @@ def move_file(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file. If ``target`` exists, the file takes its place."""
     system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
+    if system.getScheme() == "file":
+        # Hadoop would move its hidden checksum file along, and refuse the file once it is edited.
+        system = system.getRawFileSystem()
     system.mkdirs(destination.getParent())
     if system.rename(origin, destination):
         return
