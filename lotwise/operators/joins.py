@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.session import parallelism
-
 BROADCAST_ROWS = 200_000
 
 
@@ -14,9 +12,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over two waves of tasks, by keys that are unique or nearly so.
 
     Adaptive execution sizes tasks by bytes, which leaves too few of them for a step that does much
-    work on small rows. It does not merge partitions whose number was asked for.
+    work on small rows. It respects a number of partitions that was asked for, unless that is the
+    number it would have started from anyway.
     """
-    return rows.repartition(2 * parallelism(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    if tasks == int(spark.conf.get("spark.sql.shuffle.partitions")):
+        tasks += 1
+    return rows.repartition(tasks, *keys)
 
 
 def lookup(

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwise.operators.joins import lookup
-from lotwise.session import parallelism
 from lotwise.sources.tables import small_table
 from lotwise.workspace import materialize
 
@@ -95,7 +94,8 @@ def add_row_lags(
 
 
 def _busiest_keys(rows: DataFrame, key: str, min_rows: int) -> list:
-    """Twice as many keys as there are tasks, at most: any other key fills under half a task."""
+    """At most two keys per core, so that any other key has under half a core's share of rows."""
     sizes = rows.groupBy(key).count().where(F.col("count") > min_rows)
-    busiest = sizes.orderBy(F.desc("count")).limit(2 * parallelism(rows.sparkSession))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    busiest = sizes.orderBy(F.desc("count")).limit(2 * cores)
     return [row[key] for row in busiest.collect()]

@@ -26,7 +26,8 @@ SELECT if(feed IS NULL, 'total', 'feed') AS scope, coalesce(feed, 'all') AS sour
 FROM (SELECT source AS feed, count(*) AS readings, count(DISTINCT carpark_id) AS sites,
              min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp,
              count(DISTINCT clock_hour) AS hours_seen,
-             date_diff('hour', min(clock_hour), max(clock_hour)) + 1 - hours_seen AS hours_missing
+             coalesce(date_diff('hour', min(clock_hour), max(clock_hour)) + 1 - hours_seen, 0)
+             AS hours_missing
       FROM ({_TIMED}) GROUP BY ROLLUP (source))"""
 
 READING_GAPS = f"""
