@@ -73,4 +73,5 @@ def assemble_features(rows: DataFrame, columns: Sequence[str], site_count: int =
         prepared = encoder.fit(prepared).transform(prepared)
         inputs.append("_indicators")
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(prepared)
-    return assembled.select(*rows.columns, F.col("features").alias("features", metadata={"ml_attr": {}}))
+    # The assembler describes every indicator in the column's metadata, which each file would copy.
+    return assembled.select(*rows.columns, "features").withMetadata("features", {"ml_attr": {}})

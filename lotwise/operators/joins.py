@@ -1,4 +1,4 @@
-"""Keeping tasks evenly loaded, even when one key, such as a busy car park, holds much of a table."""
+"""Keeping tasks evenly loaded when one key, such as a busy car park, holds much of a table."""
 
 from collections.abc import Sequence
 

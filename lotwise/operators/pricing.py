@@ -71,10 +71,24 @@ def price_stays(stays: DataFrame, slots: DataFrame, time: str = "start_ts") -> D
 
     A stay that cannot be priced costs ``NO_PRICE``.
     """
-    timed = _with_moment(stays, time)
-    prices = legacy_prices(moments_with_slots(_distinct(timed, _MOMENT), slots), _MOMENT)
+    moments = _distinct(_with_moment(stays, time), _MOMENT)
+    return apply_price_list(stays, legacy_prices(moments_with_slots(moments, slots), _MOMENT), time)
+
+
+def price_list(sites: DataFrame, slots: DataFrame) -> DataFrame:
+    """The legacy price of every moment at each ``carpark_id``, for stays that are yet to come."""
+    days = F.lit([_NO_TIME, *range(_FRIDAY, _SUNDAY + 1)])
+    half_hours = F.lit(list(range(0, SECONDS_PER_DAY, 1800)))
+    arrivals = F.when(F.col("tariff_day") == _NO_TIME, F.lit([_NO_TIME])).otherwise(half_hours)
+    site_days = sites.select("carpark_id", F.explode(days).alias("tariff_day"))
+    moments = spread(site_days, *site_days.columns).withColumn("arrival", F.explode(arrivals))
+    return legacy_prices(moments_with_slots(moments, slots), _MOMENT)
+
+
+def apply_price_list(stays: DataFrame, prices: DataFrame, time: str = "start_ts") -> DataFrame:
+    """``price_stays`` from a ready ``price_list``. It is a single join, and works on a stream."""
     return (
-        lookup(timed, prices, _MOMENT)
+        lookup(_with_moment(stays, time), prices, _MOMENT)
         .withColumn("rate", F.coalesce("rate", F.lit(NO_PRICE)))
         .drop("tariff_day", "arrival")
     )
@@ -122,14 +136,12 @@ def price_mode_differences(
 
 def weekly_price_grid(sites: DataFrame, slots: DataFrame) -> DataFrame:
     """Each site's 48 legacy prices per weekday, from 00:00 to 23:30, with their range."""
-    days = sites.selectExpr("carpark_id", f"explode(sequence({_FRIDAY}, {_SUNDAY})) AS tariff_day")
-    half_hours = F.lit(list(range(0, SECONDS_PER_DAY, 1800)))
-    moments = spread(days, "carpark_id", "tariff_day").withColumn("arrival", F.explode(half_hours))
     weekdays = F.expr(f"sequence(IF(tariff_day = {_FRIDAY}, 0, tariff_day), tariff_day)")
     rate = F.nullif(F.col("rate"), F.lit(NO_PRICE))
     in_time_order = F.sort_array(F.collect_list(F.struct("arrival", "rate")))
     return (
-        legacy_prices(moments_with_slots(moments, slots), _MOMENT)
+        price_list(sites, slots)
+        .where(F.col("tariff_day") != _NO_TIME)
         .groupBy("carpark_id", "tariff_day")
         .agg(
             in_time_order["rate"].alias("rates"),

@@ -69,7 +69,8 @@ def _legacy_seconds() -> Column:
                    THEN {LAST_SECOND} - arrival
                  WHEN start_second > end_second AND departure <= end_second
                    THEN departure
-                 WHEN start_second <= end_second AND arrival < end_second AND departure > start_second
+                 WHEN start_second <= end_second
+                  AND arrival < end_second AND departure > start_second
                    THEN least(departure, end_second) - greatest(arrival, start_second)
             END + IF(departure < arrival, {SECONDS_PER_DAY}, 0)"""
     )
@@ -94,7 +95,8 @@ def legacy_prices(matched: DataFrame, moment: Sequence[str]) -> DataFrame:
     """
     slot_order = F.col("slot_order")
     holds_stay = F.expr(
-        "unit_minutes > 0 AND start_second <= least(arrival, end_second) AND departure <= end_second"
+        "unit_minutes > 0 AND start_second <= end_second "
+        "AND arrival >= start_second AND departure <= end_second"
     )
     final_slot = F.min(F.when(holds_stay, slot_order)).over(Window.partitionBy(*moment))
     evening, morning = _hdb_piece_seconds()

@@ -55,7 +55,8 @@ def _series(coefficients: Sequence[float], term: str) -> Column:
 
 def _northing_of_equator() -> float:
     sine = math.sin(math.radians(ORIGIN_LATITUDE))
-    angle = math.atan(math.sinh(math.atanh(sine) - _ECCENTRICITY * math.atanh(_ECCENTRICITY * sine)))
+    isometric = math.atanh(sine) - _ECCENTRICITY * math.atanh(_ECCENTRICITY * sine)
+    angle = math.atan(math.sinh(isometric))
     bulge = sum(c * math.sin(2 * j * angle) for j, c in enumerate(_SPHERE_TO_GRID, start=1))
     return FALSE_NORTHING - _RADIUS * (angle + bulge)
 
@@ -78,7 +79,8 @@ def wgs84_to_svy21(
                 "_east": F.asinh(F.sin(turn) / F.hypot("_tangent", F.cos(turn))),
             }
         )
-        .withColumns({x: FALSE_EASTING + _RADIUS * east, y: _northing_of_equator() + _RADIUS * north})
+        .withColumn(x, FALSE_EASTING + _RADIUS * east)
+        .withColumn(y, _northing_of_equator() + _RADIUS * north)
         .drop("_tangent", "_north", "_east")
     )
 

@@ -32,7 +32,11 @@ MASTER_COLUMNS = (
     "update_datetime",
 )
 
-_REGISTRY_NAMES = {"car_park_no": "carpark_id", "x_coord": "x_coordinate", "y_coord": "y_coordinate"}
+_REGISTRY_NAMES = {
+    "car_park_no": "carpark_id",
+    "x_coord": "x_coordinate",
+    "y_coord": "y_coordinate",
+}
 
 
 def site_capacity(availability: DataFrame, by: Sequence[str] = DESCRIPTION) -> DataFrame:
@@ -54,7 +58,7 @@ def site_capacity(availability: DataFrame, by: Sequence[str] = DESCRIPTION) -> D
         .select(
             *by,
             "max_available",
-            F.when(imputed, F.col("max_available")).otherwise(F.col("reported_lots")).alias("total_lots"),
+            F.coalesce(F.nullifzero("reported_lots"), "max_available").alias("total_lots"),
             imputed.alias("imputed"),
             "first_seen",
             "last_seen",
@@ -66,7 +70,8 @@ def audit_capacity(
     capacity: DataFrame, overrides: DataFrame, limit: int = PLAUSIBLE_MAX_LOTS
 ) -> DataFrame:
     """Car parks whose ``site_capacity`` is zero or above ``limit``, with any manual correction."""
-    finding = F.when(F.col("total_lots") == 0, "zero").when(F.col("total_lots") > limit, "over_limit")
+    lots = F.col("total_lots")
+    finding = F.when(lots == 0, "zero").when(lots > limit, "over_limit")
     corrections = overrides.select("carpark_id", F.col("total_lots").alias("override_lots"))
     return (
         capacity.where(finding.isNotNull())
@@ -122,7 +127,10 @@ def split_location(sites: DataFrame) -> DataFrame:
     """Add ``latitude`` and ``longitude`` from a ``location`` written as two spaced numbers."""
     pieces = F.split("location", " ")
     return sites.withColumns(
-        {"latitude": decimal_number(F.get(pieces, 0)), "longitude": decimal_number(F.get(pieces, 1))}
+        {
+            "latitude": decimal_number(F.get(pieces, 0)),
+            "longitude": decimal_number(F.get(pieces, 1)),
+        }
     )
 
 
@@ -187,13 +195,14 @@ def site_changes(old: DataFrame, new: DataFrame, moved_km: float = 0.1) -> DataF
     )
     was, now = F.col("old"), F.col("new")
     presence = F.when(was.isNull(), "added").when(now.isNull(), "removed").otherwise("both")
+    reassigned = ~was["agency"].eqNullSafe(now["agency"])
     shift = great_circle_km(was["latitude"], was["longitude"], now["latitude"], now["longitude"])
     return both.select(
         "carpark_id",
         presence.alias("presence"),
         was["total_lots"].alias("old_lots"),
         now["total_lots"].alias("new_lots"),
-        F.when(presence == "both", ~was["agency"].eqNullSafe(now["agency"])).alias("agency_changed"),
+        F.when(presence == "both", reassigned).alias("agency_changed"),
         (shift > moved_km).alias("moved"),
     )
 
@@ -202,10 +211,12 @@ def site_coverage(
     sites: DataFrame, availability: DataFrame, tariffs: DataFrame, stays: DataFrame
 ) -> DataFrame:
     """For every id known anywhere: its listing, and how many readings, tariffs and stays it has."""
+    car_reading_time = F.when(is_car_reading(), F.col("timestamp"))
+    rates = tariffs.withColumnRenamed("carpark_code", "carpark_id")
     evidence = [
         sites.select("carpark_id", F.col("area").isNotNull().alias("in_area")),
-        availability.select("carpark_id", F.when(is_car_reading(), F.col("timestamp")).alias("read")),
-        tariffs.select(F.col("carpark_code").alias("carpark_id"), is_car_tariff().alias("for_cars")),
+        availability.select("carpark_id", car_reading_time.alias("read")),
+        rates.select("carpark_id", is_car_tariff().alias("for_cars")),
         stays.select("carpark_id", "stay_id"),
     ]
     return (

@@ -62,7 +62,8 @@ def chronological_split(
     cut_hours = [(counts[at][0], cut - rows_before[at]) for cut, at in zip(cuts, places)]
     time = F.col("timestamp")
     on_cut = reduce(or_, ((time >= hour_at(at)) & (time < hour_at(at + 1)) for at, _ in cut_hours))
-    clear = rows.where(~on_cut).withColumn("split", part([time >= hour_at(at) for at, _ in cut_hours]))
+    past_hours = [time >= hour_at(at) for at, _ in cut_hours]
+    clear = rows.where(~on_cut).withColumn("split", part(past_hours))
     numbered = number_rows(
         rows.where(on_cut).withColumn("_hour", hour), ["timestamp", *tie_break], "_place", ["_hour"]
     )

@@ -106,7 +106,8 @@ ONE_HOT_TRAINING_ROWS = f"""
 WITH readings AS ({_ONE_HOT_READINGS})
 SELECT carpark_id, seq, timestamp, {_calendar("timestamp")}, total_lots, area_encoded,
        agency_encoded, lag_24, carpark_encoded AS site_index,
-       (SELECT count(DISTINCT carpark_id) FROM readings)::INT AS site_count, available_lots, {_SPLIT}
+       (SELECT count(DISTINCT carpark_id) FROM readings)::INT AS site_count, available_lots,
+       {_SPLIT}
 FROM readings WHERE seq > 24"""
 
 NAIVE_FORECAST_ERRORS = f"""

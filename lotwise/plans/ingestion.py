@@ -52,14 +52,16 @@ def ingest_hdb_snapshots(
     spark: SparkSession, data_dir: str, *, documents: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Turn the nested hdb poll documents into readings, and write them as CSV."""
-    return _ingest_feed(delivered_snapshots(spark, data_dir, documents), "hdb", Output(spark, output))
+    snapshots = delivered_snapshots(spark, data_dir, documents)
+    return _ingest_feed(snapshots, "hdb", Output(spark, output))
 
 
 def ingest_lta_snapshots(
     spark: SparkSession, data_dir: str, *, documents: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Turn the flat lta poll documents into readings, and write them as CSV."""
-    return _ingest_feed(delivered_snapshots(spark, data_dir, documents), "lta", Output(spark, output))
+    snapshots = delivered_snapshots(spark, data_dir, documents)
+    return _ingest_feed(snapshots, "lta", Output(spark, output))
 
 
 def build_availability(

@@ -31,10 +31,14 @@ def mirrored_feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_freshness(
-    spark: SparkSession, data_dir: str, *, stale_after_seconds: int = monitoring.POLL_INTERVAL_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stale_after_seconds: int = monitoring.POLL_INTERVAL_SECONDS,
 ) -> DataFrame:
     """Measure how old each sensor's value was when polled, to find stuck sensors."""
-    return monitoring.feed_freshness(read_table(spark, data_dir, "availability"), stale_after_seconds)
+    availability = read_table(spark, data_dir, "availability")
+    return monitoring.feed_freshness(availability, stale_after_seconds)
 
 
 def area_occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:

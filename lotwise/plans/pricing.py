@@ -16,7 +16,9 @@ from lotwise.sources.tables import read_table
 from lotwise.workspace import materialize
 
 
-def normalize_tariffs(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def normalize_tariffs(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Turn the rate sheet into typed time slots for cars, and report rows that cannot be read."""
     sheet = read_table(spark, data_dir, "tariffs")
     Output(spark, output).report("unreadable_tariffs", tariffs.unreadable_tariffs(sheet))
@@ -107,7 +109,9 @@ def price_mode_differences(
     return pricing.price_mode_differences(stays, tariff_slots(spark, data_dir), holidays)
 
 
-def weekly_price_grid(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def weekly_price_grid(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Store every listed car park's price for each half hour of the week, ready for serving."""
     sites = read_table(spark, data_dir, "carparks")
     grid = pricing.weekly_price_grid(sites, tariff_slots(spark, data_dir))

@@ -146,7 +146,8 @@ def legacy_prices(stays: str) -> str:
                     WHEN free = 'SUN & PH FR 1PM-10.30PM'
                      AND (s >= 46800 AND e <= 81000 OR s = 45000) THEN 'free'
                     WHEN covered < 3599 THEN 'uncovered' ELSE 'blocks' END AS rule,
-               CASE rule WHEN 'blocks' THEN blocks WHEN 'free' THEN if(s = 45000, 60, 0) END AS total
+               CASE rule WHEN 'blocks' THEN blocks
+                         WHEN 'free' THEN if(s = 45000, 60, 0) END AS total
         FROM timed LEFT JOIN hdb_days USING (stay_id) WHERE source_sys = 'hdb')
     SELECT stay_id, carpark_id, rounded_start, source_sys,
            {_from_cents("coalesce(total, 999900)")} AS rate, rule

@@ -67,7 +67,8 @@ def publish_site_master(
     located = sites.complete_sites(sites.merge_site_sources(capacity, registry, overrides))
     polygons = areas.parse_area_polygons(planning_areas)
     master = out.table(
-        "site_master", sites.site_master(materialize(located, "sites"), gazetteer, polygons, run_time)
+        "site_master",
+        sites.site_master(materialize(located, "sites"), gazetteer, polygons, run_time),
     )
     write_csv(master, out.path("site_master_csv"))
     return master

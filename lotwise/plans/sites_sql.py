@@ -42,7 +42,8 @@ def _with_degrees(points: str, x: str, y: str) -> str:
     SELECT * EXCLUDE (xi, eta, north, east, chi),
            degrees(chi + {_series(_DELTA, "sin({k} * chi)")}) AS grid_latitude,
            {_MERIDIAN} + degrees(atan2(sinh(east), cos(north))) AS grid_longitude
-    FROM (SELECT *, xi - ({_series(_BETA, _NORTH)}) AS north, eta - ({_series(_BETA, _EAST)}) AS east,
+    FROM (SELECT *, xi - ({_series(_BETA, _NORTH)}) AS north,
+                 eta - ({_series(_BETA, _EAST)}) AS east,
                  asin(sin(north) / cosh(east)) AS chi
           FROM (SELECT *, ({y} - {_EQUATOR}) / {_RADIUS} AS xi, ({x} - 28001.642) / {_RADIUS} AS eta
                 FROM ({points})))"""

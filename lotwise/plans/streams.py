@@ -6,17 +6,18 @@ as ``"1 minute"`` the stream keeps running; otherwise it works off the backlog a
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.models.bundle import load_bundle
+from lotwise.operators.geocoding import attach_walk_metrics, first_hits
+from lotwise.operators.nearest import SiteIndex
+from lotwise.operators.pricing import price_list
 from lotwise.operators.readings import latest_per_hour
 from lotwise.operators.recommending import model_forecaster, previous_day_forecaster
 from lotwise.plans.inputs import tariff_slots
-from lotwise.plans.recommendations import build_recommender
 from lotwise.schemas import TABLES
 from lotwise.sources.outputs import Output
 from lotwise.sources.snapshots import stream_snapshots
@@ -130,9 +131,11 @@ def stream_price_stays(
     interval: str | None = None,
 ) -> DataFrame:
     """Price stays as they arrive, against the tariffs as they are at the start."""
+    slots = tariff_slots(spark, data_dir)
+    with_tariff = slots.selectExpr("carpark_code AS carpark_id").distinct()
+    prices = materialize(price_list(with_tariff, slots), "prices")
     target = _target(spark, output, interval)
-    start = partial(serving.start_price_stays, slots=tariff_slots(spark, data_dir))
-    _run(start, target, data_dir, "stays", inbox)
+    _run(partial(serving.start_price_stays, prices=prices), target, data_dir, "stays", inbox)
     return serving.read_priced_stays(target)
 
 
@@ -149,16 +152,25 @@ def stream_recommendations(
 
     Forecasts come from the model published in ``bundle`` or, without one, from the previous day.
     """
-    availability, carparks = read_tables(spark, data_dir, "availability", "carparks")
+    availability, carparks, gazetteer, routes = read_tables(
+        spark, data_dir, "availability", "carparks", "gazetteer", "walk_routes"
+    )
     counts = materialize(latest_per_hour(availability).drop("last_timestamp"), "hourly")
     if bundle:
         model = load_bundle(spark, bundle)
         forecaster = model_forecaster(model.site_features(carparks), counts, model.predict)
     else:
         forecaster = previous_day_forecaster(counts)
-    recommender = build_recommender(data_dir, carparks, forecaster)
-    recommender = replace(recommender, hits=materialize(recommender.hits, "hits"))
+    hits = materialize(first_hits(gazetteer), "hits")
+    codes = hits.withColumnRenamed("search_value", "postal_code")
+    walks = attach_walk_metrics(SiteIndex(carparks).nearest(codes, "postal_code"), routes)
+    start = partial(
+        serving.start_recommendations,
+        hits=hits,
+        walks=materialize(walks, "walks"),
+        prices=materialize(price_list(carparks, tariff_slots(spark, data_dir)), "prices"),
+        forecaster=forecaster,
+    )
     target = _target(spark, output, interval)
-    start = partial(serving.start_recommendations, recommender=recommender)
     _run(start, target, data_dir, "requests", inbox)
     return serving.read_recommendations(target)

@@ -1,54 +1,52 @@
 """The archive of raw feed documents, from which any later job can be replayed."""
 
-import posixpath
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.parsing import timestamp_from_filename
 from lotwise.operators.feeds import latest_deliveries
 from lotwise.sources.partitioned import PartitionedTable
-from lotwise.sources.tables import write_table
+from lotwise.sources.snapshots import snapshot_name
 from lotwise.workspace import materialize
 
 
 def archive_snapshots(snapshots: DataFrame, path: str) -> DataFrame:
     """Store documents unchanged, in folders by feed and day, and return the whole archive.
 
-    The archive holds the highest delivery of each file name. New names are appended; only a day
-    that holds a name delivered again is rewritten.
+    A document without a file name is given one. The archive holds the payload of each name's
+    highest delivery; an earlier one stays as a ``replaced`` row without its payload. New names are
+    appended, and only a day in which a document is replaced is rewritten.
     """
+    named = snapshots.withColumn("file_name", F.coalesce("file_name", snapshot_name()))
     time = timestamp_from_filename(F.col("file_name"))
-    incoming = latest_deliveries(snapshots).withColumns(
-        {"snapshot_time": time, "snapshot_date": F.to_date(F.coalesce(time, "landed_at"))}
-    )
-    archive = PartitionedTable(
-        snapshots.sparkSession, path, incoming.schema, ["feed", "snapshot_date"]
+    incoming = latest_deliveries(named).withColumns(
+        {
+            "snapshot_time": time,
+            "snapshot_date": F.to_date(F.coalesce(time, "landed_at")),
+            "replaced": F.lit(False),
+        }
     )
+    archive = PartitionedTable(named.sparkSession, path, incoming.schema, ["feed", "snapshot_date"])
     if not archive.read().isEmpty():
-        _drop_outdated(archive, incoming)
-        incoming = incoming.join(archive.read(), "file_name", "left_anti")
+        _drop_replaced_payloads(archive, incoming)
+        incoming = incoming.join(_documents(archive), "file_name", "left_anti")
     archive.append(incoming)
-    return archive.read()
+    return _documents(archive)
+
 
+def _documents(archive: PartitionedTable) -> DataFrame:
+    return archive.read().where("NOT replaced").drop("replaced")
 
-def _drop_outdated(archive: PartitionedTable, incoming: DataFrame) -> None:
+
+def _drop_replaced_payloads(archive: PartitionedTable, incoming: DataFrame) -> None:
     newer = incoming.select("file_name", F.col("delivery_id").alias("newer_id"))
-    outdated = archive.read().join(newer, "file_name").where("delivery_id < newer_id")
-    outdated = materialize(outdated.select("file_name", *archive.partition_by), "outdated")
-    touched = archive.partitions_of(outdated)
-    if not touched:
-        return
-    kept = archive.read(touched).join(outdated, "file_name", "left_anti")
-    emptied = set(touched) - set(archive.partitions_of(kept))
-    archive.replace_partitions(kept)
-    for partition in emptied:
-        _write_empty(archive, partition)
-
-
-def _write_empty(archive: PartitionedTable, partition: Row) -> None:
-    """A partitioned write skips partitions without rows, so this one is written by itself."""
-    stored = archive.read([partition])
-    folder = posixpath.dirname(unquote(stored.select(F.input_file_name()).first()[0]))
-    write_table(stored.drop(*archive.partition_by).limit(0), folder)
+    replaced = _documents(archive).join(newer, "file_name").where("delivery_id < newer_id")
+
+    def drop_payloads(stored: DataFrame, names: DataFrame) -> DataFrame:
+        return (
+            stored.join(names.select("file_name", "newer_id"), "file_name", "left")
+            .withColumn("replaced", F.expr("replaced OR newer_id IS NOT NULL"))
+            .withColumn("payload", F.expr("IF(replaced, NULL, payload)"))
+        )
+
+    archive.upsert(materialize(replaced.drop("payload"), "replaced"), drop_payloads)

@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from lotwise.sources import files
 from lotwise.sources.tables import write_table
-from lotwise.workspace import materialize
 
 _APPEND = "APPEND"
 _REPLACE = "REPLACE"
@@ -67,9 +66,9 @@ class PartitionedTable:
     ) -> list[Row]:
         """Rewrite the partitions that ``changes`` touch as ``merge(stored, changes)``.
 
-        Returns those partitions. The rest of the table is neither read nor written.
+        Returns those partitions. The rest of the table is neither read nor written. ``changes``
+        is read twice, so it should be stored or cheap to compute.
         """
-        changes = materialize(changes, "changes")
         touched = self.partitions_of(changes)
         if touched:
             self.replace_partitions(merge(self.read(touched), changes))

@@ -1,9 +1,9 @@
 """Folders of raw JSON files, one whole document each, as the pollers leave them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.clock import wall_clock
+from lotwise.functions.clock import file_stamp, wall_clock
 from lotwise.sources.tables import read_table
 
 # The feed that each file name prefix stands for.
@@ -18,6 +18,13 @@ _WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFil
 _IDS_PER_MILLISECOND = 1 << 20
 
 
+def snapshot_name() -> Column:
+    """A file name for a fetched document: its feed's prefix, its landing time and its delivery."""
+    prefixes = F.map_from_arrays(F.lit(list(FEED_BY_PREFIX.values())), F.lit(list(FEED_BY_PREFIX)))
+    prefix = F.coalesce(prefixes[F.col("feed")], F.lit("unknown_feed"))
+    return F.format_string("%s_%s_%d.json", prefix, file_stamp(F.col("landed_at")), "delivery_id")
+
+
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """All documents under ``folder``, in the shape of the ``feed_snapshots`` table."""
     return _as_snapshots(spark.read.format("text").options(**_WHOLE_FILES).load(folder))
@@ -42,7 +49,7 @@ def _as_snapshots(texts: DataFrame) -> DataFrame:
     landed = F.col("_metadata.file_modification_time")
     tie_break = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(_IDS_PER_MILLISECOND))
     prefix = F.substring_index(name, "_", 2)
-    feeds = F.create_map(*(F.lit(text) for pair in FEED_BY_PREFIX.items() for text in pair))
+    feeds = F.map_from_arrays(F.lit(list(FEED_BY_PREFIX)), F.lit(list(FEED_BY_PREFIX.values())))
     return texts.select(
         (F.unix_millis(landed) * _IDS_PER_MILLISECOND + tie_break).alias("delivery_id"),
         F.coalesce(feeds[prefix], F.lit("unknown")).alias("feed"),

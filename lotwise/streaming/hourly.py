@@ -1,18 +1,18 @@
 """Tables per car park and hour or day, kept current as readings arrive.
 
 No reading is too late to correct its hour, so a streaming aggregation could never forget an hour.
-These streams therefore keep no state of their own: each batch is reduced to its latest counts and
-merged into the stored days that it touches. Merging a batch twice changes nothing.
+These streams therefore keep no state of their own: each batch is merged into the stored days that
+it touches, and merging a batch twice changes nothing.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.operators.forecasting import previous_day_errors
-from lotwise.operators.readings import last_of_each_hour, latest_per_hour
+from lotwise.operators.readings import last_of_each_hour, valid_car_readings, with_reading_date
 from lotwise.sources.partitioned import PartitionedTable
 from lotwise.sources.tables import write_table
 from lotwise.streaming.running import Target
@@ -31,20 +31,23 @@ def _daily_errors(target: Target) -> PartitionedTable:
     return target.table("daily_errors", schema, "reading_date")
 
 
-def _dated(hourly: DataFrame) -> DataFrame:
-    return hourly.withColumn("reading_date", F.to_date("hour_start"))
+def _merge_batch(hourly: PartitionedTable, batch: DataFrame) -> list[date]:
+    """Let a batch's readings compete with the stored ones, and return the days they fall in."""
 
+    def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        earlier = stored.withColumnRenamed("last_timestamp", "timestamp").drop("hour_start")
+        latest = last_of_each_hour(earlier.unionByName(arrived.select(*earlier.columns)))
+        return latest.withColumn("reading_date", F.to_date("hour_start"))
 
-def _keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    both = stored.unionByName(changes).withColumnRenamed("last_timestamp", "timestamp")
-    return _dated(last_of_each_hour(both))
+    touched = hourly.upsert(with_reading_date(valid_car_readings(batch)), keep_latest)
+    return [partition.reading_date for partition in touched]
 
 
 def start_latest_per_hour(readings: DataFrame, target: Target) -> StreamingQuery:
     """Keep each car park's latest valid reading per clock hour in ``latest_per_hour``."""
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        _hourly(target).upsert(_dated(latest_per_hour(batch)), _keep_latest)
+        _merge_batch(_hourly(target), batch)
 
     return target.start(readings, store)
 
@@ -61,10 +64,10 @@ def start_baseline_error(readings: DataFrame, target: Target) -> StreamingQuery:
     """
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        hourly, day = _hourly(target), timedelta(days=1)
-        changed = hourly.upsert(_dated(latest_per_hour(batch)), _keep_latest)
-        scored = {row.reading_date + day * later for row in changed for later in (0, 1)}
-        needed = scored | {date - day for date in scored}
+        hourly = _hourly(target)
+        changed = set(_merge_batch(hourly, batch))
+        scored = changed | {day + timedelta(days=1) for day in changed}
+        needed = scored | {day - timedelta(days=1) for day in scored}
         errors = previous_day_errors(hourly.read().where(F.col("reading_date").isin(needed)))
         write_table(
             errors.where(F.col("reading_date").isin(scored)),

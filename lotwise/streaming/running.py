@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from lotwise.sources import files
 from lotwise.sources.partitioned import PartitionedTable
+from lotwise.workspace import brief_scratch
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,14 @@ class Target:
         self, stream: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Pass each batch to ``store``, which gets a batch again if it was stopped midway."""
+
+        def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with brief_scratch(self.spark):
+                store(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(store)
+            stream.writeStream.foreachBatch(store_and_tidy)
             .outputMode(mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)

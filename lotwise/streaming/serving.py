@@ -1,12 +1,17 @@
-"""Answering stays and requests as they arrive, each exactly once."""
+"""Answering stays and requests as they arrive, each exactly once.
+
+Prices and nearest car parks are worked out before the stream starts, so a batch only looks them up.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lotwise.operators.geocoding import unlocated_requests
-from lotwise.operators.pricing import price_stays
-from lotwise.operators.recommending import Recommender
+from lotwise.operators.pricing import apply_price_list
+from lotwise.operators.recommending import REQUEST_TIME, Forecaster, recommend
 from lotwise.streaming.running import Target
 
 _PRICED_STAYS = (
@@ -19,11 +24,11 @@ _RECOMMENDATIONS = (
 )
 
 
-def start_price_stays(stays: DataFrame, target: Target, slots: DataFrame) -> StreamingQuery:
-    """Append each stay, priced under the legacy rules, to ``priced_stays``."""
+def start_price_stays(stays: DataFrame, target: Target, prices: DataFrame) -> StreamingQuery:
+    """Append each stay, priced from a ``price_list``, to ``priced_stays``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        priced = price_stays(batch, slots).to(StructType.fromDDL(_PRICED_STAYS))
+        priced = apply_price_list(batch, prices).to(StructType.fromDDL(_PRICED_STAYS))
         target.write_batch("priced_stays", priced, batch_id)
 
     return target.start(stays, store)
@@ -35,14 +40,24 @@ def read_priced_stays(target: Target) -> DataFrame:
 
 
 def start_recommendations(
-    requests: DataFrame, target: Target, recommender: Recommender
+    requests: DataFrame,
+    target: Target,
+    hits: DataFrame,
+    walks: DataFrame,
+    prices: DataFrame,
+    forecaster: Forecaster,
 ) -> StreamingQuery:
-    """Append each request's ranked car parks to ``recommendations``, or the request to ``rejects``."""
+    """Append ranked car parks to ``recommendations``, and unlocated requests to ``rejects``.
+
+    ``hits`` comes from ``first_hits``, and ``walks`` is the shortlist of all of them.
+    """
+    pricer = partial(apply_price_list, prices=prices, time=REQUEST_TIME)
+    schema = StructType.fromDDL(_RECOMMENDATIONS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        ranked = recommender.recommend(batch).to(StructType.fromDDL(_RECOMMENDATIONS))
+        ranked = recommend(batch, walks, pricer, forecaster).to(schema)
         target.write_batch("recommendations", ranked, batch_id)
-        target.write_batch("rejects", unlocated_requests(batch, recommender.hits), batch_id)
+        target.write_batch("rejects", unlocated_requests(batch, hits), batch_id)
 
     return target.start(requests, store)
 

@@ -14,6 +14,7 @@ from lotwise.operators.readings import has_valid_count, is_mirrored
 from lotwise.operators.sites import site_capacity
 from lotwise.sources.partitioned import PartitionedTable
 from lotwise.streaming.running import Target
+from lotwise.workspace import materialize
 
 _BUCKETS = 8
 
@@ -35,7 +36,8 @@ class _SiteTable:
 
         def store(changes: DataFrame, _batch_id: int) -> None:
             bucket = F.pmod(F.hash("carpark_id"), F.lit(_BUCKETS))
-            self.open(target).upsert(changes.withColumn("bucket", bucket), replace_rows)
+            changes = materialize(changes.withColumn("bucket", bucket), "changes")
+            self.open(target).upsert(changes, replace_rows)
 
         return target.start(aggregated, store, mode="update")
 

@@ -8,6 +8,9 @@ import atexit
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from py4j.protocol import Py4JError
@@ -20,6 +23,7 @@ log = logging.getLogger(__name__)
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_by_application: dict[str, OwnFolder] = {}
+_brief_folder: ContextVar[str | None] = ContextVar("brief_folder", default=None)
 
 
 @cache
@@ -59,7 +63,19 @@ def _release(folder: OwnFolder) -> None:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in scratch space that nothing has used yet."""
-    return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
+    return f"{_brief_folder.get() or scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def brief_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data made within the block at its end, as an endless stream must."""
+    folder = OwnFolder(spark, scratch_root(spark), "brief")
+    outer = _brief_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _brief_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:

@@ -26,7 +26,8 @@ def test_lags_are_the_same_however_busy_keys_are_cut_into_blocks(spark, block_ro
     rows = [(key, value) for key, numbers in series.items() for value in numbers]
     chance.shuffle(rows)
     lags = {"last": ("value", 1), "earlier": ("value", 24)}
-    lagged = add_row_lags(small_table(spark, rows, "key string, value int"), "key", ["value"], lags, block_rows)
+    shuffled = small_table(spark, rows, "key string, value int")
+    lagged = add_row_lags(shuffled, "key", ["value"], lags, block_rows)
     assert values(lagged, "key", "seq", "value", "last", "earlier") == [
         (key, i + 1, value, *(numbers[i - back] if i >= back else None for back in (1, 24)))
         for key, numbers in series.items()
@@ -48,7 +49,8 @@ def test_splits_have_exact_sizes_even_among_copies(spark, minutes, validation, s
     shuffled = small_table(spark, rows[::-1], "timestamp timestamp_ntz, tie int")
     split = chronological_split(shuffled, ["tie"], validation)
     assert split.sizes == sizes
-    assert values(split.rows) == sorted((*row, part) for row, part in zip(rows, Counter(sizes).elements()))
+    parts = Counter(sizes).elements()
+    assert values(split.rows) == sorted((*row, part) for row, part in zip(rows, parts))
 
 
 def test_a_split_must_leave_rows_to_test_on(spark):
@@ -73,7 +75,7 @@ def test_codes_follow_code_points_and_unseen_labels_have_stand_ins(spark):
 def test_vectors_hold_the_columns_and_then_one_indicator(spark):
     rows = small_table(spark, [(7, 2), (8, None)], "hour int, carpark_encoded int")
     vectors = assemble_features(rows, ["absent", "hour"], site_count=3).orderBy("hour").collect()
-    assert [row.features.toArray().tolist() for row in vectors] == [[0, 7, 0, 0, 1], [0, 8, 0, 0, 0]]
+    assert [list(row.features.toArray()) for row in vectors] == [[0, 7, 0, 0, 1], [0, 8, 0, 0, 0]]
 
 
 def test_a_site_with_only_24_readings_has_a_code_but_is_not_trained_on(spark, tmp_path):
@@ -93,7 +95,10 @@ def test_a_site_with_only_24_readings_has_a_code_but_is_not_trained_on(spark, tm
     assert values(training, "carpark_id", "seq", "site_index", "site_count") == [("B", 25, 1, 2)]
 
     serving = features.serving_features(spark, data, output=str(tmp_path))
-    assert values(serving, "stay_id", "site_index", "lag_observed") == [(1, None, True), (2, 1, False)]
+    assert values(serving, "stay_id", "site_index", "lag_observed") == [
+        (1, None, True),
+        (2, 1, False),
+    ]
     stored = spark.read.parquet(str(tmp_path / "serving_features")).orderBy("stay_id").collect()
     assert [row.features.toArray().tolist() for row in stored] == [
         [5, 2, 0, 100, 0, 0, 5, 0, 0],

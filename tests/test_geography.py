@@ -39,7 +39,8 @@ def test_known_points_convert_both_ways_and_lie_at_their_distances(spark):
 
 def test_projection_returns_to_its_start_and_rejects_points_off_the_globe(spark):
     good = [("good", lat, lon) for lat in (-60.0, 0.0, 1.37, 45.0) for lon in (100.9, 103.8, 106.8)]
-    bad = [("bad", 90.5, 103.0), ("bad", None, 103.0), ("bad", math.nan, 1.0), ("bad", 1.0, math.inf)]
+    off_globe = [(90.5, 103.0), (None, 103.0), (math.nan, 1.0), (1.0, math.inf)]
+    bad = [("bad", *point) for point in off_globe]
     points = wgs84_to_svy21(small_table(spark, good + bad, POINTS))
     for row in svy21_to_wgs84(points, "lat", "lon").collect():
         if row.id == "bad":
@@ -67,7 +68,9 @@ def test_only_the_strict_inside_of_the_first_area_counts(spark):
         # Cut off on purpose.
         "broken": json.dumps({"type": "Polygon", "coordinates": [_square(-1, 30)]})[:-1],
         "ring": json.dumps({"type": "Polygon", "coordinates": [_square(0, 8), _square(2, 4)]}),
-        "pair": json.dumps({"coordinates": [[], [_square(6, 12)], [diamond]], "type": "MultiPolygon"}),
+        "pair": json.dumps(
+            {"coordinates": [[], [_square(6, 12)], [diamond]], "type": "MultiPolygon"}
+        ),
         "none": None,
     }
     areas = [
@@ -127,7 +130,7 @@ def _search(spark, scattered, metric, slack):
     index = SiteIndex(listed, metric=metric, leaf_sites=8)
     found = {}
     nearest = index.nearest(small_table(spark, asked, POINTS), "id", slack)
-    for name, _, carpark_id, distance in values(nearest, "id", "position", "carpark_id", "distance"):
+    for name, carpark_id, _, distance in nearest.orderBy("position").collect():
         found.setdefault(name, []).append((distance, carpark_id))
     assert found.keys() == points.keys()
     return found

@@ -17,7 +17,8 @@ def test_ticks_leave_out_the_start_and_may_pass_the_end(spark):
         ("past", at("03-30 10:00"), at("03-30 10:00:00.000001")),
         ("none", at("03-30 10:00"), at("03-30 10:00")),
     ]
-    spine = time_spine(small_table(spark, ranges, "id string, start timestamp_ntz, end timestamp_ntz"))
+    schema = "id string, start timestamp_ntz, end timestamp_ntz"
+    spine = time_spine(small_table(spark, ranges, schema))
     assert values(spine, "id", "tick") == [
         ("exact", at("03-30 01:55:59")),
         ("exact", at("03-30 02:55:59")),
@@ -64,7 +65,7 @@ def test_lot_quantiles_lie_near_their_ranks(spark, data_dir, duck):
 
 
 def test_split_cutoffs_lie_near_their_ranks(spark, data_dir, duck):
-    times = sorted(time for (time,) in duck.sql(f"SELECT timestamp FROM ({CLEAN_READINGS})").fetchall())
+    times = sorted(time for (time,) in duck.sql(CLEAN_READINGS).select("timestamp").fetchall())
     rows = features.approx_split_cutoffs(spark, data_dir).collect()
     assert [(row.percent, row.readings) for row in rows] == [(64, len(times)), (80, len(times))]
     for row in rows:

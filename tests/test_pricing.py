@@ -152,7 +152,8 @@ def test_the_newest_readable_charge_becomes_a_tariff_that_prices_any_hour(spark,
         return snapshot(-day, "ura", f"2025-04-{day}_10-00-00_x", document)
 
     documents = [published(17, "$9.00"), published(18, "$0.70"), published(19, "ask")]
-    sheet = build_tariffs_from_rate_documents(spark, data_folder(tmp_path, feed_snapshots=documents))
+    data = data_folder(tmp_path, feed_snapshots=documents)
+    built = tariffs.normalize_tariffs(build_tariffs_from_rate_documents(spark, data))
     stays = _stays(spark, [("V1", f"{MON} 00:00"), ("V1", f"{SAT} 12:00"), ("V1", f"{SUN} 23:30")])
     for price in (pricing.price_stays, pricing.price_stays_exact):
-        assert values(price(stays, tariffs.normalize_tariffs(sheet)), "rate") == [Decimal("1.40")] * 3
+        assert values(price(stays, built), "rate") == [Decimal("1.40")] * 3

@@ -8,6 +8,7 @@ import pytest
 from lotwise import cli, workspace
 from lotwise.models.learners import BEST, Boosting
 from lotwise.plans import refresh
+from lotwise.sources import files
 from tests.building import data_folder, reading, values
 
 
@@ -50,9 +51,20 @@ def test_the_daily_run_resumes_at_the_step_that_failed(spark, data_dir, tmp_path
     assert (tmp_path / "history/reading_date=2025-04-20").is_dir()
 
 
+def test_brief_scratch_removes_only_what_was_made_within_it(spark):
+    lasting = workspace.materialize(spark.range(3), "lasting")
+    before = files.entries(spark, workspace.scratch_root(spark))
+    with workspace.brief_scratch(spark):
+        assert workspace.materialize(lasting, "brief").count() == 3
+    assert files.entries(spark, workspace.scratch_root(spark)) == before
+    assert lasting.count() == 3
+
+
 def _session(master, settings):
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(conf=settings, sparkContext=context), chosen
 
 

@@ -34,8 +34,8 @@ def test_a_hot_key_is_split_although_both_neighbours_group_by_it(spark, configur
             "spark.sql.shuffle.partitions": "64",
         }
     )
-    rows = spark.range(90_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id % 999) AS key")
-    table = spark.range(5000).groupBy((F.col("id") % 999).alias("key")).agg(F.max("id").alias("top"))
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 0, id % 999) AS key")
+    table = spark.range(5000).groupBy(F.expr("id % 999 AS key")).agg(F.max("id").alias("top"))
     totals = lookup(rows, table, "key").groupBy("key").agg(F.sum(F.col("id") + F.col("top")))
     totals.collect()
     assert "skew=true" in physical_plan(totals)
@@ -52,7 +52,8 @@ def test_only_a_table_counted_as_small_is_broadcast(spark, configure):
 
 def test_copies_of_one_row_are_numbered_on_many_tasks(spark, configure):
     configure(KEEP_PARTITIONS)
-    numbered = number_rows(spark.range(8000, numPartitions=16).selectExpr("id * 0 AS same"), ["same"])
+    copies = spark.range(8000, numPartitions=16).selectExpr("id * 0 AS same")
+    numbered = number_rows(copies, ["same"])
     assert values(numbered, "position") == list(range(1, 8001))
     assert _largest_share(numbered, F.input_file_name()) <= 0.25
 
