@@ -82,6 +82,8 @@ def save_bundle(spark: SparkSession, bundle: Bundle, folder: str) -> None:
 
 def load_bundle(spark: SparkSession, folder: str) -> Bundle:
     """The bundle last published in ``folder``."""
+    if not has_bundle(spark, folder):
+        raise FileNotFoundError(f"No model has been published in {folder}.")
     manifest = json.loads(files.read_text(spark, f"{folder}/{_MANIFEST}"))
     parts = f"{folder}/{manifest['version']}"
     columns = {"columns": tuple(manifest["spec"]["columns"])}

@@ -1,12 +1,12 @@
 """Comparing a DataFrame with the result of a DuckDB query, and looking at its plan."""
 
 import io
-import math
 from contextlib import redirect_stdout
-from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lotwise.schemas import TABLES
@@ -22,27 +22,26 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value for value in row if isinstance(value, float)]
-
-
-def _same(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-10, abs_tol=1e-10)
-    return left == right and isinstance(left, Decimal) == isinstance(right, Decimal)
+def _in_order(rows: pa.Table) -> pa.Table:
+    """Sorted by all plain columns, the doubles last, so that rounding cannot reorder rows."""
+    plain = [field for field in rows.schema if not pa.types.is_nested(field.type)]
+    plain.sort(key=lambda field: pa.types.is_floating(field.type))
+    return rows.sort_by([(field.name, "ascending") for field in plain])
 
 
 def assert_same_rows(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
     """Equal column names, types and rows, in any row order. Doubles may differ by rounding."""
-    ours, theirs = actual.toArrow(), expected.to_arrow_table()
-    assert ours.column_names == theirs.column_names
-    for mine, other in zip(ours.schema, theirs.schema):
-        assert mine.type.id == other.type.id, f"{mine} against {other}"
-    assert ours.num_rows == theirs.num_rows
-    got, wanted = (sorted(zip(*t.to_pydict().values()), key=_sort_key) for t in (ours, theirs))
-    for mine, other in zip(got, wanted):
-        assert mine == other or all(map(_same, mine, other)), f"{mine} against {other}"
+    ours, theirs = _in_order(actual.toArrow()), _in_order(expected.to_arrow_table())
+    assert ours.column_names == theirs.column_names, f"{ours.schema} against {theirs.schema}"
+    assert ours.num_rows == theirs.num_rows, f"{ours.num_rows} rows against {theirs.num_rows}"
+    for name, mine, other in zip(ours.column_names, ours.columns, theirs.columns):
+        assert mine.type.id == other.type.id, f"{name}: {mine.type} against {other.type}"
+        if pa.types.is_floating(mine.type):
+            assert mine.is_null() == other.is_null(), f"{name}: nulls differ"
+            np.testing.assert_allclose(mine, other, rtol=1e-10, atol=1e-10, err_msg=name)
+        elif mine != other:
+            for value, wanted in zip(mine.to_pylist(), other.to_pylist()):
+                assert value == wanted, f"{name}: {value!r} against {wanted!r}"
 
 
 def physical_plan(rows: DataFrame) -> str:
