@@ -32,9 +32,12 @@ WINDOWS_PUNCTUATION = bytes(range(0x80, 0xA0)).decode("cp1252", errors="ignore")
 LATIN_1_CONTROLS = WINDOWS_PUNCTUATION.encode("cp1252").decode("latin-1")
 
 
-def write_csv(rows: DataFrame, folder: str, encoding: str = "UTF-8") -> None:
-    """Replace ``folder`` with ``rows`` as CSV files, one per task."""
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS, encoding=encoding).csv(folder)
+def write_csv(
+    rows: DataFrame, folder: str, encoding: str = "UTF-8", rows_per_file: int = 0
+) -> None:
+    """Replace ``folder`` with CSV files: one per task, unless ``rows_per_file`` calls for more."""
+    options = {**_WRITE_OPTIONS, "encoding": encoding, "maxRecordsPerFile": rows_per_file}
+    rows.write.mode("overwrite").options(**options).csv(folder)
 
 
 def read_csv(
