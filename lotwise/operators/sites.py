@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.geo import great_circle_km
@@ -207,6 +207,31 @@ def site_changes(old: DataFrame, new: DataFrame, moved_km: float = 0.1) -> DataF
     )
 
 
+def description_periods(availability: DataFrame) -> DataFrame:
+    """The periods in which a feed gave a car park the same name, location and capacity.
+
+    Each day counts for the description reported most often on it, or last if that is a tie, so a
+    single garbled reading is no change. ``valid_until`` is the first day of the next period, and
+    null for the current one.
+    """
+    site, described = ["carpark_id", "source"], ["development", "location", "total_lots"]
+    reported = (
+        availability.where(is_car_reading() & F.col("carpark_id").isNotNull())
+        .groupBy(*site, F.to_date("timestamp").alias("valid_from"), *described)
+        .agg(F.count("*").alias("readings"), F.max("timestamp").alias("last_seen"))
+    )
+    prevailing = [F.desc("readings"), F.desc("last_seen"), *map(F.asc_nulls_last, described)]
+    day_by_day = Window.partitionBy(*site).orderBy("valid_from")
+    description = F.struct(*described)
+    return (
+        first_per_key(reported, [*site, "valid_from"], prevailing)
+        .withColumn("unchanged", description.eqNullSafe(F.lag(description).over(day_by_day)))
+        .where("NOT unchanged")
+        .withColumn("valid_until", F.lead("valid_from").over(day_by_day))
+        .select(*site, "valid_from", "valid_until", *described)
+    )
+
+
 def site_coverage(
     sites: DataFrame, availability: DataFrame, tariffs: DataFrame, stays: DataFrame
 ) -> DataFrame:

@@ -41,6 +41,12 @@ def feed_freshness(
     return monitoring.feed_freshness(availability, stale_after_seconds)
 
 
+def stuck_counts(spark: SparkSession, data_dir: str, *, min_hours: int = 12) -> DataFrame:
+    """Find counts that stopped moving, the only sign of a stuck sensor in the lta feed."""
+    hourly = latest_per_hour(read_table(spark, data_dir, "availability"))
+    return monitoring.stuck_counts(hourly, min_hours)
+
+
 def area_occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how full each district's car parks are by weekday and hour."""
     availability, sites = read_tables(spark, data_dir, "availability", "carparks")

@@ -73,6 +73,15 @@ SELECT carpark_id, count(*) AS readings, count(*) - count(updated) AS undated,
        max(age) AS max_age_seconds, avg(age) AS mean_age_seconds
 FROM aged GROUP BY ALL"""
 
+STUCK_COUNTS = f"""
+SELECT carpark_id, available_lots, min(hour_start) AS first_hour, max(hour_start) AS last_hour,
+       count(*) AS hours, min(age) = 1 AS ongoing
+FROM (SELECT *, row_number() OVER (PARTITION BY carpark_id ORDER BY hour_start DESC) AS age,
+             row_number() OVER (PARTITION BY carpark_id, available_lots ORDER BY hour_start DESC)
+             AS age_among_equals
+      FROM ({HOURLY_COUNTS}))
+GROUP BY carpark_id, available_lots, age - age_among_equals HAVING count(*) >= 12"""
+
 AREA_OCCUPANCY = f"""
 SELECT area, (isodow(hour_start) - 1)::INT AS day_of_week, hour(hour_start)::INT AS hour,
        count(*) AS site_hours, count(DISTINCT carpark_id) AS sites,

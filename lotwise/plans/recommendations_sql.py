@@ -4,6 +4,7 @@ Nearest car parks are found by brute force here, which suits small tables only.
 """
 
 from lotwise.plans.features_sql import with_previous_day
+from lotwise.plans.history_sql import HOURLY_COUNTS
 from lotwise.plans.pricing_sql import exact_prices, legacy_prices
 from lotwise.plans.sites_sql import great_circle_km
 
@@ -94,6 +95,18 @@ SELECT carpark_id, date_trunc('hour', prediction_timestamp) AS hour_start, count
 FROM ({_RANKED}) WHERE prediction_timestamp IS NOT NULL
 GROUP BY carpark_id, hour_start, predicted_availability"""
 
+RANKING_OUTCOMES = f"""
+WITH found AS MATERIALIZED (
+    SELECT request_id, rank, position, hour(hour_start)::INT AS hour, available_lots AS lots
+    FROM ({_RANKED}) JOIN ({HOURLY_COUNTS}) USING (carpark_id)
+    WHERE hour_start = date_trunc('hour', prediction_timestamp))
+SELECT hour, count(*) AS requests, count(*) FILTER (top.position = 1) AS first_is_nearest,
+       count(*) FILTER (top.lots = 0) AS first_full,
+       count(*) FILTER (closest.lots = 0) AS nearest_full,
+       avg(top.lots) AS first_mean_lots, avg(closest.lots) AS nearest_mean_lots
+FROM found top JOIN found closest USING (request_id, hour)
+WHERE top.rank = 1 AND closest.position = 1 GROUP BY ALL"""
+
 RESPONSES = f"""
 SELECT located.*, coalesce(result, []) AS result
 FROM ({LOCATED_REQUESTS}) located

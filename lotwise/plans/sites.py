@@ -92,6 +92,11 @@ def site_master_changes(spark: SparkSession, data_dir: str, *, moved_km: float =
     return sites.site_changes(read_table(spark, data_dir, "carparks"), rebuilt, moved_km)
 
 
+def site_description_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when each car park was renamed, moved or resized, which the master does not keep."""
+    return sites.description_periods(read_table(spark, data_dir, "availability"))
+
+
 def site_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which car parks lack a listing, history or tariff."""
     tables = read_tables(spark, data_dir, "carparks", "availability", "tariffs", "stays")

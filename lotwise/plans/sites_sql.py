@@ -195,6 +195,24 @@ SELECT carpark_id,
        {great_circle_km("old", "new")} > 0.1 AS moved
 FROM carparks old FULL JOIN ({_COMPLETE_SITES}) new USING (carpark_id)"""
 
+DESCRIPTION_PERIODS = """
+WITH days AS (
+    SELECT carpark_id, source, timestamp::DATE AS day, development, location, total_lots
+    FROM availability WHERE lot_type = 'C' AND carpark_id IS NOT NULL GROUP BY 1, 2, 3, 4, 5, 6
+    QUALIFY row_number() OVER (
+        PARTITION BY carpark_id, source, day
+        ORDER BY count(*) DESC, max(timestamp) DESC, development, location, total_lots) = 1),
+periods AS (
+    SELECT *, row_number() OVER (PARTITION BY carpark_id, source ORDER BY day)
+              - row_number() OVER (
+                  PARTITION BY carpark_id, source, development, location, total_lots ORDER BY day)
+              AS period
+    FROM days)
+SELECT carpark_id, source, min(day) AS valid_from,
+       lead(min(day)) OVER (PARTITION BY carpark_id, source ORDER BY min(day)) AS valid_until,
+       development, location, total_lots
+FROM periods GROUP BY carpark_id, source, development, location, total_lots, period"""
+
 SITE_COVERAGE = """
 WITH listing AS (SELECT carpark_id, area IS NOT NULL AS in_area FROM carparks),
 history AS (

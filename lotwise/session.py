@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Registered tables notice new files within a minute.
+    "spark.sql.metadataCacheTTLSeconds": "60",
     # The larger jobs compile more classes than the default cache holds, and streams reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates planning time.

@@ -15,11 +15,11 @@ _DONE = "DONE"
 
 
 class PartitionedTable:
-    """A Parquet table in partition folders, with one writer at a time.
+    """A Parquet table in partition folders, opened by its one writer. Others read it as Parquet.
 
     Spark commits a write file by file, so a stop can leave half of it in the table. Each change is
     therefore first written in full under ``_staged``, which readers skip, and marked as ready.
-    Whoever opens the table next finishes any change that is ready but was not completed.
+    The next writer to open the table finishes any change that is ready but was not completed.
     """
 
     def __init__(

@@ -13,25 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.operators.forecasting import previous_day_errors
 from lotwise.operators.readings import last_of_each_hour, valid_car_readings, with_reading_date
-from lotwise.sources.partitioned import PartitionedTable
 from lotwise.sources.tables import write_table
 from lotwise.streaming.running import Target
 
+_HOURLY = (
+    "carpark_id string, hour_start timestamp_ntz, last_timestamp timestamp_ntz, "
+    "available_lots int, reading_date date"
+)
+_ERRORS = "carpark_id string, reading_date date, hours_scored int, error_sum bigint, rmse double"
 
-def _hourly(target: Target) -> PartitionedTable:
-    schema = (
-        "carpark_id string, hour_start timestamp_ntz, last_timestamp timestamp_ntz, "
-        "available_lots int, reading_date date"
-    )
-    return target.table("latest_per_hour", schema, "reading_date")
 
-
-def _daily_errors(target: Target) -> PartitionedTable:
-    schema = "carpark_id string, reading_date date, hours_scored int, error_sum bigint, rmse double"
-    return target.table("daily_errors", schema, "reading_date")
-
-
-def _merge_batch(hourly: PartitionedTable, batch: DataFrame) -> list[date]:
+def _merge_batch(target: Target, batch: DataFrame) -> list[date]:
     """Let a batch's readings compete with the stored ones, and return the days they fall in."""
 
     def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -39,6 +31,7 @@ def _merge_batch(hourly: PartitionedTable, batch: DataFrame) -> list[date]:
         latest = last_of_each_hour(earlier.unionByName(arrived.select(*earlier.columns)))
         return latest.withColumn("reading_date", F.to_date("hour_start"))
 
+    hourly = target.writable("latest_per_hour", _HOURLY, "reading_date")
     touched = hourly.upsert(with_reading_date(valid_car_readings(batch)), keep_latest)
     return [partition.reading_date for partition in touched]
 
@@ -47,14 +40,14 @@ def start_latest_per_hour(readings: DataFrame, target: Target) -> StreamingQuery
     """Keep each car park's latest valid reading per clock hour in ``latest_per_hour``."""
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        _merge_batch(_hourly(target), batch)
+        _merge_batch(target, batch)
 
     return target.start(readings, store)
 
 
 def read_latest_per_hour(target: Target) -> DataFrame:
     """The hourly lookup as it stands."""
-    return _hourly(target).read().drop("reading_date")
+    return target.read("latest_per_hour", _HOURLY).drop("reading_date")
 
 
 def start_baseline_error(readings: DataFrame, target: Target) -> StreamingQuery:
@@ -64,21 +57,16 @@ def start_baseline_error(readings: DataFrame, target: Target) -> StreamingQuery:
     """
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        hourly = _hourly(target)
-        changed = set(_merge_batch(hourly, batch))
+        changed = set(_merge_batch(target, batch))
         scored = changed | {day + timedelta(days=1) for day in changed}
         needed = scored | {day - timedelta(days=1) for day in scored}
-        errors = previous_day_errors(hourly.read().where(F.col("reading_date").isin(needed)))
-        write_table(
-            errors.where(F.col("reading_date").isin(scored)),
-            _daily_errors(target).path,
-            ["reading_date"],
-            keep_others=True,
-        )
+        hourly = target.read("latest_per_hour", _HOURLY).where(F.col("reading_date").isin(needed))
+        errors = previous_day_errors(hourly).where(F.col("reading_date").isin(scored))
+        write_table(errors, f"{target.folder}/daily_errors", ["reading_date"], keep_others=True)
 
     return target.start(readings, store)
 
 
 def read_baseline_error(target: Target) -> DataFrame:
     """The daily errors as they stand."""
-    return _daily_errors(target).read()
+    return target.read("daily_errors", _ERRORS)

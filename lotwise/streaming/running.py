@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from lotwise.sources import files
 from lotwise.sources.partitioned import PartitionedTable
+from lotwise.sources.tables import small_table
 from lotwise.workspace import brief_scratch
 
 
@@ -48,13 +49,19 @@ class Target:
         """Append to a table. Each batch has its own folder, so writing it again doubles nothing."""
         rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch_id={batch_id}")
 
+    def read(self, name: str, schema: str) -> DataFrame:
+        """One of the stream's tables as it stands; empty if nothing has been written yet."""
+        if not files.exists(self.spark, f"{self.folder}/{name}"):
+            return small_table(self.spark, [], schema)
+        stored = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+        return stored.select(*StructType.fromDDL(schema).names)
+
     def read_batches(self, name: str, schema: str) -> DataFrame:
         """A table filled by ``write_batch``, with the ``batch_id`` of each row."""
-        files.make_folder(self.spark, f"{self.folder}/{name}")
-        return self.spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{self.folder}/{name}")
+        return self.read(name, f"{schema}, batch_id bigint")
 
-    def table(self, name: str, schema: str, partition_by: str) -> PartitionedTable:
-        """A table that batches change in place."""
+    def writable(self, name: str, schema: str, partition_by: str) -> PartitionedTable:
+        """A table for a batch to change in place. Only the stream itself may open it so."""
         path = f"{self.folder}/{name}"
         return PartitionedTable(self.spark, path, StructType.fromDDL(schema), [partition_by])
 

@@ -26,12 +26,8 @@ _RECOMMENDATIONS = (
 
 def start_price_stays(stays: DataFrame, target: Target, prices: DataFrame) -> StreamingQuery:
     """Append each stay, priced from a ``price_list``, to ``priced_stays``."""
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        priced = apply_price_list(batch, prices).to(StructType.fromDDL(_PRICED_STAYS))
-        target.write_batch("priced_stays", priced, batch_id)
-
-    return target.start(stays, store)
+    priced = apply_price_list(stays, prices).to(StructType.fromDDL(_PRICED_STAYS))
+    return target.start(priced, partial(target.write_batch, "priced_stays"))
 
 
 def read_priced_stays(target: Target) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.operators.readings import has_valid_count, is_mirrored
 from lotwise.operators.sites import site_capacity
-from lotwise.sources.partitioned import PartitionedTable
 from lotwise.streaming.running import Target
 from lotwise.workspace import materialize
 
@@ -27,8 +26,8 @@ class _SiteTable:
     schema: str
     key: tuple[str, ...]
 
-    def open(self, target: Target) -> PartitionedTable:
-        return target.table(self.name, f"{self.schema}, bucket int", "bucket")
+    def read(self, target: Target) -> DataFrame:
+        return target.read(self.name, self.schema)
 
     def keep_current(self, aggregated: DataFrame, target: Target) -> StreamingQuery:
         def replace_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -37,7 +36,8 @@ class _SiteTable:
         def store(changes: DataFrame, _batch_id: int) -> None:
             bucket = F.pmod(F.hash("carpark_id"), F.lit(_BUCKETS))
             changes = materialize(changes.withColumn("bucket", bucket), "changes")
-            self.open(target).upsert(changes, replace_rows)
+            table = target.writable(self.name, f"{self.schema}, bucket int", "bucket")
+            table.upsert(changes, replace_rows)
 
         return target.start(aggregated, store, mode="update")
 
@@ -74,7 +74,7 @@ def start_current_availability(readings: DataFrame, target: Target) -> Streaming
 
 def read_current_availability(target: Target) -> DataFrame:
     """The newest counts as they stand."""
-    return _CURRENT.open(target).read().drop("bucket")
+    return _CURRENT.read(target)
 
 
 def start_site_capacity(readings: DataFrame, target: Target) -> StreamingQuery:
@@ -84,4 +84,4 @@ def start_site_capacity(readings: DataFrame, target: Target) -> StreamingQuery:
 
 def read_site_capacity(target: Target) -> DataFrame:
     """The capacity estimates as they stand."""
-    return _CAPACITY.open(target).read().drop("bucket")
+    return _CAPACITY.read(target)

@@ -44,6 +44,16 @@ def test_an_outage_shows_in_the_backfill_plan_and_in_the_gaps(spark, tmp_path):
     assert values(gaps) == [("hdb", "A", at("04-01 01:00"), at("04-01 03:00"), 2, 1)]
 
 
+def test_a_stuck_count_outlasts_a_gap_but_not_a_change(spark, tmp_path):
+    counts = {0: 7, 1: 7, 4: 7, 5: 8, 6: 7, 7: 7}
+    rows = [reading("A", f"04-01 0{hour}:10", lots) for hour, lots in counts.items()]
+    data = data_folder(tmp_path, availability=rows * 2)
+    assert values(monitoring.stuck_counts(spark, data, min_hours=2)) == [
+        ("A", 7, at("04-01 00:00"), at("04-01 04:00"), 3, False),
+        ("A", 7, at("04-01 06:00"), at("04-01 07:00"), 2, True),
+    ]
+
+
 def _assert_near_rank(value, ordered, share, tolerance):
     assert value in ordered
     assert bisect_left(ordered, value) <= (share + tolerance) * len(ordered) + 1
