@@ -15,6 +15,11 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
+def has_point() -> Column:
+    """Whether a row's ``latitude`` and ``longitude`` are both finite."""
+    return is_finite(F.col("latitude")) & is_finite(F.col("longitude"))
+
+
 def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """The haversine distance over a sphere of the earth's mean radius."""
     north = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2)

@@ -12,7 +12,12 @@ from lotwise.functions.clock import LOCAL_ZONE, wall_clock
 
 MONEY = "decimal(12,2)"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MISFIT = "_misfit"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _MISFIT,
+}
 _DATE = r"\d{4}-\d\d-\d\d"
 
 
@@ -66,13 +71,23 @@ def second_of_day(text: Column, separator: Column) -> Column:
     return F.when(readable & text.contains(separator), seconds)
 
 
-def json_object(text: Column, schema: StructType | str) -> Column:
+def json_object(text: Column, schema: StructType) -> Column:
     """``text`` read with ``schema``; null unless it is exactly one complete JSON object.
 
-    A field of the wrong type is null and leaves its neighbours alone. Spark's reader stops at the
-    first closing brace, so the text is also read as a list of one, where trailing junk is an error.
+    Spark's reader stops at the first closing brace, so the text is also read as a list of one,
+    where trailing junk is an error. A value of the wrong type is null and leaves its neighbours
+    alone. The reader would drop a whole list for one such entry, so the rare documents that it
+    complains about are read again as a variant.
     """
+
+    def mend(parsed: Column) -> Column:
+        by_entry = F.try_variant_get(F.try_parse_json(text), "$", schema.simpleString())
+        return F.coalesce(F.when(parsed[_MISFIT].isNotNull(), by_entry), parsed.dropFields(_MISFIT))
+
     as_list = F.concat(F.lit("["), text, F.lit("]"))
     values = F.array_size(F.from_json(as_list, "array<struct<unread: string>>", _STRICT_JSON))
     is_one_object = text.rlike(r"\A\s*\{") & (values == 1)
-    return F.when(is_one_object, F.from_json(text, schema, _STRICT_JSON))
+    with_misfit = StructType(list(schema)).add(_MISFIT, "string")
+    # Going through a list of one lets ``mend`` look at the result twice without parsing twice.
+    mended = F.transform(F.array(F.from_json(text, with_misfit, _STRICT_JSON)), mend)[0]
+    return F.when(is_one_object, mended)

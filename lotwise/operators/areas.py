@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.geo import is_finite
+from lotwise.functions.geo import has_point
 from lotwise.functions.parsing import json_object
-from lotwise.operators.joins import lookup
+from lotwise.operators.joins import lookup, spread
+from lotwise.schemas import GEOMETRY
 
 _POINT = ["latitude", "longitude"]
 _POLYGON = ["area_order", "polygon_index"]
@@ -25,7 +26,7 @@ def parse_area_polygons(areas: DataFrame) -> DataFrame:
     polygons = F.from_json(as_multipolygon, "array<array<array<array<double>>>>")
     longitudes, latitudes = (F.expr(f"transform(get(rings, 0), p -> get(p, {i}))") for i in (0, 1))
     return (
-        areas.withColumn("shape", json_object(F.col("geojson"), "type string, coordinates string"))
+        areas.withColumn("shape", json_object(F.col("geojson"), GEOMETRY))
         .select("area_order", "pln_area_n", F.posexplode(polygons).alias("polygon_index", "rings"))
         .where(F.array_size("rings") > 0)
         .select(
@@ -52,8 +53,8 @@ def assign_area(points: DataFrame, polygons: DataFrame, cell_degrees: float = 0.
     polygons = polygons.where("min_latitude < max_latitude").withColumn(
         "bands", F.ceil(F.col("points") / _EDGES_PER_BAND)
     )
-    located = points.where(is_finite(F.col("latitude")) & is_finite(F.col("longitude")))
-    boxed = _in_bounding_box(located.select(*_POINT).distinct(), polygons, cell_degrees)
+    distinct = spread(points.where(has_point()).select(*_POINT).distinct(), *_POINT)
+    boxed = _in_bounding_box(distinct, polygons, cell_degrees)
     beside = lookup(boxed, _edges_by_band(polygons), [*_POLYGON, "band"], "inner")
 
     side = F.expr("(x2 - x1) * (latitude - y1) - (y2 - y1) * (longitude - x1)")

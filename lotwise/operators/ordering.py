@@ -45,6 +45,7 @@ def number_rows(
     extents = ranged.groupBy(*within, "_range").agg(
         F.min("_id").alias("_shift"), F.count("*").alias("_size")
     )
+    # Groups lie one after the other, so this is one row per range and at most one more per group.
     numbered_so_far, shifts = Counter(), []
     for *group, part, first_id, size in sorted(extents.collect(), key=lambda row: row["_range"]):
         shifts.append((*group, part, numbered_so_far[tuple(group)] + 1 - first_id))

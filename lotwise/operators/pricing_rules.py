@@ -27,6 +27,7 @@ NO_PRICE = Decimal("9999.00")
 FREE_PERIOD_LABEL = "SUN & PH FR 1PM-10.30PM"
 FREE_FROM = 13 * 3600
 FREE_UNTIL = 22 * 3600 + 1800
+HALF_FREE_ARRIVAL = FREE_FROM - 1800
 HALF_FREE_PRICE = Decimal("0.60")
 
 # Charges are added up in cents. Only pro rata charges have fractions, and this much is allowed for
@@ -84,6 +85,38 @@ def _hdb_piece_seconds() -> tuple[Column, Column]:
     return F.expr(f"greatest({evening}, 0)"), F.expr(f"greatest({morning}, 0)")
 
 
+def _first_slot_holding_stay(moment: Sequence[str]) -> Column:
+    holds_stay = F.expr(
+        "unit_minutes > 0 AND start_second <= end_second "
+        "AND arrival >= start_second AND departure <= end_second"
+    )
+    return F.min(F.when(holds_stay, F.col("slot_order"))).over(Window.partitionBy(*moment))
+
+
+def _legacy_charge() -> Column:
+    """What one slot adds to the price, in cents."""
+    evening, morning = _hdb_piece_seconds()
+    return (
+        F.when(_is_system("hdb"), _charge(_started_units(evening) + _started_units(morning)))
+        .when(_is_system("ura") & F.expr("slot_order = final_slot"), _hour_pro_rata())
+        .when(_is_system("ura") & F.expr("slot_order > final_slot"), 0)
+        .otherwise(_charge(_units_or_entry(F.col("seconds"))))
+    )
+
+
+def _hdb_rule() -> Column:
+    """The first hdb rule that applies, given the totals of a moment's slots."""
+    all_free = (F.col("arrival") >= FREE_FROM) & (F.col("departure") <= FREE_UNTIL)
+    return (
+        F.when(F.col("closed"), "closed")
+        .when(F.col("slots") == 0, "unknown")
+        .when(F.expr("day_only AND (arrival < opens OR departure > closes)"), "night")
+        .when(F.col("has_free") & (all_free | (F.col("arrival") == HALF_FREE_ARRIVAL)), "free")
+        .when(F.col("covered") < STAY_SECONDS - 1, "uncovered")
+        .otherwise("blocks")
+    )
+
+
 def legacy_prices(matched: DataFrame, moment: Sequence[str]) -> DataFrame:
     """``source_sys``, ``rate`` and, for hdb, the deciding ``rule`` of each moment.
 
@@ -94,26 +127,15 @@ def legacy_prices(matched: DataFrame, moment: Sequence[str]) -> DataFrame:
       provided that the slots cover the hour.
     """
     slot_order = F.col("slot_order")
-    holds_stay = F.expr(
-        "unit_minutes > 0 AND start_second <= end_second "
-        "AND arrival >= start_second AND departure <= end_second"
-    )
-    final_slot = F.min(F.when(holds_stay, slot_order)).over(Window.partitionBy(*moment))
     evening, morning = _hdb_piece_seconds()
-    by_units = _charge(_units_or_entry(F.col("seconds")))
-    cost = (
-        F.when(_is_system("hdb"), _charge(_started_units(evening) + _started_units(morning)))
-        .when(_is_system("ura") & (slot_order == F.col("final_slot")), _hour_pro_rata())
-        .when(_is_system("ura") & (slot_order > F.col("final_slot")), None)
-        .otherwise(by_units)
-    )
     opens_day = slot_order == 1
     totals = (
         matched.withColumn("departure", (F.col("arrival") + STAY_SECONDS) % SECONDS_PER_DAY)
-        .withColumns({"seconds": _legacy_seconds(), "final_slot": final_slot})
+        .withColumn("seconds", _legacy_seconds())
+        .withColumn("final_slot", _first_slot_holding_stay(moment))
         .groupBy(*moment, "departure", "source_sys", "closed")
         .agg(
-            _to_money(F.sum(cost)).alias("total"),
+            _to_money(F.sum(_legacy_charge())).alias("total"),
             F.count(slot_order).alias("slots"),
             F.count("seconds").alias("matches"),
             F.sum((evening + morning) * F.col("copies")).alias("covered"),
@@ -123,24 +145,15 @@ def legacy_prices(matched: DataFrame, moment: Sequence[str]) -> DataFrame:
             F.bool_or(opens_day & (F.col("free_parking") == FREE_PERIOD_LABEL)).alias("has_free"),
         )
     )
-    half_free = F.col("arrival") == FREE_FROM - STAY_SECONDS // 2
-    all_free = (F.col("arrival") >= FREE_FROM) & (F.col("departure") <= FREE_UNTIL)
-    hdb_rule = (
-        F.when(F.col("closed"), "closed")
-        .when(F.col("slots") == 0, "unknown")
-        .when(F.expr("day_only AND (arrival < opens OR departure > closes)"), "night")
-        .when(F.col("has_free") & (all_free | half_free), "free")
-        .when(F.col("covered") < STAY_SECONDS - 1, "uncovered")
-        .otherwise("blocks")
-    )
+    free_price = F.when(F.col("arrival") == HALF_FREE_ARRIVAL, HALF_FREE_PRICE).otherwise(0)
     rate = (
         F.when(_is_system("lta") & (F.col("matches") > 0), F.col("total"))
         .when(_is_system("ura") & (F.col("slots") > 0), F.col("total"))
         .when(F.col("rule") == "blocks", F.col("total"))
-        .when(F.col("rule") == "free", F.when(half_free, HALF_FREE_PRICE).otherwise(0))
+        .when(F.col("rule") == "free", free_price)
         .otherwise(NO_PRICE)
     )
-    return totals.withColumn("rule", F.when(_is_system("hdb"), hdb_rule)).select(
+    return totals.withColumn("rule", F.when(_is_system("hdb"), _hdb_rule())).select(
         *moment, "source_sys", rate.cast(MONEY).alias("rate"), "rule"
     )
 

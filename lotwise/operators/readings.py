@@ -1,8 +1,6 @@
 """Which readings count, and the hourly lookup that forecasts start from."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lotwise.functions.clock import hour_at, hour_number
@@ -101,21 +99,27 @@ def cleaning_funnel(
     )
 
 
-def last_of_each_hour(readings: DataFrame, keys: Sequence[str] = ("carpark_id",)) -> DataFrame:
-    """The latest of the non-negative counts per key and clock hour; ties go to the larger.
+def by_site_and_hour(readings: DataFrame) -> GroupedData:
+    """Readings grouped by ``carpark_id`` and by ``hour_start``, the start of their clock hour."""
+    timed = readings.withColumn("hour_start", F.window("timestamp", "1 hour")["start"])
+    return timed.groupBy("carpark_id", "hour_start")
+
+
+def latest_count(among: Column | None = None) -> Column:
+    """The latest of such a group's non-negative counts; ties go to the larger.
 
     The order is one number, the time into the hour with the count in its last digits. That makes
     this a plain hash aggregate, where ordering by a struct would sort all readings.
     """
     into_hour = F.col("timestamp") - F.col("hour_start")
     order = into_hour * _COUNT_RANGE + F.expr("INTERVAL 1 MICROSECOND * available_lots")
-    return (
-        readings.withColumn("hour_start", F.window("timestamp", "1 hour")["start"])
-        .groupBy(*keys, "hour_start")
-        .agg(
-            F.max("timestamp").alias("last_timestamp"),
-            F.max_by("available_lots", order).alias("available_lots"),
-        )
+    return F.max_by("available_lots", order if among is None else F.when(among, order))
+
+
+def last_of_each_hour(readings: DataFrame) -> DataFrame:
+    """The time and count of each car park's latest reading per clock hour."""
+    return by_site_and_hour(readings).agg(
+        F.max("timestamp").alias("last_timestamp"), latest_count().alias("available_lots")
     )
 
 

@@ -127,3 +127,6 @@ REGISTRY_DOCUMENT = _record(
     result=_record(records=_records(car_park_no=_TEXT, address=_TEXT, x_coord=_TEXT, y_coord=_TEXT))
 )
 RATE_DOCUMENT = _record(Error=_TEXT, Result=_records(code=_TEXT, charge=_TEXT))
+
+# How deeply GeoJSON coordinates nest depends on the type, so they are read in a second step.
+GEOMETRY = _record(type=_TEXT, coordinates=_TEXT)

@@ -1,13 +1,22 @@
 """Both sets of pricing rules on made-up tariffs, with prices worked out by hand."""
 
+import random
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
 from lotwise.operators import pricing, tariffs
 from lotwise.operators.pricing_rules import FREE_PERIOD_LABEL
-from lotwise.plans.pricing import build_tariffs_from_rate_documents
-from tests.building import data_folder, snapshot, stay, table, values
+from lotwise.plans import pricing_sql
+from lotwise.plans.pricing import (
+    build_tariffs_from_rate_documents,
+    price_stays,
+    price_stays_exact,
+    tariff_coverage_audit,
+)
+from tests.building import at, data_folder, snapshot, stay, table, values
+from tests.comparing import assert_same_rows, duckdb_over
 
 FRI_HOLIDAY, SAT, SUN, MON = "04-18", "04-12", "04-13", "04-14"
 
@@ -127,6 +136,48 @@ def test_the_first_hdb_rule_that_applies_is_named(spark, slots):
     assert [(*cases[i][:2], rule) for i, rule in rules] == cases
 
 
+def _random_slots(chance, code):
+    """Slots that overlap, repeat, leave gaps, run overnight or last no time at all."""
+    system = code[:3]
+
+    def clock():
+        minute = chance.choice([0, 30, 420, 780, 1350, 1439, chance.randrange(1440)])
+        time = at("04-14 00:00") + timedelta(minutes=minute)
+        return time.strftime("%I.%M %p" if system == "ura" else "%I:%M %p")
+
+    for _ in range(chance.randint(1, 9)):
+        slot = _slot(
+            code,
+            chance.choice(list(tariffs.DAY_CLASSES[system])),
+            clock(),
+            clock(),
+            f"${chance.randrange(500) / 100:.2f}",
+            chance.choice([0, 1, 7, 30, 45, 120, 510, 9999]),
+            open_ind=chance.random() > 0.02,
+            night_parking=chance.choice(["YES", "NO", None]),
+            free_parking=chance.choice([FREE_PERIOD_LABEL, "NO", None]),
+        )
+        yield from [slot] * chance.choice([1, 1, 3])
+
+
+def test_random_tariffs_agree_with_sql_at_every_half_hour_of_a_week(spark, tmp_path):
+    chance = random.Random(11)
+    codes = [f"{system}_{number}" for system in tariffs.DAY_CLASSES for number in range(25)]
+    sheet = [slot for code in codes for slot in _random_slots(chance, code)]
+    chance.shuffle(sheet)
+    week = [at("04-14 00:00") + timedelta(minutes=30 * step) for step in range(336)]
+    stays = [{"carpark_id": code, "start_ts": start} for code in codes for start in week]
+    data = data_folder(
+        tmp_path,
+        tariffs=[slot | {"tariff_id": i} for i, slot in enumerate(sheet)],
+        stays=[row | {"stay_id": i} for i, row in enumerate(stays)],
+    )
+    duck = duckdb_over(data)
+    assert_same_rows(price_stays(spark, data), duck.sql(pricing_sql.LEGACY_PRICES))
+    assert_same_rows(price_stays_exact(spark, data), duck.sql(pricing_sql.EXACT_PRICES))
+    assert_same_rows(tariff_coverage_audit(spark, data), duck.sql(pricing_sql.TARIFF_COVERAGE))
+
+
 def test_the_first_car_row_decides_the_system_and_unreadable_rows_get_a_reason(spark):
     sheet = _sheet(
         spark,
