@@ -37,16 +37,21 @@ def version(spark: SparkSession, path: str) -> tuple[int, int]:
     return size, system.getFileStatus(located).getModificationTime()
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small file, such as a marker or a manifest."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, located = _locate(spark, path)
     stream = system.create(located, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small text file, such as a marker or a manifest."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small file written by ``write_text``."""
     system, located = _locate(spark, path)
