@@ -69,12 +69,16 @@ def ngram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of a batch: those of text ``i`` are at ``bounds[i]:bounds[i + 1]``."""
+    """The words of a batch: those of text ``i`` are at ``bounds[i]:bounds[i + 1]``.
+
+    ``starts`` and ``ends`` are byte positions, and ``octets`` the lower-cased eight-byte windows.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    octets: np.ndarray
 
     def ngrams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash and the first word's position of every n-gram that lies within one text."""
@@ -107,8 +111,9 @@ class Texts:
         joined[self.bounds] = False
         starts = np.flatnonzero(inside > joined[:-1])
         ends = np.flatnonzero(inside > joined[1:]) + 1
-        hashes = hash_spans(windows(folded, "<u8"), starts, ends - starts)
-        return Words(hashes, np.searchsorted(starts, self.bounds), starts, ends)
+        octets = windows(folded, "<u8")
+        hashes = hash_spans(octets, starts, ends - starts)
+        return Words(hashes, np.searchsorted(starts, self.bounds), starts, ends, octets)
 
     def cuts(self, starts: np.ndarray, ends: np.ndarray) -> "Cuts":
         """Join byte spans, sorted by start, where they overlap or touch within one text."""
