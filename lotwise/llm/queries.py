@@ -8,10 +8,12 @@ from lotwise.llm.embedding_dedup import RangeJoin, near_duplicate_vectors
 from lotwise.llm.jaccard import JaccardJoin, jaccard_components
 from lotwise.llm.language_model import score_documents
 from lotwise.llm.packing import cut_pieces, place_pieces
+from lotwise.llm.quality import fit_quality, score_quality
 from lotwise.llm.sentence_dedup import find_repeated_sentences
 from lotwise.llm.sharding import assign_shards, shard_of, uniform_tree
 from lotwise.llm.suffix_dedup import SuffixSearch, find_repeated_spans
 from lotwise.llm.tokenizing import Encoder
+from lotwise.llm.toxicity import fit_toxicity, score_toxicity
 from lotwise.sources.tables import table_path
 
 SHARDS = 16
@@ -27,6 +29,12 @@ def held_out(one_in: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % one_in == 0, F.lit(True))
 
 
+def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One column of ``labels`` as ``label``, for the four rows in five that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out(5))
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
 def word_encoder() -> Encoder:
     """The tokenizer that training sequences are made with, from ``$TOKENIZER_DIR``."""
     return Encoder.from_file("word_bpe_49k.json", end_id=2, by_word=True)
@@ -87,6 +95,22 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic; from 0.5 it is predicted to be."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    scored = score_toxicity(docs, model, threshold=0.5)
+    return scored.select("doc_id", held_out(5).alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality; from 0.3 it is predicted to be."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_quality(docs, training_labels(spark, data_dir, "quality"))
+    scored = score_quality(docs, model, threshold=0.3)
+    return scored.select("doc_id", held_out(5).alias("held_out"), "score", "predicted")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a trigram model of nine documents in ten."""
     return score_documents(read_corpus_table(spark, data_dir, "documents"), held_out(10))
