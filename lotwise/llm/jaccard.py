@@ -187,7 +187,7 @@ def _describe(block: Block, column_counts: np.ndarray, join: JaccardJoin) -> Col
     spare = sizes * (denominator - numerator) // denominator
     own = np.bincount(rows[frequency == 1], minlength=len(positions))
     is_first_copy = pc.index_in(nodes, nodes).to_numpy() == positions
-    needed = np.maximum(spare + 1 - own, 0) * is_first_copy
+    needed = np.clip(spare + 1 - own, 0, sizes) * is_first_copy
 
     shared = np.flatnonzero((frequency > 1) & (needed > 0)[rows])
     shared = shared[np.lexsort((frequency[shared], rows[shared]))]
