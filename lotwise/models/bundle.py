@@ -44,7 +44,7 @@ class Bundle:
 
     def score(self, feature_rows: DataFrame) -> DataFrame:
         """Add the unrounded ``prediction`` to rows that have all feature columns."""
-        return self.model.transform(feature_rows.select("*", self.layout.vector())).drop("features")
+        return self.model.transform(self.layout.add_vector(feature_rows)).drop("features")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The same for rows that have only ``site_features``, a ``timestamp`` and ``lag_24``."""

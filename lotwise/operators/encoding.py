@@ -60,10 +60,12 @@ def fit_label_encoding(rows: DataFrame) -> Vocabulary:
 def assemble_features(rows: DataFrame, columns: Sequence[str], site_count: int = 0) -> DataFrame:
     """Add ``features``: the columns in order, then one indicator per car park, as a sparse vector.
 
-    A column that the rows lack is 0. All indicators are 0 where ``carpark_encoded`` is null.
+    A column that the rows lack, or that is null, is 0. All indicators are 0 where
+    ``carpark_encoded`` is null.
     """
-    inputs = list(columns)
-    prepared = rows.withColumns({name: F.lit(0) for name in columns if name not in rows.columns})
+    numbers = (F.zeroifnull(name) if name in rows.columns else F.lit(0) for name in columns)
+    inputs = [f"_feature_{place}" for place in range(len(columns))]
+    prepared = rows.withColumns(dict(zip(inputs, numbers, strict=True)))
     if site_count:
         # Unseen sites form one more category, the last, for which the encoder sets no indicator.
         categories = {"ml_attr": {"type": "nominal", "num_vals": site_count + 1}}
