@@ -6,18 +6,13 @@ checks the form first and gives null for anything else, so bad text never stops
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from lotwise.functions.clock import LOCAL_ZONE, wall_clock
 
 MONEY = "decimal(12,2)"
 
-_MISFIT = "_misfit"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _MISFIT,
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DATE = r"\d{4}-\d\d-\d\d"
 
 
@@ -72,22 +67,40 @@ def second_of_day(text: Column, separator: Column) -> Column:
 
 
 def json_object(text: Column, schema: StructType) -> Column:
-    """``text`` read with ``schema``; null unless it is exactly one complete JSON object.
+    """``text`` read with ``schema``, whose leaves are text; null unless it is one JSON object.
 
-    Spark's reader stops at the first closing brace, so the text is also read as a list of one,
-    where trailing junk is an error. A value of the wrong type is null and leaves its neighbours
-    alone. The reader would drop a whole list for one such entry, so the rare documents that it
-    complains about are read again as a variant.
+    Spark's reader stops at the first closing brace. So the text is first skimmed as the head of a
+    list, in which a sentinel that depends on the text must follow it directly.
     """
+    sentinel = F.crc32(text).cast("string")
+    as_list = F.concat(F.lit("["), text, F.lit(',{"sentinel":"'), sentinel, F.lit('"}]'))
+    skimmed = F.from_json(as_list, "array<struct<sentinel: string>>", _STRICT_JSON)
+    is_one_object = text.rlike(r"\A\s*\{") & (F.get(skimmed, 1)["sentinel"] == sentinel)
+    return F.when(is_one_object, _read_object(text, schema))
 
-    def mend(parsed: Column) -> Column:
-        by_entry = F.try_variant_get(F.try_parse_json(text), "$", schema.simpleString())
-        return F.coalesce(F.when(parsed[_MISFIT].isNotNull(), by_entry), parsed.dropFields(_MISFIT))
-
-    as_list = F.concat(F.lit("["), text, F.lit("]"))
-    values = F.array_size(F.from_json(as_list, "array<struct<unread: string>>", _STRICT_JSON))
-    is_one_object = text.rlike(r"\A\s*\{") & (values == 1)
-    with_misfit = StructType(list(schema)).add(_MISFIT, "string")
-    # Going through a list of one lets ``mend`` look at the result twice without parsing twice.
-    mended = F.transform(F.array(F.from_json(text, with_misfit, _STRICT_JSON)), mend)[0]
-    return F.when(is_one_object, mended)
+
+def _read_object(text: Column, schema: StructType) -> Column:
+    """Read one level of an object, and then each nested object from its own text.
+
+    Spark would drop a whole list for one entry of the wrong type. This way only that entry is null.
+    """
+    nested = {field.name: field.dataType for field in schema if field.dataType != StringType()}
+    one_level = StructType()
+    for field in schema:
+        is_list = isinstance(field.dataType, ArrayType)
+        one_level.add(field.name, ArrayType(StringType()) if is_list else StringType())
+    parsed = F.from_json(text, one_level, _STRICT_JSON)
+
+    def deepen(value: Column) -> Column:
+        return F.struct(
+            *(_read_nested(value[name], nested.get(name)).alias(name) for name in schema.names)
+        )
+
+    # Going through a list of one lets ``deepen`` look at the result often, yet parses it once.
+    return F.transform(F.array(parsed), deepen)[0] if nested else parsed
+
+
+def _read_nested(raw: Column, kind: ArrayType | StructType | None) -> Column:
+    if isinstance(kind, ArrayType):
+        return F.transform(raw, lambda entry: _read_object(entry, kind.elementType))
+    return raw if kind is None else _read_object(raw, kind)
