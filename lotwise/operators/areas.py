@@ -7,10 +7,12 @@ from lotwise.functions.geo import has_point
 from lotwise.functions.parsing import json_object
 from lotwise.operators.joins import lookup, spread
 from lotwise.schemas import GEOMETRY
+from lotwise.workspace import materialize
 
 _POINT = ["latitude", "longitude"]
 _POLYGON = ["area_order", "polygon_index"]
 _EDGES_PER_BAND = 4
+_CELLS_ACROSS = 32
 
 
 def parse_area_polygons(areas: DataFrame) -> DataFrame:
@@ -88,20 +90,31 @@ def _band(latitude: Column) -> Column:
 
 
 def _in_bounding_box(points: DataFrame, polygons: DataFrame, cell_degrees: float) -> DataFrame:
+    """Pair points with the polygons whose box holds them, by way of a grid.
+
+    A box more than ``_CELLS_ACROSS`` cells wide, such as one with a stray corner, lies on a grid
+    that many times coarser, or on a coarser one still. Points are looked up in each grid in use.
+    """
+
+    def on_globe(degrees: str) -> Column:
+        return F.least(F.greatest(degrees, F.lit(-360.0)), F.lit(360.0))
+
     def cell(degrees: str) -> Column:
-        return F.floor(F.col(degrees) / cell_degrees)
+        return F.floor(on_globe(degrees) / (cell_degrees * F.pow(_CELLS_ACROSS, "grid")))
 
     def cells_along(axis: str) -> Column:
         return F.explode(F.sequence(cell(f"min_{axis}"), cell(f"max_{axis}")))
 
-    covered = (
-        polygons.drop("rings")
-        .withColumn("cell_x", cells_along("longitude"))
-        .withColumn("cell_y", cells_along("latitude"))
-    )
-    gridded = points.withColumns({"cell_x": cell("longitude"), "cell_y": cell("latitude")})
+    extent = F.greatest(*(on_globe(f"max_{axis}") - on_globe(f"min_{axis}") for axis in _POINT))
+    grid = F.greatest(F.floor(F.log(float(_CELLS_ACROSS), extent / cell_degrees)), F.lit(0))
+    boxes = materialize(polygons.drop("rings").withColumn("grid", grid), "boxes")
+    grids = [number for (number,) in boxes.select("grid").distinct().collect()]
+    covered = boxes.withColumn("cell_x", cells_along("longitude"))
+    covered = covered.withColumn("cell_y", cells_along("latitude"))
+    gridded = points.withColumn("grid", F.explode(F.lit(grids).cast("array<bigint>")))
+    gridded = gridded.withColumns({"cell_x": cell("longitude"), "cell_y": cell("latitude")})
     return (
-        lookup(gridded, covered, ["cell_x", "cell_y"], "inner")
+        lookup(gridded, covered, ["grid", "cell_x", "cell_y"], "inner")
         .where("latitude BETWEEN min_latitude AND max_latitude")
         .where("longitude BETWEEN min_longitude AND max_longitude")
         .select(*_POINT, *_POLYGON, "pln_area_n", _band(F.col("latitude")).alias("band"))

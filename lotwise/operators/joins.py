@@ -1,24 +1,34 @@
 """Keeping tasks evenly loaded when one key, such as a busy car park, holds much of a table."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.workspace import materialize
+
 BROADCAST_ROWS = 200_000
+ROWS_PER_TASK = 200_000
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over two waves of tasks, by keys that are unique or nearly so.
+def spread(
+    rows: DataFrame, *keys: str, row_count: int | None = None, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Deal rows out by keys that are unique or nearly so, for a step that works hard on each row.
 
-    Adaptive execution sizes tasks by bytes, which leaves too few of them for a step that does much
-    work on small rows. It respects a number of partitions that was asked for, unless that is the
-    number it would have started from anyway.
+    Adaptive execution sizes tasks by bytes, which leaves too few of them for such a step. Here
+    their number follows that of the rows, with one task per core as the least. Rows are stored and
+    counted first, unless the caller knows their ``row_count``.
     """
     spark = rows.sparkSession
-    tasks = 2 * spark.sparkContext.defaultParallelism
+    if row_count is None:
+        rows = materialize(rows, "spread")
+        row_count = rows.count()
+    tasks = max(math.ceil(row_count / rows_per_task), spark.sparkContext.defaultParallelism)
+    # Spark respects a number that was asked for, unless it would have started from that anyway.
     if tasks == int(spark.conf.get("spark.sql.shuffle.partitions")):
-        tasks += 1
+        tasks *= 2
     return rows.repartition(tasks, *keys)
 
 

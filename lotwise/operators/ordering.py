@@ -1,13 +1,11 @@
 """Row numbers and lags that never put a whole table, or a whole busy key, into one task."""
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwise.operators.joins import lookup
-from lotwise.sources.tables import small_table
 from lotwise.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -28,7 +26,7 @@ def number_rows(
 
     The rows are sorted into ranges and stored with their place in their range; adding the sizes of
     the earlier ranges gives the number. Equal rows are spread over ranges by the input partition
-    they came from. Numbering restarts for each value of ``within``, of which there must be few.
+    they came from. Numbering restarts for each value of ``within``, which must not be null.
     """
     keys = [*within, *order]
     ranged = materialize(
@@ -43,15 +41,13 @@ def number_rows(
         "ranges",
     )
     extents = ranged.groupBy(*within, "_range").agg(
-        F.min("_id").alias("_shift"), F.count("*").alias("_size")
+        F.min("_id").alias("_first_id"), F.count("*").alias("_size")
     )
     # Groups lie one after the other, so this is one row per range and at most one more per group.
-    numbered_so_far, shifts = Counter(), []
-    for *group, part, first_id, size in sorted(extents.collect(), key=lambda row: row["_range"]):
-        shifts.append((*group, part, numbered_so_far[tuple(group)] + 1 - first_id))
-        numbered_so_far[tuple(group)] += size
-    shift_table = small_table(rows.sparkSession, shifts, extents.drop("_size").schema)
-    shifted = lookup(ranged, shift_table, [*within, "_range"], "inner", table_rows=len(shifts))
+    so_far = F.sum("_size").over(Window.partitionBy(*within).orderBy("_range"))
+    shift = so_far - F.col("_size") + 1 - F.col("_first_id")
+    shifts = materialize(extents.select(*within, "_range", shift.alias("_shift")), "shifts")
+    shifted = lookup(ranged, shifts, [*within, "_range"], "inner")
     return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
@@ -65,38 +61,31 @@ def add_row_lags(
     """Add ``seq``, the row's number within its non-null key, and values from earlier rows.
 
     ``lags`` maps each new column to the column it copies and how many rows back it looks.
-    Ordinary keys take one window each. Busy keys are numbered by ``number_rows`` and cut into
-    blocks, each of which also receives the tail of the block before it to look back into.
+    A key with up to ``block_rows`` rows takes one window. All busier keys are numbered by
+    ``number_rows`` and cut into blocks, each of which also receives the tail of the block before it
+    to look back into.
     """
 
     def lagged(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lag(column, back).over(window) for name, (column, back) in lags.items()}
 
-    busy_keys = _busiest_keys(rows, key, block_rows)
-    is_busy = F.col(key).isin(busy_keys)
     per_key = Window.partitionBy(key).orderBy(*order)
-    ordinary = rows.where(~is_busy).withColumns(
-        {"seq": F.row_number().over(per_key).cast("long"), **lagged(per_key)}
-    )
-    if not busy_keys:
-        return ordinary
-
+    windowed = {"seq": F.row_number().over(per_key).cast("long"), **lagged(per_key)}
+    sizes = rows.groupBy(key).count()
+    busy_keys = materialize(sizes.where(F.col("count") > block_rows).select(key), "busy-keys")
+    busy_count = busy_keys.count()
+    if not busy_count:
+        return rows.withColumns(windowed)
+
+    ordinary = lookup(rows, busy_keys, key, "left_anti", busy_count).withColumns(windowed)
     reach = max((back for _, back in lags.values()), default=0)
     size = max(block_rows, reach)
     own_block, last_block = F.expr(f"seq div {size}"), F.expr(f"(seq + {reach}) div {size}")
     busy = (
-        number_rows(rows.where(is_busy), order, "seq", within=[key])
+        number_rows(lookup(rows, busy_keys, key, "left_semi", busy_count), order, "seq", within=[key])
         .withColumn("_block", F.explode(F.sequence(own_block, last_block)))
         .withColumns(lagged(Window.partitionBy(key, "_block").orderBy("seq")))
         .where(F.col("_block") == own_block)
         .drop("_block")
     )
     return ordinary.unionByName(busy)
-
-
-def _busiest_keys(rows: DataFrame, key: str, min_rows: int) -> list:
-    """At most two keys per core, so that any other key has under half a core's share of rows."""
-    sizes = rows.groupBy(key).count().where(F.col("count") > min_rows)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    busiest = sizes.orderBy(F.desc("count")).limit(2 * cores)
-    return [row[key] for row in busiest.collect()]

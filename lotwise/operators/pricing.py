@@ -17,7 +17,7 @@ from lotwise.functions.clock import (
     is_holiday,
     round_to_half_hour,
 )
-from lotwise.operators.joins import lookup, spread
+from lotwise.operators.joins import ROWS_PER_TASK, lookup, spread
 from lotwise.operators.pricing_rules import NO_PRICE, exact_prices, legacy_prices
 from lotwise.operators.tariffs import DAY_CLASSES, SECONDS_PER_DAY, slots_by_day
 
@@ -81,7 +81,8 @@ def price_list(sites: DataFrame, slots: DataFrame) -> DataFrame:
     half_hours = F.lit(list(range(0, SECONDS_PER_DAY, 1800)))
     arrivals = F.when(F.col("tariff_day") == _NO_TIME, F.lit([_NO_TIME])).otherwise(half_hours)
     site_days = sites.select("carpark_id", F.explode(days).alias("tariff_day"))
-    moments = spread(site_days, *site_days.columns).withColumn("arrival", F.explode(arrivals))
+    dealt = spread(site_days, *site_days.columns, rows_per_task=ROWS_PER_TASK // 48)
+    moments = dealt.withColumn("arrival", F.explode(arrivals))
     return legacy_prices(moments_with_slots(moments, slots), _MOMENT)
 
 

@@ -100,6 +100,16 @@ def test_only_the_strict_inside_of_the_first_area_counts(spark):
     assert {row[:3]: row.area for row in placed.collect()} == expected
 
 
+def test_a_polygon_with_a_stray_corner_is_put_on_a_coarse_grid(spark):
+    small = [[103.80, 1.30], [103.81, 1.30], [103.80, 1.31], [103.80, 1.30]]
+    stray = [[103.7, 1.2], [104.0, 1.2], [9e9, 9e9], [103.7, 1.5], [103.7, 1.2]]
+    shapes = [json.dumps({"type": "Polygon", "coordinates": [ring]}) for ring in (small, stray)]
+    areas = [{"area_order": i, "pln_area_n": str(i), "geojson": g} for i, g in enumerate(shapes)]
+    points = small_table(spark, [("a", 1.301, 103.801), ("b", 1.4, 103.9), ("c", 0.0, 0.0)], POINTS)
+    placed = assign_area(points, parse_area_polygons(table(spark, "planning_areas", areas)))
+    assert values(placed, "id", "area") == [("a", "0"), ("b", "1"), ("c", None)]
+
+
 def _haversine(a, b):
     (lat1, lon1), (lat2, lon2) = map(math.radians, a), map(math.radians, b)
     east = math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2

@@ -7,7 +7,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from lotwise.operators.feeds import latest_deliveries
-from lotwise.operators.joins import BROADCAST_ROWS, lookup
+from lotwise.operators.joins import BROADCAST_ROWS, lookup, spread
 from lotwise.operators.ordering import add_row_lags, number_rows
 from lotwise.plans import features, history, recommendations, recommendations_sql
 from lotwise.sources.partitioned import PartitionedTable
@@ -55,7 +55,8 @@ def test_copies_of_one_row_are_numbered_on_many_tasks(spark, configure):
     copies = spark.range(8000, numPartitions=16).selectExpr("id * 0 AS same")
     numbered = number_rows(copies, ["same"])
     assert values(numbered, "position") == list(range(1, 8001))
-    assert _largest_share(numbered, F.input_file_name()) <= 0.25
+    ranges = spark.read.parquet(*(file for file in numbered.inputFiles() if "/ranges-" in file))
+    assert _largest_share(ranges, F.input_file_name()) <= 0.25
 
 
 def test_one_busy_key_is_lagged_on_many_tasks(spark, configure):
@@ -65,6 +66,26 @@ def test_one_busy_key_is_lagged_on_many_tasks(spark, configure):
     assert _largest_share(lagged.where("last = id - 1"), F.spark_partition_id()) <= 0.25
 
 
+def test_more_busy_keys_than_cores_are_all_cut_into_blocks(spark, configure):
+    configure(KEEP_PARTITIONS)
+    keys = 3 * spark.sparkContext.defaultParallelism
+    rows = spark.range(400 * keys).selectExpr("id", f"id % {keys} AS key")
+    lagged = add_row_lags(rows, "key", ["id"], {"last": ("id", 1)}, block_rows=20)
+    right = lagged.where(f"last = id - {keys}").select("key", F.spark_partition_id().alias("task"))
+    per_key = values(right.groupBy("key").agg(F.count("*"), F.count_distinct("task") > 1))
+    assert per_key == [(key, 399, True) for key in range(keys)]
+
+
+def test_spread_adds_tasks_as_rows_are_added(spark):
+    cores = spark.sparkContext.defaultParallelism
+    few, many = (spread(spark.range(n), "id", rows_per_task=10) for n in (cores, 70 * cores))
+    assert cores <= few.rdd.getNumPartitions() < many.rdd.getNumPartitions() == 7 * cores
+
+
+def test_the_ranking_reads_its_requests_only_through_the_stored_candidates(spark, data_dir):
+    assert "requests.parquet" not in physical_plan(recommendations.rank_candidates(spark, data_dir))
+
+
 def test_the_ranking_is_the_same_when_no_table_is_small(spark, data_dir, duck, configure):
     configure(NOTHING_IS_SMALL)
     ranked = recommendations.rank_candidates(spark, data_dir)
