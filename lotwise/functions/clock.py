@@ -5,7 +5,7 @@ session's zone, which shifts times that fall in a daylight-saving gap. These exp
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +45,11 @@ def hour_at(number: Column | str | int) -> Column:
     return add_hours(local_time(_EPOCH), number)
 
 
+def year_of_hour(number: int) -> int:
+    """The year of the hour that ``hour_number`` gives this number."""
+    return (_EPOCH + timedelta(hours=number)).year
+
+
 def add_hours(time: Column | str, hours: Column | str | int) -> Column:
     """``time`` moved by a whole number of hours, either way."""
     return F.timestamp_add("HOUR", F.lit(hours) if isinstance(hours, int) else hours, time)

@@ -41,6 +41,22 @@ def with_reading_date(readings: DataFrame) -> DataFrame:
     return readings.withColumn("reading_date", F.to_date("timestamp"))
 
 
+def in_period(
+    readings: DataFrame, since: Column | None = None, until: Column | None = None
+) -> DataFrame:
+    """The readings from ``since`` on and before ``until``, which are constants.
+
+    The bounds reach the scan. Readings in folders by ``reading_date`` skip the other days' folders.
+    """
+    dated = "reading_date" in readings.columns
+    time, day = F.col("timestamp"), F.col("reading_date")
+    if since is not None:
+        readings = readings.where((time >= since) & (day >= F.to_date(since) if dated else True))
+    if until is not None:
+        readings = readings.where((time < until) & (day <= F.to_date(until) if dated else True))
+    return readings
+
+
 def valid_car_readings(availability: DataFrame, max_lots: int = PLAUSIBLE_MAX_LOTS) -> DataFrame:
     """Believable car readings of named sites, without the mirrored copies."""
     named = F.col("carpark_id").isNotNull()
@@ -129,19 +145,22 @@ def latest_per_hour(availability: DataFrame) -> DataFrame:
 
 
 def hourly_counts_for(
-    availability: DataFrame, rows: DataFrame, time: str, days_back: int = 1
+    availability: DataFrame,
+    rows: DataFrame,
+    time: str,
+    days_back: int = 1,
+    until_days_back: int = 1,
 ) -> DataFrame:
     """``latest_per_hour`` of just the period that ``rows`` look back into from their ``time``.
 
-    The period reaches the scan as a filter, so tomorrow's forecasts do not read years of history.
+    They look from ``days_back`` to ``until_days_back`` days back. Only that period is scanned, so
+    tomorrow's forecasts do not read years of history.
     """
     first, last = rows.agg(hour_number(F.min(time)), hour_number(F.max(time))).first()
     if first is None:
         return latest_per_hour(availability.limit(0))
-    since, until = hour_at(first - 24 * days_back), hour_at(last - 24 + 1)
-    return latest_per_hour(
-        availability.where((F.col("timestamp") >= since) & (F.col("timestamp") < until))
-    )
+    since, until = hour_at(first - 24 * days_back), hour_at(last - 24 * until_days_back + 1)
+    return latest_per_hour(in_period(availability, since, until))
 
 
 def lookup_hourly_count(

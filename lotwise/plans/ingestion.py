@@ -12,6 +12,7 @@ from lotwise.schemas import FACT_COLUMNS, HDB_REGISTRY, TABLES
 from lotwise.sources.archive import archive_snapshots
 from lotwise.sources.csv_files import export_single_csv, read_availability_csv, read_csv, write_csv
 from lotwise.sources.outputs import Output
+from lotwise.sources.poll_folder import PollFolder
 from lotwise.sources.snapshots import delivered_snapshots
 from lotwise.sources.tables import table_path
 
@@ -41,17 +42,18 @@ def validate_snapshots(
 
 
 def _ingest_feed(snapshots: DataFrame, feed: str, out: Output) -> DataFrame:
-    polls = feeds.parse_polls(snapshots, [feed])
-    readings = feeds.flatten_hdb(polls) if feed == "hdb" else feeds.flatten_lta(polls)
-    out.table(f"{feed}_rejects", feeds.unusable_polls(polls))
-    write_csv(readings.select(*FACT_COLUMNS), out.path(f"{feed}_csv"))
-    return readings.select(*FACT_COLUMNS, "file_name")
+    folder = PollFolder(snapshots.sparkSession, out.folder, f"{feed}_", csv=f"{feed}_csv")
+    folder.load(snapshots, [feed])
+    return folder.read()
 
 
 def ingest_hdb_snapshots(
     spark: SparkSession, data_dir: str, *, documents: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Turn the nested hdb poll documents into readings, and write them as CSV."""
+    """Turn the nested hdb poll documents into readings, and add them to a folder of CSV files.
+
+    Returns all readings under ``output``. A file name that comes again replaces its earlier rows.
+    """
     snapshots = delivered_snapshots(spark, data_dir, documents)
     return _ingest_feed(snapshots, "hdb", Output(spark, output))
 
@@ -59,7 +61,10 @@ def ingest_hdb_snapshots(
 def ingest_lta_snapshots(
     spark: SparkSession, data_dir: str, *, documents: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Turn the flat lta poll documents into readings, and write them as CSV."""
+    """Turn the flat lta poll documents into readings, and add them to a folder of CSV files.
+
+    Returns all readings under ``output``. A file name that comes again replaces its earlier rows.
+    """
     snapshots = delivered_snapshots(spark, data_dir, documents)
     return _ingest_feed(snapshots, "lta", Output(spark, output))
 

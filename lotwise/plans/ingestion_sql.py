@@ -106,6 +106,22 @@ SELECT nullif(entry ->> 'car_park_no', '') AS car_park_no,
 FROM (SELECT unnest(doc -> '$.result.records[*]') AS entry
       FROM ({_DOCUMENTS}) WHERE feed = 'registry' AND NOT superseded)"""
 
+PUBLISHED_RATE_ENTRIES = f"""
+SELECT {_NAME_TIME} AS poll, unnest(doc -> '$.Result[*]') AS entry
+FROM ({_ANSWERED.replace("feed_snapshots", "rate_documents")}) WHERE (doc ->> 'Status') = 'Success'
+"""
+
+POLL_FOLDER_GROWTH = f"""
+WITH feed_snapshots AS (
+    SELECT delivered.* REPLACE (file_name || '@' || load_date AS file_name)
+    FROM main.feed_snapshots delivered
+    JOIN (SELECT DISTINCT landed_at::DATE AS load_date FROM main.feed_snapshots)
+      ON landed_at::DATE <= load_date)
+SELECT right(file_name, 10)::DATE AS load_date, source, timestamp::DATE AS reading_date,
+       count(*) AS readings, count(DISTINCT nullif(carpark_id, '')) AS sites,
+       sum(available_lots)::BIGINT AS available_sum
+FROM ({POLL_READINGS}) GROUP BY ALL"""
+
 PUBLISHED_CHARGES = f"""
 SELECT file_name, published, entry ->> 'code' AS code, entry ->> 'charge' AS charge
 FROM (SELECT file_name, coalesce({_NAME_TIME}, landed_at) AS published,

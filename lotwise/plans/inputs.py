@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators.tariffs import normalize_tariffs
-from lotwise.sources.tables import read_table, read_tables
+from lotwise.sources.tables import read_history, read_table, table_path
 from lotwise.workspace import materialize
 
 
-def history_and_sites(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def dated_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings, for a job that needs only a period of them: see ``in_period``."""
+    return read_history(spark, table_path(data_dir, "availability"))
+
+
+def history_and_sites(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The readings and the site list, from which all training rows are made."""
-    return read_tables(spark, data_dir, "availability", "carparks")
+    return dated_history(spark, data_dir), read_table(spark, data_dir, "carparks")
 
 
 def tariff_slots(spark: SparkSession, data_dir: str) -> DataFrame:

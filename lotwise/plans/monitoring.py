@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.operators import monitoring
 from lotwise.operators.readings import latest_per_hour
 from lotwise.sources.outputs import Output
-from lotwise.sources.tables import read_table, read_tables, write_table
+from lotwise.sources.tables import add_new_rows, read_table, read_tables
 
 
 def plan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +65,10 @@ def approx_distinct_sites(
 ) -> DataFrame:
     """Estimate how many car parks each feed reported per day and so far.
 
-    Daily sketches are kept in ``output``, so a later run needs only the new days' readings.
+    Daily sketches are kept in ``output``, so a later run is given only the readings that are new.
+    Late readings add to their day, and a day given again with the same readings counts once.
     """
     sketches = monitoring.daily_site_sketches(read_table(spark, data_dir, "availability"))
     path = Output(spark, output).path("site_sketches")
-    stored = write_table(sketches, path, ["reading_date"], keep_others=True)
+    stored = add_new_rows(sketches, path, ["source", "reading_date", "load"], ["reading_date"])
     return monitoring.distinct_site_estimates(stored)

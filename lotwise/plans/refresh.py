@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.functions.clock import DEFAULT_HOLIDAYS
+from lotwise.functions.hashing import fingerprint
 from lotwise.models.bundle import load_bundle
 from lotwise.models.learners import BEST, Learner
 from lotwise.operators.features import build_training_set
@@ -30,16 +31,20 @@ def refresh_and_recommend(
     *,
     documents: str | None = None,
     output: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
     holidays: Sequence[date] = DEFAULT_HOLIDAYS,
     learner: Learner = BEST.learner,
 ) -> DataFrame:
     """Load new documents, rebuild the site master, retrain, publish and answer all requests.
 
     Each step reads what the one before it stored under ``output``, and leaves a marker when it is
-    done. Running again with the same ``run_time`` resumes at the first step without a marker; a
-    new ``run_time`` goes through all steps, on the history as it has grown.
+    done. Running again with the same ``run_time`` and documents resumes at the first step without
+    a marker. Any other run goes through all steps, on the history as it has grown. Unusable
+    documents are added to ``rejects``.
     """
+    if output and run_time is None:
+        raise ValueError("Give a run_time with an output, so that each day's run has its own.")
+    run_time = run_time or DEFAULT_RUN_TIME
     out = Output(spark, output)
     snapshots = delivered_snapshots(spark, data_dir, documents)
     history = open_history(out.path("history"), read_table(spark, data_dir, "availability"))
@@ -48,7 +53,7 @@ def refresh_and_recommend(
         return spark.read.parquet(out.path("site_master"))
 
     def load_documents() -> None:
-        load_new_polls(history, snapshots)
+        load_new_polls(history, snapshots, out)
 
     def rebuild_site_master() -> None:
         stored = read_table(spark, data_dir, "hdb_registry")
@@ -65,7 +70,8 @@ def refresh_and_recommend(
         answers = answer_with_model(requests, history.read(), site_master(), model, data_dir, out)
         out.table("recommendations", answers)
 
-    markers = out.path(f"runs/{run_time:%Y-%m-%d_%H-%M-%S}")
+    (deliveries,) = snapshots.agg(fingerprint("file_name", "delivery_id")).first()
+    markers = out.path(f"runs/{run_time:%Y-%m-%d_%H-%M-%S}_{deliveries}")
     for step in (load_documents, rebuild_site_master, retrain, answer_requests):
         _run_once(spark, step, f"{markers}/{step.__name__}.done")
     return spark.read.parquet(out.path("recommendations"))

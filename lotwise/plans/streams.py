@@ -9,6 +9,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.models.bundle import load_bundle
@@ -21,10 +22,10 @@ from lotwise.plans.inputs import tariff_slots
 from lotwise.schemas import TABLES
 from lotwise.sources.outputs import Output
 from lotwise.sources.snapshots import stream_snapshots
-from lotwise.sources.tables import read_table, read_tables
+from lotwise.sources.tables import read_table, read_tables, write_table
 from lotwise.streaming import hourly, polls, serving, sites
 from lotwise.streaming.running import Target, replay, stream_table
-from lotwise.workspace import materialize
+from lotwise.workspace import materialize, scratch_path
 
 
 def _run(
@@ -101,10 +102,15 @@ def stream_current_availability(
     inbox: str | None = None,
     output: str | None = None,
     interval: str | None = None,
+    buckets: int = sites.BUCKETS,
 ) -> DataFrame:
-    """Keep a live table of the newest valid count for every car park and lot type."""
+    """Keep a live table of the newest valid count for every car park and lot type.
+
+    A new table is divided into ``buckets`` folders; a batch rewrites those that it has news for.
+    """
+    start = partial(sites.start_current_availability, buckets=buckets)
     target = _target(spark, output, interval)
-    _run(sites.start_current_availability, target, data_dir, "availability", inbox)
+    _run(start, target, data_dir, "availability", inbox)
     return sites.read_current_availability(target)
 
 
@@ -115,10 +121,15 @@ def stream_site_capacity(
     inbox: str | None = None,
     output: str | None = None,
     interval: str | None = None,
+    buckets: int = sites.BUCKETS,
 ) -> DataFrame:
-    """Keep capacity estimates current as readings arrive, without rereading the history."""
+    """Keep capacity estimates current as readings arrive, without rereading the history.
+
+    A new table is divided into ``buckets`` folders; a batch rewrites those that it has news for.
+    """
+    start = partial(sites.start_site_capacity, buckets=buckets)
     target = _target(spark, output, interval)
-    _run(sites.start_site_capacity, target, data_dir, "availability", inbox)
+    _run(start, target, data_dir, "availability", inbox)
     return sites.read_site_capacity(target)
 
 
@@ -155,12 +166,12 @@ def stream_recommendations(
     availability, carparks, gazetteer, routes = read_tables(
         spark, data_dir, "availability", "carparks", "gazetteer", "walk_routes"
     )
-    counts = materialize(latest_per_hour(availability).drop("last_timestamp"), "hourly")
+    counts = latest_per_hour(availability).withColumn("reading_date", F.to_date("hour_start"))
     if bundle:
         model = load_bundle(spark, bundle)
-        forecaster = model_forecaster(model.site_features(carparks), counts, model.predict)
+        forecaster = partial(model_forecaster, model.site_features(carparks), scorer=model.predict)
     else:
-        forecaster = previous_day_forecaster(counts)
+        forecaster = previous_day_forecaster
     hits = materialize(first_hits(gazetteer), "hits")
     codes = hits.withColumnRenamed("search_value", "postal_code")
     walks = attach_walk_metrics(SiteIndex(carparks).nearest(codes, "postal_code"), routes)
@@ -169,7 +180,8 @@ def stream_recommendations(
         hits=hits,
         walks=materialize(walks, "walks"),
         prices=materialize(price_list(carparks, tariff_slots(spark, data_dir)), "prices"),
-        forecaster=forecaster,
+        hourly=write_table(counts, scratch_path(spark, "hourly"), ["reading_date"]),
+        forecaster_from=forecaster,
     )
     target = _target(spark, output, interval)
     _run(start, target, data_dir, "requests", inbox)

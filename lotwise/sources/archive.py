@@ -7,6 +7,7 @@ from lotwise.functions.parsing import timestamp_from_filename
 from lotwise.operators.feeds import latest_deliveries
 from lotwise.sources.partitioned import PartitionedTable
 from lotwise.sources.snapshots import snapshot_name
+from lotwise.sources.tables import write_table
 from lotwise.workspace import materialize
 
 
@@ -30,7 +31,8 @@ def archive_snapshots(snapshots: DataFrame, path: str) -> DataFrame:
     if not archive.read().isEmpty():
         _drop_replaced_payloads(archive, incoming)
         incoming = incoming.join(_documents(archive), "file_name", "left_anti")
-    archive.append(incoming)
+    # A document is one row, so a stopped write leaves whole ones, which the next run skips.
+    write_table(incoming.select(*archive.schema.names), path, archive.partition_by, mode="append")
     return _documents(archive)
 
 

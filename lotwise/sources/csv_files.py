@@ -5,7 +5,9 @@ through them. Empty text and null look the same in CSV, and both are read as nul
 """
 
 import codecs
+import hashlib
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql.types import StringType, StructType
 
 from lotwise.schemas import AVAILABILITY
 from lotwise.sources import files
+from lotwise.sources.tables import WriteMode, writer
 
 # Without enforceSchema, a header that differs from the declared columns is an error.
 _READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
@@ -33,11 +36,17 @@ LATIN_1_CONTROLS = WINDOWS_PUNCTUATION.encode("cp1252").decode("latin-1")
 
 
 def write_csv(
-    rows: DataFrame, folder: str, encoding: str = "UTF-8", rows_per_file: int = 0
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    *,
+    mode: WriteMode = "replace",
+    encoding: str = "UTF-8",
+    rows_per_file: int = 0,
 ) -> None:
-    """Replace ``folder`` with CSV files: one per task, unless ``rows_per_file`` calls for more."""
+    """Write CSV files to ``folder``: one per task, unless ``rows_per_file`` calls for more."""
     options = {**_WRITE_OPTIONS, "encoding": encoding, "maxRecordsPerFile": rows_per_file}
-    rows.write.mode("overwrite").options(**options).csv(folder)
+    writer(rows, partition_by, mode).options(**options).csv(folder)
 
 
 def read_csv(
@@ -78,11 +87,15 @@ def export_single_csv(rows: DataFrame, file: str) -> None:
         staging.remove()
 
 
-def register_csv_table(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
-    """Declare an external table over a folder of CSV files, unless it exists.
+def csv_table(spark: SparkSession, folder: str, name: str | None = None) -> str:
+    """The name of an external table over the readings in all CSV files under ``folder``.
 
-    Spark remembers a table's list of files, so call this again to see files added since.
+    The table is declared unless it exists, by default under a name made from the folder's. No file
+    is touched. Spark remembers a table's list of files, so this also brings that list up to date.
     """
+    name = name or f"availability_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=folder, source="csv", schema=schema, **_READ_OPTIONS)
+        options = {**_READ_OPTIONS, "recursiveFileLookup": "true"}
+        spark.catalog.createTable(name, path=folder, source="csv", schema=AVAILABILITY, **options)
     spark.catalog.refreshTable(name)
+    return name

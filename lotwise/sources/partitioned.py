@@ -49,31 +49,52 @@ class PartitionedTable:
         """The partitions that ``rows`` fall in: one small row per folder."""
         return rows.select(*self.partition_by).distinct().collect()
 
+    def start_with(self, rows: DataFrame) -> None:
+        """Fill the table if it is new. Spark writes this, its largest change, straight into place.
+
+        A marker lies in the table meanwhile. If it is still there next time, the load was stopped,
+        and is written again over what it left.
+        """
+        marker = f"{self.path}/_LOADING"
+        was_stopped = files.exists(self.spark, marker)
+        if was_stopped or self.read().isEmpty():
+            files.write_text(self.spark, marker)
+            mode = "replace_partitions" if was_stopped else "append"
+            write_table(rows.select(*self.schema.names), self.path, self.partition_by, mode=mode)
+            files.move_file(self.spark, marker, f"{self.path}/_LOADED")
+
     def append(self, rows: DataFrame) -> None:
         """Add all of ``rows`` or none of them. Stored files are not touched."""
         change = files.OwnFolder(self.spark, self._staging, "change")
         write_table(rows.select(*self.schema.names), f"{change.path}/rows", self.partition_by)
         self._commit(change, _APPEND)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions they fall in."""
-        change = files.OwnFolder(self.spark, self._staging, "change")
-        write_table(rows.select(*self.schema.names), f"{change.path}/rows")
-        self._commit(change, _REPLACE)
-
     def upsert(
-        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        once_as: str = "",
     ) -> list[Row]:
         """Rewrite the partitions that ``changes`` touch as ``merge(stored, changes)``.
 
-        Returns those partitions. The rest of the table is neither read nor written. ``changes``
-        is read twice, so it should be stored or cheap to compute.
+        Returns those partitions. The rest of the table is neither read nor written, and nor is a
+        partition for which ``merge`` leaves no rows. ``changes`` is read twice, so it should be
+        stored or cheap to compute. A change named by ``once_as`` is never made a second time.
         """
+        if once_as and files.exists(self.spark, self._receipt(once_as)):
+            return []
         touched = self.partitions_of(changes)
         if touched:
-            self.replace_partitions(merge(self.read(touched), changes))
+            change = files.OwnFolder(self.spark, self._staging, "change")
+            merged = merge(self.read(touched), changes)
+            write_table(merged.select(*self.schema.names), f"{change.path}/rows")
+            files.write_text(self.spark, f"{change.path}/name", once_as)
+            self._commit(change, _REPLACE)
         return touched
 
+    def _receipt(self, name: str) -> str:
+        return f"{self.path}/_applied/{name}"
+
     def _commit(self, change: files.OwnFolder, action: str) -> None:
         files.write_text(self.spark, f"{change.path}/{action}")
         self._complete(change.path)
@@ -81,14 +102,16 @@ class PartitionedTable:
 
     def _complete(self, change: str) -> None:
         """Carry out a staged change if it is ready. Doing so twice is harmless."""
-        staged = f"{change}/rows"
+        staged, done = f"{change}/rows", f"{change}/{_DONE}"
         for action in {_APPEND, _REPLACE}.intersection(files.entries(self.spark, change)):
             if action == _APPEND:
                 self._move_data_files(staged, self.path, len(self.partition_by))
             else:
                 rows = self.spark.read.schema(self.schema).parquet(staged)
-                write_table(rows, self.path, self.partition_by, keep_others=True)
-            files.move_file(self.spark, f"{change}/{action}", f"{change}/{_DONE}")
+                write_table(rows, self.path, self.partition_by, mode="replace_partitions")
+                if name := files.read_text(self.spark, f"{change}/name"):
+                    done = self._receipt(name)
+            files.move_file(self.spark, f"{change}/{action}", done)
 
     def _move_data_files(self, source: str, target: str, depth: int) -> None:
         for name in files.entries(self.spark, source):

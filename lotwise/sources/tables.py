@@ -1,13 +1,18 @@
 """Parquet tables in and out."""
 
 from collections.abc import Iterable, Sequence
+from typing import Literal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lotwise.schemas import TABLES
+from lotwise.schemas import AVAILABILITY, TABLES
+from lotwise.sources import files
+
+# A write replaces the whole table, replaces the partitions that it has rows for, or only adds.
+WriteMode = Literal["replace", "replace_partitions", "append"]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,8 +21,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """An input table, with exactly its declared columns, however its folders are laid out."""
+    stored = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return stored.select(*TABLES[name].names)
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """Stored readings. If they lie in folders by date, ``reading_date`` is there to skip days by."""
+    stored = spark.read.schema(AVAILABILITY).parquet(path)
+    return stored.select(*AVAILABILITY.names, *{"reading_date"}.intersection(stored.columns))
+
+
+def read_calendar(spark: SparkSession, path: str) -> DataFrame:
+    """A table of public holidays."""
+    return spark.read.schema(TABLES["public_holidays"]).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -25,31 +42,53 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def write_table(
-    rows: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    sort_by: Sequence[str] = (),
-    keep_others: bool = False,
-) -> DataFrame:
-    """Write ``rows`` in place of the table at ``path``, and return the table as read back.
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The given columns of a table as it stands; no rows if nothing has been written yet."""
+    nothing = small_table(spark, [], schema)
+    if not files.exists(spark, path):
+        return nothing
+    return spark.read.schema(schema).parquet(path).select(*nothing.columns)
+
+
+def writer(
+    rows: DataFrame, partition_by: Sequence[str], mode: WriteMode, sort_by: Sequence[str] = ()
+) -> DataFrameWriter:
+    """A writer of ``rows``, for any file format.
 
     Partitioned output is rebalanced first: small partitions become one file each, and a large one
     is split over several tasks. ``sort_by`` orders each file, so that readers can skip most of it.
-    With ``keep_others``, partitions that ``rows`` lacks stay.
     """
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
     if sort_by:
         balanced = balanced.sortWithinPartitions(*partition_by, *sort_by)
-    (
-        balanced.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    return (
+        balanced.write.mode("append" if mode == "append" else "overwrite")
+        .option("partitionOverwriteMode", "dynamic" if mode == "replace_partitions" else "static")
         .partitionBy(*partition_by)
-        .parquet(path)
     )
+
+
+def write_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    mode: WriteMode = "replace",
+) -> DataFrame:
+    """Write ``rows`` to the table at ``path``, and return the whole table as read back."""
+    writer(rows, partition_by, mode, sort_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def add_new_rows(
+    rows: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Append the rows whose key the table at ``path`` lacks, and return the whole table."""
+    known = read_if_written(rows.sparkSession, path, rows.schema).select(*key)
+    new = rows.join(known, list(key), "left_anti").select(*rows.columns)
+    return write_table(new, path, partition_by, mode="append")
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

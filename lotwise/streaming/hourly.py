@@ -62,7 +62,8 @@ def start_baseline_error(readings: DataFrame, target: Target) -> StreamingQuery:
         needed = scored | {day - timedelta(days=1) for day in scored}
         hourly = target.read("latest_per_hour", _HOURLY).where(F.col("reading_date").isin(needed))
         errors = previous_day_errors(hourly).where(F.col("reading_date").isin(scored))
-        write_table(errors, f"{target.folder}/daily_errors", ["reading_date"], keep_others=True)
+        path = f"{target.folder}/daily_errors"
+        write_table(errors, path, ["reading_date"], mode="replace_partitions")
 
     return target.start(readings, store)
 

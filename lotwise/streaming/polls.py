@@ -1,43 +1,25 @@
 """Keeping the availability table current as poll documents arrive.
 
-Stored readings are never rewritten. Each batch appends its readings and adds its deliveries to a
-ledger, and reading the table leaves out the few deliveries that the ledger shows to be replaced.
-A batch thus costs the same however large the table has grown, and no document is ever too late.
+Each batch is one load of a ``PollFolder``. It costs what it changes, however large the table has
+grown, and no document is ever too late.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotwise.operators.feeds import parse_polls, poll_readings, unusable_polls
-from lotwise.operators.joins import lookup
-from lotwise.schemas import AVAILABILITY, FACT_COLUMNS
+from lotwise.sources.poll_folder import PollFolder
 from lotwise.streaming.running import Target
-from lotwise.workspace import materialize
-
-_DELIVERY = "file_name string, delivery_id bigint"
 
 
 def start_availability(snapshots: DataFrame, target: Target) -> StreamingQuery:
-    """Append each document's readings to ``readings``, or the document itself to ``rejects``."""
+    """Add each document's readings to ``readings``, or the document itself to ``rejects``."""
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        polls = parse_polls(batch)
-        target.write_batch("deliveries", batch.select("file_name", "delivery_id"), batch_id)
-        target.write_batch("readings", poll_readings(polls), batch_id)
-        target.write_batch("rejects", unusable_polls(polls), batch_id)
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        PollFolder(target.spark, target.folder).load(batch)
 
     return target.start(snapshots, store)
 
 
 def read_availability(target: Target) -> DataFrame:
     """The readings of the highest delivery of each ``file_name`` so far."""
-    deliveries = target.read_batches("deliveries", _DELIVERY)
-    version = F.struct("delivery_id", "batch_id")
-    newest = deliveries.groupBy("file_name").agg(F.max(version).alias("newest"))
-    replaced = lookup(deliveries, newest, "file_name").where(version < F.col("newest"))
-    readings = target.read_batches("readings", f"{AVAILABILITY.toDDL()}, {_DELIVERY}")
-    current = lookup(
-        readings, materialize(replaced.drop("newest"), "replaced"), deliveries.columns, "left_anti"
-    )
-    return current.select(*FACT_COLUMNS, "file_name")
+    return PollFolder(target.spark, target.folder).read()

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from lotwise.sources import files
 from lotwise.sources.partitioned import PartitionedTable
-from lotwise.sources.tables import small_table
+from lotwise.sources.tables import read_if_written
 from lotwise.workspace import brief_scratch
 
 
@@ -51,10 +51,7 @@ class Target:
 
     def read(self, name: str, schema: str) -> DataFrame:
         """One of the stream's tables as it stands; empty if nothing has been written yet."""
-        if not files.exists(self.spark, f"{self.folder}/{name}"):
-            return small_table(self.spark, [], schema)
-        stored = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
-        return stored.select(*StructType.fromDDL(schema).names)
+        return read_if_written(self.spark, f"{self.folder}/{name}", schema)
 
     def read_batches(self, name: str, schema: str) -> DataFrame:
         """A table filled by ``write_batch``, with the ``batch_id`` of each row."""

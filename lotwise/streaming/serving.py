@@ -3,12 +3,16 @@
 Prices and nearest car parks are worked out before the stream starts, so a batch only looks them up.
 """
 
+from collections.abc import Callable
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lotwise.operators.forecasting import SERVING_DEPTH
 from lotwise.operators.geocoding import unlocated_requests
 from lotwise.operators.pricing import apply_price_list
 from lotwise.operators.recommending import REQUEST_TIME, Forecaster, recommend
@@ -41,16 +45,22 @@ def start_recommendations(
     hits: DataFrame,
     walks: DataFrame,
     prices: DataFrame,
-    forecaster: Forecaster,
+    hourly: DataFrame,
+    forecaster_from: Callable[[DataFrame], Forecaster],
 ) -> StreamingQuery:
     """Append ranked car parks to ``recommendations``, and unlocated requests to ``rejects``.
 
-    ``hits`` comes from ``first_hits``, and ``walks`` is the shortlist of all of them.
+    ``hits`` comes from ``first_hits``, and ``walks`` is the shortlist of all of them. ``hourly``
+    lies in folders by ``reading_date``, and each batch is forecast from just the days before its
+    requests' own.
     """
     pricer = partial(apply_price_list, prices=prices, time=REQUEST_TIME)
     schema = StructType.fromDDL(_RECOMMENDATIONS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        asked = [day for (day,) in batch.select(F.to_date(REQUEST_TIME)).distinct().collect() if day]
+        days = {day - timedelta(back + 1) for day in asked for back in range(SERVING_DEPTH + 1)}
+        forecaster = forecaster_from(hourly.where(F.col("reading_date").isin(days)))
         ranked = recommend(batch, walks, pricer, forecaster).to(schema)
         target.write_batch("recommendations", ranked, batch_id)
         target.write_batch("rejects", unlocated_requests(batch, hits), batch_id)

@@ -12,15 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.operators.readings import has_valid_count, is_mirrored
 from lotwise.operators.sites import site_capacity
+from lotwise.sources import files
 from lotwise.streaming.running import Target
 from lotwise.workspace import materialize
 
-_BUCKETS = 8
+BUCKETS = 64
 
 
 @dataclass(frozen=True)
 class _SiteTable:
-    """A table in folders by a hash of the car park, so that small batches rewrite little."""
+    """A table in folders by a hash of the car park, so that small batches rewrite little.
+
+    The number of these buckets is chosen when the table is created, and stored with it.
+    """
 
     name: str
     schema: str
@@ -29,12 +33,16 @@ class _SiteTable:
     def read(self, target: Target) -> DataFrame:
         return target.read(self.name, self.schema)
 
-    def keep_current(self, aggregated: DataFrame, target: Target) -> StreamingQuery:
+    def keep_current(self, aggregated: DataFrame, target: Target, buckets: int) -> StreamingQuery:
+        setting = f"{target.folder}/{self.name}/_buckets"
+        if not files.exists(target.spark, setting):
+            files.write_text(target.spark, setting, str(buckets))
+        bucket = F.pmod(F.hash("carpark_id"), int(files.read_text(target.spark, setting)))
+
         def replace_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
             return stored.join(changes, list(self.key), "left_anti").unionByName(changes)
 
         def store(changes: DataFrame, _batch_id: int) -> None:
-            bucket = F.pmod(F.hash("carpark_id"), F.lit(_BUCKETS))
             changes = materialize(changes.withColumn("bucket", bucket), "changes")
             table = target.writable(self.name, f"{self.schema}, bucket int", "bucket")
             table.upsert(changes, replace_rows)
@@ -56,7 +64,9 @@ _CAPACITY = _SiteTable(
 )
 
 
-def start_current_availability(readings: DataFrame, target: Target) -> StreamingQuery:
+def start_current_availability(
+    readings: DataFrame, target: Target, buckets: int = BUCKETS
+) -> StreamingQuery:
     """Keep the newest valid count per car park and lot type in ``current_availability``."""
     newest = F.max(F.struct("timestamp", "available_lots"))
     current = (
@@ -69,7 +79,7 @@ def start_current_availability(readings: DataFrame, target: Target) -> Streaming
             F.count("*").alias("readings"),
         )
     )
-    return _CURRENT.keep_current(current, target)
+    return _CURRENT.keep_current(current, target, buckets)
 
 
 def read_current_availability(target: Target) -> DataFrame:
@@ -77,9 +87,11 @@ def read_current_availability(target: Target) -> DataFrame:
     return _CURRENT.read(target)
 
 
-def start_site_capacity(readings: DataFrame, target: Target) -> StreamingQuery:
+def start_site_capacity(
+    readings: DataFrame, target: Target, buckets: int = BUCKETS
+) -> StreamingQuery:
     """Keep the capacity estimate per car park and feed in ``site_capacity``."""
-    return _CAPACITY.keep_current(site_capacity(readings, by=_CAPACITY.key), target)
+    return _CAPACITY.keep_current(site_capacity(readings, by=_CAPACITY.key), target, buckets)
 
 
 def read_site_capacity(target: Target) -> DataFrame:

@@ -85,3 +85,13 @@ def lta_document(**lots_by_site) -> dict:
         for carpark_id, lots in lots_by_site.items()
     ]
     return {"value": entries}
+
+
+def stored(spark: SparkSession, folder: Path, *columns: str) -> list:
+    """The ``values`` of the Parquet table in a folder."""
+    return values(spark.read.parquet(str(folder)), *columns)
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The files that Spark has written anywhere under a folder."""
+    return set(folder.rglob("part-*"))

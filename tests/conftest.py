@@ -44,6 +44,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The smallest set of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

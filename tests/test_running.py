@@ -1,5 +1,6 @@
 """The command line, the daily run and the shared scratch space."""
 
+import re
 from datetime import date
 from types import SimpleNamespace
 
@@ -7,9 +8,13 @@ import pytest
 
 from lotwise import cli, workspace
 from lotwise.models.learners import BEST, Boosting
-from lotwise.plans import refresh
+from lotwise.operators.readings import hourly_counts_for
+from lotwise.plans import recommendations, refresh
 from lotwise.sources import files
-from tests.building import data_folder, reading, values
+from tests.building import at, data_folder, lta_document, reading, site, snapshot, stored, values
+from tests.comparing import physical_plan
+
+RUN_TIME = at("04-21 06:00")
 
 
 def test_options_are_typed_by_the_job_they_belong_to():
@@ -29,12 +34,18 @@ def test_a_job_runs_from_the_command_line(spark, tmp_path, monkeypatch):
 
 
 def test_the_daily_run_resumes_at_the_step_that_failed(spark, data_dir, tmp_path, monkeypatch):
+    scans = []
+
     def stop(*_):
         raise InterruptedError
 
+    def watch_hourly_counts(*arguments):
+        scans.append(physical_plan(hourly_counts_for(*arguments)))
+        return hourly_counts_for(*arguments)
+
     def run():
         return refresh.refresh_and_recommend(
-            spark, data_dir, output=str(tmp_path), learner=Boosting(2, 4, 0.1)
+            spark, data_dir, output=str(tmp_path), run_time=RUN_TIME, learner=Boosting(2, 4, 0.1)
         )
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -42,7 +53,9 @@ def test_the_daily_run_resumes_at_the_step_that_failed(spark, data_dir, tmp_path
         run()
     monkeypatch.setattr(refresh, "load_new_polls", stop)
     monkeypatch.setattr(refresh, "publish_site_master", stop)
+    monkeypatch.setattr(recommendations, "hourly_counts_for", watch_hourly_counts)
     answers = run()
+    assert re.search(r"PartitionFilters: \[.*reading_date", scans[0])
 
     master = spark.read.parquet(str(tmp_path / "site_master"))
     assert answers.join(master, ["carpark_id", "address"], "left_anti").isEmpty()
@@ -51,6 +64,39 @@ def test_the_daily_run_resumes_at_the_step_that_failed(spark, data_dir, tmp_path
     assert (tmp_path / "history/reading_date=2025-04-20").is_dir()
 
 
+def test_a_daily_run_with_an_output_needs_its_run_time(spark, data_dir, tmp_path):
+    with pytest.raises(ValueError, match="run_time"):
+        refresh.refresh_and_recommend(spark, data_dir, output=str(tmp_path))
+
+
+def test_new_documents_are_loaded_even_under_an_earlier_run_time(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(refresh, "publish_site_master", stop)
+    documents = [snapshot(0, "lta", "2025-04-20_09-00-00_x", {"Error": "made up"})]
+    for day in (20, 21):
+        documents.append(snapshot(day, "lta", f"2025-04-{day}_10-00-00_x", lta_document(A=day)))
+        data = data_folder(tmp_path / str(day), feed_snapshots=documents)
+        with pytest.raises(InterruptedError):
+            refresh.refresh_and_recommend(spark, data, output=str(tmp_path), run_time=RUN_TIME)
+    assert stored(spark, tmp_path / "history", "available_lots") == [20, 21]
+    assert stored(spark, tmp_path / "rejects", "delivery_id", "status") == [(0, "failed_poll")]
+
+
+def test_holidays_can_come_from_a_calendar_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    data = data_folder(
+        tmp_path / "data",
+        availability=[reading("A", f"05-{day:02} 10:00", 1) for day in range(1, 28)],
+        carparks=[site("A")],
+        public_holidays=[{"holiday_id": 1, "holiday_date": date(2025, 5, 26)}, {"holiday_id": 2}],
+    )
+    options = ["--calendar", f"{data}/public_holidays.parquet", "--result", f"{tmp_path}/rows"]
+    cli.main(["build_training_set", data, *options])
+    assert stored(spark, tmp_path / "rows", "seq", "is_holiday") == [(25, 0), (26, 1), (27, 0)]
+
+
 def test_brief_scratch_removes_only_what_was_made_within_it(spark):
     lasting = workspace.materialize(spark.range(3), "lasting")
     before = files.entries(spark, workspace.scratch_root(spark))
