@@ -11,6 +11,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
+from lotwise.operators.holidays import holiday_dates
 from lotwise.plans import (
     features,
     forecasting,
@@ -25,6 +26,7 @@ from lotwise.plans import (
     training,
 )
 from lotwise.session import build_session
+from lotwise.sources.tables import read_calendar
 
 _MODULES = (
     ingestion,
@@ -46,6 +48,7 @@ _FROM_TEXT = {
     float: float,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
 }
 
 
@@ -78,6 +81,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     else:
         hint = None if default is None else f"default: {default}"
         command.add_argument(flag, default=default, help=hint, **reading)
+    if parameter.name == "holidays":
+        hint = "Parquet table whose holiday_date column replaces --holidays"
+        command.add_argument("--calendar", dest="holiday_table", metavar="TABLE", help=hint)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -103,7 +109,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lotwise").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    spark = build_session()
+    if holiday_table := options.pop("holiday_table", None):
+        options["holidays"] = holiday_dates(read_calendar(spark, holiday_table))
+    result = job(spark, **options)
     if result_path:
         result.write.parquet(result_path)
     else:

@@ -1,5 +1,6 @@
 """Feature rows for training and for scoring."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -22,6 +23,8 @@ from lotwise.operators.readings import (
 from lotwise.operators.splitting import chronological_split
 from lotwise.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 LAG_ROWS = 24
 ROW_KEY = ("carpark_id", "seq")
 
@@ -130,6 +133,9 @@ def build_training_set(
     usable = readings.dropna(subset="lag_24") if spec.lag else readings
     vocabulary = fit_label_encoding(readings if spec.one_hot else usable)
     split = chronological_split(usable, ["carpark_id", "seq"], validation)
+    uncovered = split.years - {day.year for day in holidays}
+    if uncovered and "is_holiday" in spec.columns:
+        log.warning("No holidays were given for %s, so is_holiday is 0 there.", sorted(uncovered))
     rows = calendar_features(vocabulary.encode(split.rows), holidays=holidays)
     return TrainingSet(rows, readings, split.sizes, vocabulary, spec, holidays)
 

@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.clock import hour_at, hour_number, local_time
+from lotwise.functions.clock import hour_at, hour_number, year_of_hour, local_time
 from lotwise.operators.monitoring import QUANTILE_ACCURACY
 from lotwise.operators.ordering import Order, number_rows
 from lotwise.sources.tables import small_table
@@ -22,10 +22,11 @@ TRAIN_SHARE = Fraction(4, 5)
 
 @dataclass(frozen=True)
 class Split:
-    """Rows with the name of their part in ``split``, and the size of each part."""
+    """Rows with the name of their part in ``split``, each part's size, and the years they span."""
 
     rows: DataFrame
     sizes: Mapping[str, int]
+    years: frozenset[int] = frozenset()
 
 
 def split_sizes(total: int, share: Fraction, validation: bool) -> dict[str, int]:
@@ -71,7 +72,8 @@ def chronological_split(
         F.expr(f"_hour > {at} OR _hour = {at} AND _place > {earlier}") for at, earlier in cut_hours
     ]
     divided = numbered.select(*rows.columns, part(past_cuts).alias("split"))
-    return Split(clear.unionByName(divided), sizes)
+    years = frozenset(year_of_hour(number) for number, _ in counts)
+    return Split(clear.unionByName(divided), sizes, years)
 
 
 def approx_split_cutoffs(rows: DataFrame, percents: Sequence[int]) -> DataFrame:

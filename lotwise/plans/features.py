@@ -10,12 +10,13 @@ from lotwise.functions.clock import DEFAULT_HOLIDAYS
 from lotwise.models.evaluation import metrics_by_site_and_total
 from lotwise.operators import encoding, features, readings, splitting
 from lotwise.operators.features import LAG_ROWS, LAGGED, ONE_HOT
+from lotwise.operators.holidays import uncovered_years, with_holidays
 from lotwise.operators.joins import lookup
 from lotwise.operators.monitoring import time_range
 from lotwise.operators.readings import TRAINING_MAX_LOTS
 from lotwise.plans.inputs import history_and_sites
 from lotwise.sources.outputs import Output
-from lotwise.sources.tables import read_table, read_tables
+from lotwise.sources.tables import read_calendar, read_table, table_path
 
 _READING = ("carpark_id", "seq", "timestamp")
 
@@ -34,6 +35,33 @@ def cleaning_funnel(
     return readings.cleaning_funnel(*history_and_sites(spark, data_dir), max_lots)
 
 
+def calendar_features(
+    spark: SparkSession, data_dir: str, *, calendar: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Give every clean reading its calendar features, with public holidays from a table.
+
+    ``calendar`` is a Parquet table to use instead of ``public_holidays``. The years of readings
+    that it does not cover are reported.
+    """
+    holidays = read_calendar(spark, calendar or table_path(data_dir, "public_holidays"))
+    timed = features.calendar_features(readings.with_reading_date(clean_readings(spark, data_dir)))
+    marked = with_holidays(timed, holidays)
+    Output(spark, output).report("uncovered_years", uncovered_years(marked))
+    return marked.select(
+        "carpark_id",
+        "timestamp",
+        "available_lots",
+        "reading_date",
+        "hour",
+        F.minute("timestamp").alias("minute"),
+        "day_of_week",
+        "is_weekend",
+        "is_holiday",
+        "holiday_name",
+        "year_covered",
+    )
+
+
 def row_lag_features(
     spark: SparkSession, data_dir: str, *, lags: Sequence[int] = (1, 24, 168)
 ) -> DataFrame:
@@ -137,7 +165,8 @@ def lag_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up each stay's car park, and its count in the same clock hour one day earlier."""
-    availability, sites, stays = read_tables(spark, data_dir, "availability", "carparks", "stays")
+    availability, sites = history_and_sites(spark, data_dir)
+    stays = read_table(spark, data_dir, "stays")
     hourly = readings.hourly_counts_for(availability, stays, "start_ts")
     lagged = readings.lookup_previous_day(stays, hourly, "start_ts")
     described = lookup(lagged, sites.withColumn("known", F.lit(True)), "carpark_id")
@@ -149,7 +178,8 @@ def previous_day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_features(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Build and store each stay's feature vector with the codes that training uses."""
     out = Output(spark, output)
-    availability, sites, stays = read_tables(spark, data_dir, "availability", "carparks", "stays")
+    availability, sites = history_and_sites(spark, data_dir)
+    stays = read_table(spark, data_dir, "stays")
     clean = readings.clean_readings(availability, sites, ONE_HOT.max_lots, listed_agency=True)
     vocabulary = features.serving_vocabulary(encoding.fit_label_encoding(clean), ONE_HOT)
     hourly = readings.hourly_counts_for(availability, stays, "start_ts")

@@ -147,3 +147,13 @@ SELECT stay_id, {_calendar("start_ts")}, total_lots,
        previous_day IS NOT NULL AS lag_observed
 FROM ({with_previous_day("FROM stays", "start_ts")}) JOIN carparks site USING (carpark_id)
 WHERE start_ts IS NOT NULL"""
+
+CALENDAR_FEATURES = f"""
+SELECT carpark_id, timestamp, available_lots, timestamp::DATE AS reading_date,
+       hour(timestamp)::INT AS hour, minute(timestamp)::INT AS minute,
+       (isodow(timestamp) - 1)::INT AS day_of_week, (day_of_week >= 5)::INT AS is_weekend,
+       EXISTS (FROM public_holidays WHERE holiday_date = timestamp::DATE)::INT AS is_holiday,
+       (SELECT min(h.holiday_name) FROM public_holidays h WHERE holiday_date = timestamp::DATE)
+           AS holiday_name,
+       EXISTS (FROM public_holidays WHERE year(holiday_date) = year(timestamp)) AS year_covered
+FROM ({CLEAN_READINGS})"""

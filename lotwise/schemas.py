@@ -85,6 +85,8 @@ TARIFFS = _record(
 )
 REQUESTS = _record(request_id=_LONG, postal_code=_TEXT, prediction_timestamp=_LOCAL_TIME)
 STAYS = _record(stay_id=_LONG, carpark_id=_TEXT, start_ts=_LOCAL_TIME)
+RATE_DOCUMENTS = _record(delivery_id=_LONG, file_name=_TEXT, landed_at=_LOCAL_TIME, payload=_TEXT)
+PUBLIC_HOLIDAYS = _record(holiday_id=_LONG, holiday_date=T.DateType(), holiday_name=_TEXT)
 
 TABLES = {
     "availability": AVAILABILITY,
@@ -99,6 +101,8 @@ TABLES = {
     "tariffs": TARIFFS,
     "requests": REQUESTS,
     "stays": STAYS,
+    "rate_documents": RATE_DOCUMENTS,
+    "public_holidays": PUBLIC_HOLIDAYS,
 }
 
 # The feeds quote some numbers and not others, so every leaf is read as text and typed later.
@@ -127,6 +131,22 @@ REGISTRY_DOCUMENT = _record(
     result=_record(records=_records(car_park_no=_TEXT, address=_TEXT, x_coord=_TEXT, y_coord=_TEXT))
 )
 RATE_DOCUMENT = _record(Error=_TEXT, Result=_records(code=_TEXT, charge=_TEXT))
+DETAILED_RATE_DOCUMENT = _record(
+    Error=_TEXT,
+    Status=_TEXT,
+    Result=_records(
+        ppCode=_TEXT,
+        vehCat=_TEXT,
+        startTime=_TEXT,
+        endTime=_TEXT,
+        weekdayRate=_TEXT,
+        weekdayMin=_TEXT,
+        satdayRate=_TEXT,
+        satdayMin=_TEXT,
+        sunPHRate=_TEXT,
+        sunPHMin=_TEXT,
+    ),
+)
 
 # How deeply GeoJSON coordinates nest depends on the type, so they are read in a second step.
 GEOMETRY = _record(type=_TEXT, coordinates=_TEXT)
