@@ -45,30 +45,30 @@ def is_car_tariff() -> Column:
     return F.col("vehicle_category").isin(*CAR_CATEGORIES)
 
 
-def _read_sheet(tariffs: DataFrame) -> DataFrame:
-    """The rows for cars with typed values, and the ``reason`` why a row cannot be used, if any."""
-    for_cars = tariffs.where(is_car_tariff())
-    systems = for_cars.groupBy("carpark_code").agg(
-        F.min_by("source_sys", "tariff_id").alias("source_sys")
-    )
+def with_typed_terms(sheet: DataFrame) -> DataFrame:
+    """Add each row's times, rate and unit as values, and the ``reason`` if one is unreadable."""
     separator = F.when(F.col("source_sys") == "ura", ".").otherwise(":")
+    terms = {
+        "start_second": second_of_day(F.col("time_start_standardized"), separator),
+        "end_second": second_of_day(F.col("time_end_standardized"), separator),
+        "rate": money(F.col("rate_first")),
+        "unit_minutes": F.col("duration_minutes_first"),
+    }
     reason = F.expr(
         """CASE WHEN start_second IS NULL OR end_second IS NULL THEN 'unreadable_time'
                 WHEN rate IS NULL THEN 'unreadable_rate'
                 WHEN unit_minutes IS NULL OR unit_minutes < 0 THEN 'unreadable_unit' END"""
     )
-    return (
-        lookup(for_cars.drop("source_sys"), systems, "carpark_code", "inner")
-        .withColumns(
-            {
-                "start_second": second_of_day(F.col("time_start_standardized"), separator),
-                "end_second": second_of_day(F.col("time_end_standardized"), separator),
-                "rate": money(F.col("rate_first")),
-                "unit_minutes": F.col("duration_minutes_first"),
-            }
-        )
-        .withColumn("reason", reason)
+    return sheet.withColumns(terms).withColumn("reason", reason)
+
+
+def _read_sheet(tariffs: DataFrame) -> DataFrame:
+    """The rows for cars, read under the system of their car park's first such row."""
+    for_cars = tariffs.where(is_car_tariff())
+    systems = for_cars.groupBy("carpark_code").agg(
+        F.min_by("source_sys", "tariff_id").alias("source_sys")
     )
+    return with_typed_terms(lookup(for_cars.drop("source_sys"), systems, "carpark_code", "inner"))
 
 
 def normalize_tariffs(tariffs: DataFrame) -> DataFrame:

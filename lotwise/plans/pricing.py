@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.clock import DEFAULT_HOLIDAYS
-from lotwise.operators import pricing, tariffs
+from lotwise.operators import pricing, rate_feed, tariffs
 from lotwise.operators.joins import lookup
 from lotwise.plans.inputs import tariff_slots
 from lotwise.sources.outputs import Output
 from lotwise.sources.snapshots import delivered_snapshots
-from lotwise.sources.tables import read_table
+from lotwise.sources.tables import read_table, read_tables
 from lotwise.workspace import materialize
 
 
@@ -63,6 +63,19 @@ def build_tariffs_from_rate_documents(
     return out.table("tariffs", tariffs.tariffs_from_charges(charges, unit_minutes, first_id))
 
 
+def update_tariff_sheet(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Write the rate sheet with the newest published ura rates, and list what changes, by slot."""
+    out = Output(spark, output)
+    sheet, documents = read_tables(spark, data_dir, "tariffs", "rate_documents")
+    published = rate_feed.published_rates(documents)
+    out.report("unusable_rates", published.dropna(subset="reason"))
+    rates = rate_feed.current_rates(published)
+    out.table("tariffs", rate_feed.updated_sheet(sheet, rates))
+    return rate_feed.rate_changes(sheet, rates)
+
+
 def price_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every one-hour stay under the legacy rules of its car park's agency."""
     stays = read_table(spark, data_dir, "stays")

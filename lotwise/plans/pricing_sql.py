@@ -1,6 +1,6 @@
 """The results of the tariff and pricing jobs, stated in DuckDB SQL, one stay at a time."""
 
-from lotwise.plans.ingestion_sql import PUBLISHED_CHARGES
+from lotwise.plans.ingestion_sql import PUBLISHED_CHARGES, PUBLISHED_RATE_ENTRIES
 
 
 def _seconds(text: str) -> str:
@@ -84,6 +84,42 @@ SELECT row_number() OVER (ORDER BY code, day_class) AS tariff_id, code AS carpar
 FROM (SELECT *, unnest([1, 2, 3]) AS day_class FROM newest)"""
 
 
+def _typed_ura(rows: str) -> str:
+    return f"""
+    FROM (SELECT *, {_seconds("opens")} AS start_second, {_seconds("closes")} AS end_second,
+                 {_money("rate_first")} AS rate
+          FROM (SELECT *, 'ura' AS system FROM {rows}))
+    WHERE start_second + end_second + rate IS NOT NULL AND unit_minutes >= 0
+      AND carpark_code || vehicle_category || rate_day IS NOT NULL"""
+
+
+_SLOT = "carpark_code, vehicle_category, rate_day, start_second, end_second, unit_minutes"
+
+RATE_CHANGES = rf"""
+WITH published AS (
+    SELECT poll, entry ->> 'ppCode' AS carpark_code, entry ->> 'vehCat' AS vehicle_category,
+           rate_day, entry ->> 'startTime' AS opens, entry ->> 'endTime' AS closes,
+           entry ->> (prefix || 'Rate') AS rate_first,
+           TRY_CAST(regexp_extract(entry ->> (prefix || 'Min'), '^(\d+) mins$', 1) AS INT)
+               AS unit_minutes
+    FROM ({PUBLISHED_RATE_ENTRIES}),
+         (VALUES ('Weekday', 'weekday'), ('Saturday', 'satday'), ('Sunday', 'sunPH'))
+             days(rate_day, prefix)),
+new AS (
+    SELECT {_SLOT}, max(rate) AS new_rate
+    FROM ({_typed_ura("published")} QUALIFY poll = max(poll) OVER (PARTITION BY carpark_code))
+    GROUP BY ALL),
+replaced AS (
+    SELECT *, time_start_standardized AS opens, time_end_standardized AS closes,
+           duration_minutes_first AS unit_minutes
+    FROM tariffs WHERE source_sys = 'ura' AND carpark_code IN (SELECT carpark_code FROM new)),
+old AS (SELECT {_SLOT}, max(rate) AS old_rate FROM ({_typed_ura("replaced")}) GROUP BY ALL)
+SELECT {_SLOT}, old_rate, new_rate,
+       CASE WHEN old_rate = new_rate THEN 'unchanged' WHEN old_rate != new_rate THEN 'repriced'
+            WHEN new_rate IS NULL THEN 'withdrawn' ELSE 'added' END AS change
+FROM old FULL JOIN new USING ({_SLOT})"""
+
+
 def _stays_and_slots(stays: str) -> str:
     return f"""
     terms AS (
