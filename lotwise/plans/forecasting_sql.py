@@ -1,6 +1,7 @@
 """The parts of the forecast jobs' results that no trained model decides, stated in DuckDB SQL."""
 
 from lotwise.plans.history_sql import HOURLY_COUNTS
+from lotwise.plans.ingestion_sql import FACTS, POLL_READINGS
 
 FORECAST_STARTS = f"""
 WITH hourly AS ({HOURLY_COUNTS})
@@ -38,3 +39,18 @@ steps AS (
 SELECT stay_id, carpark_id, target_hour, depth, from_reading, lag_24,
        {_FORECAST} AS predicted_availability
 FROM steps WHERE level = 0"""
+
+NEW_HOURS_AND_BASELINE = f"""
+WITH availability AS (
+    FROM main.availability
+    UNION ALL
+    SELECT {FACTS} FROM ({POLL_READINGS}) ANTI JOIN main.availability USING (source, timestamp)),
+hourly AS ({HOURLY_COUNTS})
+SELECT now.carpark_id, now.hour_start::DATE AS reading_date, count(*)::INT AS hours_scored,
+       avg(now.available_lots) AS mean_actual, count(past.available_lots)::INT AS hours_lagged,
+       avg(abs(past.available_lots - now.available_lots)) AS baseline_mae
+FROM hourly now LEFT JOIN hourly past
+  ON past.carpark_id = now.carpark_id AND past.hour_start = now.hour_start - INTERVAL 1 DAY
+WHERE now.carpark_id IN (SELECT carpark_id FROM carparks)
+  AND now.hour_start > (SELECT max(timestamp) FROM main.availability)
+GROUP BY ALL"""
