@@ -34,10 +34,15 @@ _KIND_OF_BYTE[128:] = 128
 
 @dataclass(frozen=True)
 class Voting:
-    """How many latent dimensions there are, how many neighbours vote, and who may be one."""
+    """How many latent dimensions there are, how many neighbours vote, and who may be one.
+
+    A vote weighs its cosine to the power ``sharpness``. Cosines between texts are all fairly high,
+    so without that, a few close neighbours of a rare kind would be outvoted by distant ones.
+    """
 
     dimensions: int = 48
     neighbours: int = 7
+    sharpness: float = 16.0
     sample: Sample = Sample(rows=8192, text_bytes=256 << 20)
 
 
@@ -48,7 +53,7 @@ class QualityModel:
     projection: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
-    neighbours: int
+    voting: Voting
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The mean label of each text's nearest neighbours, weighted by their cosines."""
@@ -64,9 +69,9 @@ class QualityModel:
         return _unit_rows(_term_weights(texts) @ self.projection)
 
     def _vote(self, cosines: np.ndarray) -> np.ndarray:
-        count = min(self.neighbours, len(self.labels))
+        count = min(self.voting.neighbours, len(self.labels))
         nearest = np.argpartition(cosines, -count, axis=1)[:, -count:]
-        weights = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 0)
+        weights = np.maximum(np.take_along_axis(cosines, nearest, 1), 0) ** self.voting.sharpness
         votes, total = (weights * self.labels[nearest]).sum(axis=1), weights.sum(axis=1)
         undecided = np.full(len(votes), self.labels.mean())
         return np.divide(votes, total, out=undecided, where=total > 0)
@@ -95,7 +100,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()) -
     axes = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))[1]
     projection = rarity[:, None] * axes[:, _TERMS - min(voting.dimensions, len(weights)) :]
     vectors = _unit_rows(weights @ projection)
-    return QualityModel(projection, vectors, table["label"].to_numpy(), voting.neighbours)
+    return QualityModel(projection, vectors, table["label"].to_numpy(), voting)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
