@@ -1,12 +1,8 @@
-"""A corpus stored as blocks, and corpus-wide totals delivered to the blocks that ask for them.
-
-Several operators need, for every n-gram of every document, a figure from the whole corpus. A plain
-join would shuffle a row per occurrence twice, and send all occurrences of a common n-gram to one
-task. Here a block asks once per distinct key, so no key has more entries than there are blocks.
-Entries travel packed in binary cells, and answers come back in the order asked, without keys.
+"""A corpus stored as blocks of documents, each small enough for one task to work on whole.
 
 Blocks are stored, so a position within a block is a lasting address, whatever becomes of executors
-and however ids are repeated.
+and however ids are repeated. Findings from the whole corpus come back to a block as *notes*: rows
+that carry its number.
 """
 
 from collections.abc import Callable
@@ -19,21 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotwise.llm.arrays import binary_column, binary_values, bucket_of, run_bounds
-from lotwise.llm.tasks import (
-    Columns,
-    map_batches,
-    map_groups,
-    schemas,
-    shard_count,
-    store,
-    text_slices,
-)
+from lotwise.llm.arrays import binary_column, run_bounds
+from lotwise.llm.tasks import Columns, map_batches, map_cogroups, store, text_slices
 from lotwise.llm.text import Cuts
 
 # A task needs about 40 times a block's size in memory. Larger blocks shuffle less.
 BLOCK_BYTES = 4 << 20
-KEYS_PER_SHARD = 1 << 20
 
 _LAST = np.iinfo(np.int64).max
 
@@ -62,9 +49,10 @@ class Blocks:
     """A table with one row per block of documents."""
 
     table: DataFrame
-    text_bytes: int
     row_schema: StructType
     column_names: list[str]
+    count: int
+    text_bytes: int
 
     @classmethod
     def of(cls, docs: DataFrame, size: int = BLOCK_BYTES, kind: str | None = None) -> "Blocks":
@@ -87,8 +75,7 @@ class Blocks:
         plain = docs.toDF(*plain_names)
         packed = map_batches(plain, cut, "kind int, text_bytes long, rows binary")
         table = store(packed.withColumn("block", F.monotonically_increasing_id()), "blocks")
-        text_bytes = table.agg(F.sum("text_bytes")).first()[0] or 0
-        return cls(table, text_bytes, plain.schema, docs.columns)
+        return cls(table, plain.schema, docs.columns, **_extent(table))
 
     @property
     def spark(self) -> SparkSession:
@@ -98,58 +85,15 @@ class Blocks:
     def of_kind(self, kind: int) -> "Blocks":
         """Only the blocks of one kind."""
         table = self.table.where(F.col("kind") == kind)
-        return replace(self, table=table, text_bytes=table.agg(F.sum("text_bytes")).first()[0] or 0)
+        return replace(self, table=table, **_extent(table))
 
-    def tally(
-        self,
-        entries: Callable[[Block], tuple[np.ndarray, np.ndarray]],
-        bytes_per_key: int,
-        combine: np.ufunc = np.add,
-    ) -> DataFrame:
-        """Combine the values of equal keys across all blocks; ``totals`` reads the answers.
+    def map(self, function: Callable[[Block], Columns], schema: StructType | str) -> DataFrame:
+        """Call ``function`` with every block."""
 
-        ``entries`` gives a block's sorted, distinct 64-bit hashes and an integer for each.
-        ``bytes_per_key`` is roughly how much text yields one. The result has a row per block and
-        shard, which also tells how many keys of that shard have a total other than 0
-        (``shard_keys``), and the total of the whole shard (``shard_total``).
-        """
-        shards = shard_count(self.spark, self.text_bytes / bytes_per_key, KEYS_PER_SHARD)
-
-        def ask(batch):
-            for place in range(len(batch)):
-                block = _unpack(batch, place)
-                keys, values = entries(block)
-                shard = bucket_of(keys, shards)
-                bounds = run_bounds(shard)
-                yield {
-                    "shard": shard[bounds[:-1]],
-                    "block": np.full(len(bounds) - 1, block.number),
-                    "kind": np.full(len(bounds) - 1, block.kind),
-                    "keys": binary_column(keys, bounds),
-                    "values": binary_column(values.astype(np.int64), bounds),
-                }
-
-        def answer(asked):
-            keys, bounds = binary_values(asked["keys"], np.uint64)
-            values, _ = binary_values(asked["values"], np.int64)
-            order = np.argsort(keys, kind="stable")
-            runs = run_bounds(keys[order])
-            combined = combine.reduceat(values[order], runs[:-1])
-            answers = np.empty_like(values)
-            answers[order] = np.repeat(combined, np.diff(runs))
-            return {
-                "shard": asked["shard"],
-                "block": asked["block"],
-                "kind": asked["kind"],
-                "totals": binary_column(answers, bounds),
-                "shard_keys": np.full(len(asked), np.count_nonzero(combined)),
-                "shard_total": np.full(len(asked), combine.reduce(combined)),
-            }
-
-        address = "shard long, block long, kind int"
-        asked = map_batches(self.table, ask, f"{address}, keys binary, values binary")
-        columns = f"{address}, totals binary, shard_keys long, shard_total long"
-        return map_groups(asked, ["shard"], answer, columns)
+        def call(stored):
+            return (function(_unpack(stored, place)) for place in range(len(stored)))
+
+        return map_batches(self.table, call, schema)
 
     def join(
         self,
@@ -158,13 +102,11 @@ class Blocks:
         schema: StructType | str,
     ) -> DataFrame:
         """Call ``function`` with every block and those rows of ``notes`` that name it."""
-        struct, arrow = schemas(schema)
 
         def call(stored, own_notes):
-            return pa.table(function(_unpack(stored, 0), own_notes), arrow)
+            return function(_unpack(stored, 0), own_notes)
 
-        both = self.table.groupBy("block").cogroup(notes.groupBy("block"))
-        return both.applyInArrow(call, struct)
+        return map_cogroups(self.table, notes, ["block"], call, schema)
 
     def rewrite(
         self, notes: DataFrame, function: Callable[[Block, pa.Table], pa.RecordBatch]
@@ -178,11 +120,6 @@ class Blocks:
         return self.join(notes, columns, self.row_schema).toDF(*self.column_names)
 
 
-def totals(answers: pa.Table) -> np.ndarray:
-    """One block's answers from ``Blocks.tally``, in the order of its keys."""
-    return binary_values(answers.sort_by("shard")["totals"], np.int64)[0]
-
-
 def addressed(name: str, addresses: np.ndarray, records: np.ndarray) -> Columns:
     """Pack NumPy records into one ``records`` cell for each address, in the column ``name``."""
     order = np.argsort(addresses, kind="stable")
@@ -190,6 +127,11 @@ def addressed(name: str, addresses: np.ndarray, records: np.ndarray) -> Columns:
     return {name: addresses[order[bounds[:-1]]], "records": binary_column(records[order], bounds)}
 
 
+def _extent(table: DataFrame) -> dict[str, int]:
+    size = F.zeroifnull(F.sum("text_bytes")).alias("text_bytes")
+    return table.agg(F.count("*").alias("count"), size).first().asDict()
+
+
 def _pack(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)

@@ -36,13 +36,14 @@ from lotwise.llm.arrays import (
     ranges,
     run_bounds,
 )
-from lotwise.llm.blocks import BLOCK_BYTES, Block, Blocks, totals
+from lotwise.llm.blocks import BLOCK_BYTES, Block, Blocks
 from lotwise.llm.components import (
     connected_components,
     smallest_reachable,
     with_component_ids,
     with_roots,
 )
+from lotwise.llm.tally import tally, totals
 from lotwise.llm.tasks import Columns, id_and_text, map_groups, store, store_outcome
 from lotwise.llm.text import Texts, ngram_hashes
 from lotwise.llm.tiles import TILE_KEYS, all_tiles, band_tiles, deal_chunks, tile_sides
@@ -117,7 +118,7 @@ def _link(blocks: Blocks, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
         shingles, _, columns = _incidence(block, join.words)
         return shingles, np.bincount(columns, minlength=len(shingles))
 
-    counts = store(blocks.tally(count_columns, _BYTES_PER_WORD), "shingle-counts")
+    counts = store(tally(blocks, count_columns, _BYTES_PER_WORD), "shingle-counts")
     described = blocks.join(counts, lambda block, own: _describe(block, totals(own), join), _ROWS)
     members = store(described, "shingle-sets")
     candidates = members.where(F.size("rarest") > 0)

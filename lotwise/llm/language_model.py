@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.arrays import GOLDEN, mix
-from lotwise.llm.blocks import BLOCK_BYTES, Block, Blocks, totals
+from lotwise.llm.blocks import BLOCK_BYTES, Block, Blocks
+from lotwise.llm.tally import tally, totals
 from lotwise.llm.tasks import Columns, store
 from lotwise.llm.text import Texts
 from lotwise.workspace import brief_scratch
@@ -144,7 +145,7 @@ def _count(blocks: Blocks, size: int) -> DataFrame:
         ngrams, counts = np.unique(_Tokens(block).ngrams(size), return_counts=True)
         return ngrams, counts * (block.kind != _SCORED)
 
-    return blocks.tally(entries, _BYTES_PER_TOKEN).withColumn("size", F.lit(size))
+    return tally(blocks, entries, _BYTES_PER_TOKEN).withColumn("size", F.lit(size))
 
 
 def _extent(unigram_counts: DataFrame) -> tuple[int, int]:

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lotwise.llm.arrays import GOLDEN, group_sums, mix, owners, ranges, run_bounds
-from lotwise.llm.blocks import BLOCK_BYTES, Block, Blocks, totals
+from lotwise.llm.blocks import BLOCK_BYTES, Block, Blocks
+from lotwise.llm.tally import tally, totals
 from lotwise.llm.tasks import id_and_text, store
 from lotwise.llm.text import SPANS_TYPE, Cuts, Texts, ngram_hashes
 
@@ -77,8 +78,8 @@ def remove_repeated_sentences(
 
 def _first_documents(blocks: Blocks, rule: SpanRule) -> DataFrame:
     """For each distinct span of each block, the smallest id of any document that has it."""
-    firsts = blocks.tally(
-        lambda block: _Sentences(block, rule).earliest(), _BYTES_PER_SENTENCE, np.minimum
+    firsts = tally(
+        blocks, lambda block: _Sentences(block, rule).earliest(), _BYTES_PER_SENTENCE, np.minimum
     )
     return store(firsts, "first-documents")
 

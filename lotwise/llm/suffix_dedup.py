@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lotwise.llm.arrays import GOLDEN, binary_values, bucket_of, mix, ranges, run_bounds
-from lotwise.llm.blocks import BLOCK_BYTES, Block, Blocks, addressed, totals
+from lotwise.llm.blocks import BLOCK_BYTES, Block, Blocks, addressed
 from lotwise.llm.suffix_index import SuffixIndex
+from lotwise.llm.tally import tally, totals
 from lotwise.llm.tasks import Columns, id_and_text, map_groups, shard_count, store, store_outcome
 from lotwise.llm.text import SPANS_TYPE, Cuts, Texts, hash_windows, windows
 
@@ -111,7 +112,7 @@ def _matches(blocks: Blocks, search: SuffixSearch) -> DataFrame:
         return np.unique(anchors, return_counts=True)
 
     def build():
-        counts = store(blocks.tally(count_anchors, bytes_per_excerpt), "anchor-counts")
+        counts = store(tally(blocks, count_anchors, bytes_per_excerpt), "anchor-counts")
         sent = blocks.join(
             counts,
             lambda block, answers: _send(block, totals(answers), shards, search),

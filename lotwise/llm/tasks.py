@@ -81,7 +81,7 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(run_bounds(numbers)))
 
 
-def schemas(schema: StructType | str) -> tuple[StructType, pa.Schema]:
+def _schemas(schema: StructType | str) -> tuple[StructType, pa.Schema]:
     """A result schema as Spark and as Arrow describe it."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return struct, to_arrow_schema(struct)
@@ -94,7 +94,7 @@ def map_batches(
 ) -> DataFrame:
     """Turn each batch of ``rows`` into any number of result batches."""
     ship_library(rows.sparkSession)
-    struct, arrow = schemas(schema)
+    struct, arrow = _schemas(schema)
 
     def convert(batches):
         for batch in batches:
@@ -112,10 +112,24 @@ def map_groups(
 ) -> DataFrame:
     """Turn each group into result rows. The caller sees to it that groups are of bounded size."""
     ship_library(rows.sparkSession)
-    struct, arrow = schemas(schema)
+    struct, arrow = _schemas(schema)
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(function(group), arrow), struct)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], Columns],
+    schema: StructType | str,
+) -> DataFrame:
+    """Like ``map_groups``, for the rows of two tables that have the same keys."""
+    ship_library(left.sparkSession)
+    struct, arrow = _schemas(schema)
+    both = left.groupBy(*keys).cogroup(right.groupBy(*keys))
+    return both.applyInArrow(lambda one, other: pa.table(function(one, other), arrow), struct)
+
+
 def text_score(spark: SparkSession, score: Callable[[pa.Array], np.ndarray]) -> Column:
     """A column that applies ``score`` to slices of ``text``. Its model is broadcast with it."""
     ship_library(spark)
