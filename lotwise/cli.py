@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import date, datetime
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -52,11 +53,11 @@ _FROM_TEXT = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the public functions that take a session and a data folder."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -86,11 +87,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--calendar", dest="holiday_table", metavar="TABLE", help=hint)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="lotwise", description="Run one car park data job.")
+    parser = argparse.ArgumentParser(prog="lotwise", description="Run one data job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -103,9 +104,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run the job named on the command line."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lotwise").setLevel(logging.INFO)
