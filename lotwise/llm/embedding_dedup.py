@@ -28,13 +28,15 @@ from lotwise.operators.joins import lookup
 # Bounds are widened by this much, so that rounding never keeps a vector from a visit.
 _SLACK = 1e-6
 _DISTANCES_AT_ONCE = 1 << 20
+_FEWEST_PIVOTS = 4
 
 
 @dataclass(frozen=True)
 class RangeJoin:
     """Which vectors link, and how the work is divided. Only ``cosine`` affects results.
 
-    A group gets a pivot per ``cell_rows`` vectors, as far as ``pivot_bytes`` for all pivots allow.
+    A group gets a pivot per ``cell_rows`` vectors, and a few at least, as far as ``pivot_bytes``
+    allows, which bounds the broadcast of all pivots.
     """
 
     cosine: float = 0.93
@@ -108,10 +110,13 @@ def _by_space(points: pa.Table) -> dict[str, pa.Table]:
 
 
 def _choose_pivots(points: DataFrame, join: RangeJoin) -> dict[str, np.ndarray]:
-    """Points drawn by hash, evenly from all groups, and never more than ``pivot_bytes``."""
+    """Points drawn by hash. If they exceed ``pivot_bytes``, all groups get theirs at one rate."""
     widest = points.agg(F.max(F.size("embedding"))).first()[0] or 1
-    drawn = points.where(F.pmod(F.xxhash64("node"), join.cell_rows) == 0)
-    pivots = drawn.orderBy("node").limit(join.pivot_bytes // (8 * widest + 64)).toArrow()
+    sizes = points.groupBy("space").count().where(F.col("count") >= _FEWEST_PIVOTS**2)
+    draw = F.pmod(F.xxhash64("node"), 1 << 40) / (1 << 40)
+    rate = F.greatest(_FEWEST_PIVOTS / F.col("count"), F.lit(1 / join.cell_rows))
+    drawn = lookup(points, sizes, "space", "inner").where(draw < rate)
+    pivots = drawn.orderBy(draw, "node").limit(join.pivot_bytes // (8 * widest + 64)).toArrow()
     return {space: _unit_vectors(own["embedding"]) for space, own in _by_space(pivots).items()}
 
 
