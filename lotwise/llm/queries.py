@@ -1,10 +1,11 @@
 """The corpus operators as jobs over the tables of a data folder, with their production settings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm.decontamination import find_contamination
 from lotwise.llm.embedding_dedup import RangeJoin, near_duplicate_vectors
+from lotwise.llm.inputs import held_out, read_corpus_table, training_labels, word_encoder
 from lotwise.llm.jaccard import JaccardJoin, jaccard_components
 from lotwise.llm.language_model import score_documents
 from lotwise.llm.packing import cut_pieces, place_pieces
@@ -12,34 +13,11 @@ from lotwise.llm.quality import fit_quality, score_quality
 from lotwise.llm.sentence_dedup import find_repeated_sentences
 from lotwise.llm.sharding import assign_shards, shard_of, uniform_tree
 from lotwise.llm.suffix_dedup import SuffixSearch, find_repeated_spans
-from lotwise.llm.tokenizing import Encoder
 from lotwise.llm.toxicity import fit_toxicity, score_toxicity
-from lotwise.sources.tables import table_path
 
 SHARDS = 16
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def held_out(one_in: int) -> Column:
-    """Whether a row's ``doc_id`` keeps it out of training. A null id does."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % one_in == 0, F.lit(True))
-
-
-def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One column of ``labels`` as ``label``, for the four rows in five that are not held out."""
-    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out(5))
-    return labels.select("doc_id", F.col(name).alias("label"))
-
-
-def word_encoder() -> Encoder:
-    """The tokenizer that training sequences are made with, from ``$TOKENIZER_DIR``."""
-    return Encoder.from_file("word_bpe_49k.json", end_id=2, by_word=True)
-
-
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, with its checksum."""
     pieces = cut_pieces(read_corpus_table(spark, data_dir, "documents"), word_encoder())

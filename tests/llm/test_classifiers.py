@@ -7,9 +7,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lotwise.llm.inputs import held_out, read_corpus_table
 from lotwise.llm.labels import Sample, labelled_sample
 from lotwise.llm.quality import fit_quality, score_quality
-from lotwise.llm.queries import held_out, quality_scores, read_corpus_table, toxicity_scores
+from lotwise.llm.queries import quality_scores, toxicity_scores
 from lotwise.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from lotwise.sources.tables import small_table
 from tests.llm.corpus import documents, in_any_order, odd_documents, prose, with_clashing_columns

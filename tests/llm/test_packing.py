@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lotwise.llm.cutting_stock import best_pattern, plan_patterns, relaxed_solution
+from lotwise.llm.inputs import read_corpus_table, word_encoder
 from lotwise.llm.packing import build_sequences, pack_documents, place_pieces
-from lotwise.llm.queries import packed_pieces, read_corpus_table, word_encoder
+from lotwise.llm.queries import packed_pieces
 from lotwise.llm.tokenizing import Encoder
 from lotwise.sources.tables import small_table
 from tests.llm.corpus import documents, in_any_order, odd_documents, prose, with_clashing_columns

@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from lotwise.llm.queries import word_encoder
+from lotwise.llm.inputs import word_encoder
 from lotwise.sources.tables import small_table
 from lotwise.workspace import materialize
 from tests.llm.corpus import documents, odd_documents, prose, with_clashing_columns

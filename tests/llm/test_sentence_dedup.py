@@ -6,7 +6,8 @@ from itertools import pairwise
 
 import pytest
 
-from lotwise.llm.queries import read_corpus_table, repeated_sentences
+from lotwise.llm.inputs import read_corpus_table
+from lotwise.llm.queries import repeated_sentences
 from lotwise.llm.sentence_dedup import SpanRule, find_repeated_sentences, remove_repeated_sentences
 from tests.llm.corpus import (
     documents,

@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from lotwise.llm.queries import document_shards, read_corpus_table
+from lotwise.llm.inputs import read_corpus_table
+from lotwise.llm.queries import document_shards
 from lotwise.llm.sharding import assign_shards, shard_of, uniform_tree
 from tests.llm.corpus import documents, in_any_order, odd_documents, with_clashing_columns
 
