@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm.decontamination import drop_contaminated
+from lotwise.llm.inputs import read_corpus_table, training_labels, word_encoder
 from lotwise.llm.jaccard import JaccardJoin, drop_near_duplicates
 from lotwise.llm.packing import pack_documents
-from lotwise.llm.queries import read_corpus_table, training_labels, word_encoder
 from lotwise.llm.suffix_dedup import SuffixSearch, remove_repeated_spans
 from lotwise.llm.tasks import store_outcome
 from lotwise.llm.toxicity import drop_toxic, fit_toxicity
