@@ -58,7 +58,7 @@ def relaxed_solution(demand: np.ndarray, gap: float) -> tuple[np.ndarray, np.nda
 
 
 def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.ndarray, float]:
-    """The most valuable way to fill a bin, and its worth, by unbounded-knapsack dynamic programming.
+    """The most valuable way to fill a bin, and its worth, by knapsack dynamic programming.
 
     ``sizes`` must ascend, so that one which smaller items outdo can be skipped.
     """

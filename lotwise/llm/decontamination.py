@@ -1,9 +1,10 @@
 """Finding benchmark items in documents by greedy string tiling (Wise, 1993).
 
 Runs of ``min_match`` words are the seeds on which documents and items are joined. Where the shared
-seeds could cover enough of an item, the pair is tiled: the longest common runs of unmarked words are
-found by running Karp-Rabin hashes and marked, again and again. The share of the item's words under
-tiles decides. Tiles may lie in any order, so a reordered or lightly edited passage is caught too.
+seeds could cover enough of an item, the pair is tiled: the longest common runs of unmarked words
+are found by running Karp-Rabin hashes and marked, again and again. The share of the item's words
+under tiles decides. Tiles may lie in any order, so a reordered or lightly edited passage is caught
+too.
 
 Words lie between ASCII white space and punctuation, and the case of A-Z is ignored.
 """

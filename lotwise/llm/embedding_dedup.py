@@ -133,8 +133,8 @@ def _visits(points: DataFrame, join: RangeJoin) -> DataFrame:
     def place(batch):
         table = pa.Table.from_batches([batch])
         has_pivots = pc.is_in(table["space"], pa.array(list(pivots.value), pa.string()))
-        undivided = table.filter(pc.invert(has_pivots))
-        yield described(undivided, np.zeros(len(undivided), int), np.ones((len(undivided), 1), bool))
+        others = table.filter(pc.invert(has_pivots))
+        yield described(others, np.zeros(len(others), int), np.ones((len(others), 1), bool))
         for space, own in _by_space(table.filter(has_pivots)).items():
             step = max(_DISTANCES_AT_ONCE // len(pivots.value[space]), 1)
             for rows in (own[start : start + step] for start in range(0, len(own), step)):

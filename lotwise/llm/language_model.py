@@ -6,8 +6,9 @@ bucket of ``count(h)``. To learn it, part of the training documents is deleted f
 expectation-maximisation finds the weights under which the rest predicts that part best, order by
 order. Scores then use the counts of all training documents.
 
-Nothing is pruned or sampled, and the counts never leave the cluster. A token is a word between ASCII
-white space, whatever the case of A-Z, or the end of a text. N-grams are compared by 64-bit hash.
+Nothing is pruned or sampled, and the counts never leave the cluster. A token is a word between
+ASCII white space, whatever the case of A-Z, or the end of a text. N-grams are compared by 64-bit
+hash.
 """
 
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from lotwise.llm.tasks import Columns, store
 from lotwise.llm.text import Texts
 from lotwise.workspace import brief_scratch
 
-# The kinds of block: only scored, always counted, and counted but deleted while weights are learned.
+# The kinds of block: only scored, always counted, and counted except while weights are learned.
 _SCORED, _KEPT, _DELETED = range(3)
 _START, _END = np.uint64(1), np.uint64(2)
 _BYTES_PER_TOKEN = 6

@@ -1,8 +1,8 @@
 """Packing documents into training sequences by cutting-stock column generation.
 
 Spark counts pieces by length. A linear program over that histogram chooses patterns of lengths that
-fill a sequence, and how often to use each. Spark then ranks the pieces of each length, and a piece's
-rank tells which pattern and sequence it belongs to. Only the histogram leaves the cluster.
+fill a sequence, and how often to use each. Spark then ranks the pieces of each length, and a
+piece's rank tells which pattern and sequence it belongs to. Only the histogram leaves the cluster.
 """
 
 from collections import Counter
@@ -57,7 +57,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY) -> D
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, classes: int = 512) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that have a ``doc_id``, ``start`` and ``length``.
+    """Add ``sequence_id`` and ``offset`` to pieces with a ``doc_id``, ``start`` and ``length``.
 
     Both count from 0 without gaps. For planning, lengths are rounded up to one of ``classes``
     steps, which costs half a step of padding per piece. Pieces of a class are ranked by ``doc_id``

@@ -1,10 +1,10 @@
 """A quality classifier: the nearest labelled documents in a latent semantic space vote.
 
-A text's terms are its hashed words, and for each word two terms of form: its shape (the kinds of its
-first and last character, and its length) and how recently it was last used. Form carries over
-between topics and languages, where single words do not. Latent semantic analysis (Deerwester et al.,
-1990) of the labelled sample gives the projection. The sample's latent vectors are broadcast, and
-every document is compared with all of them, a block at a time; scoring needs no shuffle.
+A text's terms are its hashed words, and for each word two terms of form: its shape (the kinds of
+its first and last character, and its length) and how recently it was last used. Form carries over
+between topics and languages, where single words do not. Latent semantic analysis (Deerwester et
+al., 1990) of the labelled sample gives the projection. The sample's latent vectors are broadcast,
+and every document is compared with all of them, a block at a time; scoring needs no shuffle.
 """
 
 import string

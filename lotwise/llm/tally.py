@@ -55,7 +55,8 @@ def tally(
         return merged.answers(own, np.count_nonzero(own), combine.reduce(own))
 
     def ask_together(questions):
-        merged, (shard, district) = _Merged(questions, combine), _first(questions, "shard", "district")
+        merged = _Merged(questions, combine)
+        shard, district = _first(questions, "shard", "district")
         bounds = np.array([0, len(merged.keys)])
         return _questions([shard], district, 0, merged.keys, merged.values, bounds)
 
@@ -69,8 +70,9 @@ def tally(
         return map_groups(asked, ["shard"], answer, _ANSWERS)
     keys = ["shard", "district"]
     asked = store(asked.withColumn("district", F.pmod(F.xxhash64("block"), districts)), "questions")
-    joint = map_groups(map_groups(asked, keys, ask_together, _QUESTIONS), ["shard"], answer, _ANSWERS)
-    return map_cogroups(asked, joint.withColumnRenamed("block", "district"), keys, hand_down, _ANSWERS)
+    together = map_groups(asked, keys, ask_together, _QUESTIONS)
+    joint = map_groups(together, ["shard"], answer, _ANSWERS).withColumnRenamed("block", "district")
+    return map_cogroups(asked, joint, keys, hand_down, _ANSWERS)
 
 
 def totals(answers: pa.Table) -> np.ndarray:

@@ -36,7 +36,7 @@ class Encoder:
     def from_file(
         cls, name: str, end_id: int, by_word: bool = False, folder: str | None = None
     ) -> "Encoder":
-        """Read a tokenizer from ``folder``, by default ``$TOKENIZER_DIR``. Executors need no copy."""
+        """Read a tokenizer from ``folder``, or ``$TOKENIZER_DIR``. Executors need no copy."""
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
         return cls(path.read_text(encoding="utf-8"), end_id, by_word)
 

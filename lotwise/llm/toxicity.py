@@ -1,9 +1,9 @@
 """A toxicity classifier: logistic regression by FTRL-proximal (McMahan et al., 2013).
 
-A text's features are the hashes of its words, word pairs, and pairs with one word skipped. The first
-few bytes of longer words are features too, so that inflected forms share evidence. Each feature has
-its own learning rate, and the L1 penalty leaves nearly all of them without weight. The model is thus
-a few thousand numbers, which are broadcast; scoring needs no shuffle.
+A text's features are the hashes of its words, word pairs, and pairs with one word skipped. The
+first few bytes of longer words are features too, so that inflected forms share evidence. Each
+feature has its own learning rate, and the L1 penalty leaves nearly all of them without weight. The
+model is thus a short list of numbers, which are broadcast; scoring needs no shuffle.
 
 Words lie between ASCII white space and punctuation, and the case of A-Z is ignored.
 """
@@ -88,7 +88,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> Tox
     return ToxicityModel(vocabulary[used], weights[used], float(weights[-1]))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``score``, from the text alone, and ``predicted``, 1 where that reaches the threshold.
 
     A text without words gets the intercept's score.

@@ -54,7 +54,7 @@ def documents(spark: SparkSession, rows: Iterable[Document], partitions: int = 3
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add columns of several types, under names that an operator might trip over."""
-    values = F.lit("extra"), F.lit(None).cast("int"), F.create_map(F.lit(1), F.timestamp_seconds(F.lit(9)))
+    values = F.lit("extra"), F.lit(None).cast("int"), F.expr("map(1, timestamp_seconds(9))")
     return rows.select("*", *(values[i % 3].alias(name) for i, name in enumerate(CLASHING_NAMES)))
 
 

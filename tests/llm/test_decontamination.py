@@ -56,7 +56,8 @@ def test_planted_items_are_found_and_the_rest_is_left_alone(spark, rule):
     }
     clean = [passage((21, 40)), passage(*[(0, 10)] * 5), passage(*((i, i + 4) for i in range(36)))]
     rows = [*enumerate([*planted, *clean]), (None, passage((20, 40))), *odd_documents()]
-    found = find_contamination(with_clashing_columns(documents(spark, rows)), benchmark(spark), rule)
+    docs = with_clashing_columns(documents(spark, rows))
+    found = find_contamination(docs, benchmark(spark), rule)
     expected = [(i, text in planted, *planted.get(text, (0, None, 0.0))) for i, text in rows]
     assert in_any_order(found.drop("tiles")) == in_any_order(expected)
     tiles = found.where("doc_id = 1").first().tiles
@@ -78,6 +79,6 @@ def test_no_documents_or_no_items(spark):
 
 
 def test_the_sample_documents_that_quote_an_item_are_found(spark, data_dir, duck):
-    found = {row.doc_id for row in benchmark_contamination(spark, data_dir).where("contaminated").collect()}
-    quoting = duck.sql("SELECT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)")
-    assert found == {doc_id for (doc_id,) in quoting.fetchall()} != set()
+    found = benchmark_contamination(spark, data_dir).where("contaminated").select("doc_id")
+    quoting = "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
+    assert in_any_order(found) == in_any_order(duck.sql(quoting).fetchall()) != []

@@ -28,7 +28,8 @@ def estimates(counted_texts, events):
     """For each order, the events' relative frequencies and the buckets of their contexts."""
     counted = [event for text in counted_texts for event in trigrams(text)]
     for size in (1, 2, 3):
-        ngrams, contexts = Counter(e[-size:] for e in counted), Counter(e[-size:-1] for e in counted)
+        ngrams = Counter(event[-size:] for event in counted)
+        contexts = Counter(event[-size:-1] for event in counted)
         seen = [contexts[event[-size:-1]] for event in events]
         shares = [ngrams[event[-size:]] / max(count, 1) for event, count in zip(events, seen)]
         yield np.array(shares), np.array([count.bit_length() for count in seen])

@@ -128,7 +128,8 @@ def test_nothing_to_pack(spark, encoder):
 
 def test_the_sample_corpus_is_packed_with_little_padding(spark, data_dir, plain_ids):
     pieces = packed_pieces(spark, data_dir).collect()
-    ids = {d.doc_id: plain_ids(d.text) for d in read_corpus_table(spark, data_dir, "documents").collect()}
+    docs = read_corpus_table(spark, data_dir, "documents").collect()
+    ids = {doc.doc_id: plain_ids(doc.text) for doc in docs}
     for piece in pieces:
         own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
         assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(own), len(ids[piece.doc_id]))

@@ -16,7 +16,7 @@ KEYS = 60_000
 
 def moves(spark, before, after):
     """How many keys go from each shard to each shard."""
-    shards = (shard_of(F.col("id"), tree).alias(name) for name, tree in (("a", before), ("b", after)))
+    shards = shard_of(F.col("id"), before).alias("a"), shard_of(F.col("id"), after).alias("b")
     return {(a, b): count for a, b, count in spark.range(KEYS).groupBy(*shards).count().collect()}
 
 
