@@ -81,8 +81,9 @@ def add_row_lags(
     reach = max((back for _, back in lags.values()), default=0)
     size = max(block_rows, reach)
     own_block, last_block = F.expr(f"seq div {size}"), F.expr(f"(seq + {reach}) div {size}")
+    busy_rows = lookup(rows, busy_keys, key, "left_semi", busy_count)
     busy = (
-        number_rows(lookup(rows, busy_keys, key, "left_semi", busy_count), order, "seq", within=[key])
+        number_rows(busy_rows, order, "seq", within=[key])
         .withColumn("_block", F.explode(F.sequence(own_block, last_block)))
         .withColumns(lagged(Window.partitionBy(key, "_block").orderBy("seq")))
         .where(F.col("_block") == own_block)

@@ -29,9 +29,9 @@ class PollFolder:
     ``readings`` lies in folders by date, and holds exactly the rows of each file name's highest
     delivery so far. With ``csv``, the folder of that name holds their fact columns too.
 
-    New names are only appended. ``deliveries`` says on which days each name has rows, so a name that
-    comes again rewrites just those days. It is written first: a load that is stopped and run again
-    finds its own names there, and so clears away whatever it had written.
+    New names are only appended. ``deliveries`` says on which days each name has rows, so a name
+    that comes again rewrites just those days. It is written first: a load that is stopped and run
+    again finds its own names there, and so clears away whatever it had written.
     """
 
     def __init__(

@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Stored readings. If they lie in folders by date, ``reading_date`` is there to skip days by."""
+    """Stored readings. If they lie in folders by date, they keep ``reading_date`` for pruning."""
     stored = spark.read.schema(AVAILABILITY).parquet(path)
     return stored.select(*AVAILABILITY.names, *{"reading_date"}.intersection(stored.columns))
 

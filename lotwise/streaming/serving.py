@@ -58,8 +58,8 @@ def start_recommendations(
     schema = StructType.fromDDL(_RECOMMENDATIONS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        asked = [day for (day,) in batch.select(F.to_date(REQUEST_TIME)).distinct().collect() if day]
-        days = {day - timedelta(back + 1) for day in asked for back in range(SERVING_DEPTH + 1)}
+        asked = batch.select(F.to_date(REQUEST_TIME)).dropna().distinct().collect()
+        days = {day - timedelta(back + 1) for (day,) in asked for back in range(SERVING_DEPTH + 1)}
         forecaster = forecaster_from(hourly.where(F.col("reading_date").isin(days)))
         ranked = recommend(batch, walks, pricer, forecaster).to(schema)
         target.write_batch("recommendations", ranked, batch_id)

@@ -50,5 +50,6 @@ def test_jobs_give_the_same_rows_and_columns(spark, dated_dir, duck, job):
     result = job(spark, dated_dir)
     assert_same_rows(result, duck.sql(STATEMENTS[job]))
     if job in BOUNDED_JOBS:
-        scans = re.findall(r"availability\.parquet\]\nPartitionFilters: (.*)", physical_plan(result))
+        plan = physical_plan(result)
+        scans = re.findall(r"availability\.parquet\]\nPartitionFilters: (.*)", plan)
         assert scans and all("reading_date" in filters for filters in scans)
