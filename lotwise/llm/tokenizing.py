@@ -2,10 +2,11 @@
 
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from tokenizers import Tokenizer
 from lotwise.llm.arrays import bounds_of, ranges
 from lotwise.llm.tasks import text_slices
 
+_SAMPLE_TEXT = "A Word,  another word.\nIt's 42!"
+_PLAIN_WORD = r"^\pL*[A-Za-z][.,]?$"
 _WORDS_PER_CALL = 500
 # The more text shares one list of distinct words, the fewer words are encoded twice.
 _VOCABULARY_BYTES = 40 << 20
@@ -25,7 +28,8 @@ class Encoder:
     """A tokenizer's definition, and the id that ends each document.
 
     With ``by_word``, each distinct word of a batch is encoded once, which is several times quicker.
-    It is right only for a tokenizer that drops white space and never merges across it.
+    It is right only for a tokenizer that lower-cases, drops white space, and never merges across
+    white space or from a letter into punctuation. ``from_file`` tries that out on a sample.
     """
 
     definition: str
@@ -38,7 +42,12 @@ class Encoder:
     ) -> "Encoder":
         """Read a tokenizer from ``folder``, or ``$TOKENIZER_DIR``. Executors need no copy."""
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-        return cls(path.read_text(encoding="utf-8"), end_id, by_word)
+        encoder = cls(path.read_text(encoding="utf-8"), end_id, by_word)
+        if by_word:
+            trial, sample = replace(encoder), pa.array([_SAMPLE_TEXT])
+            if not np.array_equal(next(trial._by_word(sample))[0], next(trial._by_text(sample))[0]):
+                raise ValueError(f"{name} cannot be applied word by word.")
+        return encoder
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For one slice of ``texts`` after the other: all ids, and each text's bounds in them."""
@@ -64,7 +73,7 @@ class Encoder:
         split = pc.ascii_split_whitespace(texts)
         text_bounds, words = split.offsets.to_numpy(), split.values.dictionary_encode()
         del split
-        word_ids, counts = self._encode_words(words.dictionary)
+        word_ids, counts = self._encode_spellings(words.dictionary)
         starts, indices = bounds_of(counts), words.indices.to_numpy()
         for part in text_slices(texts):
             bounds = text_bounds[part.start : part.stop + 1]
@@ -72,6 +81,17 @@ class Encoder:
             sizes = counts[chosen]
             yield word_ids[ranges(starts[chosen], sizes)], bounds_of(sizes)[bounds - bounds[0]]
 
+    def _encode_spellings(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_words``, but "Word," and "word." share the work for their stem."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stems = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(words, ".,")), words)
+        last = pc.utf8_slice_codeunits(pc.if_else(plain, words, ""), -1)
+        parts = pa.concat_arrays([stems, pc.ascii_trim(last, ascii_letters)]).dictionary_encode()
+        ids, counts = self._encode_words(parts.dictionary)
+        pairs = parts.indices.to_numpy().reshape(2, -1).T
+        chosen = ranges(bounds_of(counts)[pairs].ravel(), counts[pairs].ravel())
+        return ids[chosen], counts[pairs].sum(axis=1)
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and how many each has. Words are encoded many to a call."""
         ids, counts = [np.empty(0, "<u4")], [np.empty(0, np.int64)]

@@ -22,6 +22,7 @@ from tests.llm.corpus import documents, in_any_order, odd_documents, prose, with
 
 FRAGMENTS = st.sampled_from(
     [" ", "\n", "\x0b", " ", "́", "\x1c", "'s", "Σ", "İ", "<|endoftext|>", "12", "Word"]
+    + ["<|ENDOFTEXT|>", ".", ",", "J", "\u030c", "É"]
 )
 
 
@@ -62,6 +63,8 @@ def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
     first, second = encoded(Encoder.from_file(path, end_id=50256), ["two  spaces\n", None])
     assert Tokenizer.from_file(path).decode(first) == "two  spaces\n"
     assert second == [50256]
+    with pytest.raises(ValueError, match="word by word"):
+        Encoder.from_file(path, end_id=50256, by_word=True)
 
 
 @pytest.mark.parametrize("seed", range(20))
