@@ -13,6 +13,7 @@ from lotwise.llm.quality import fit_quality, score_quality
 from lotwise.llm.sentence_dedup import find_repeated_sentences
 from lotwise.llm.sharding import assign_shards, shard_of, uniform_tree
 from lotwise.llm.suffix_dedup import SuffixSearch, find_repeated_spans
+from lotwise.llm.tasks import store
 from lotwise.llm.toxicity import fit_toxicity, score_toxicity
 
 SHARDS = 16
@@ -35,7 +36,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     grown = shard_of(F.col("doc_id"), uniform_tree(SHARDS + 1))
-    return assign_shards(manifest, uniform_tree(SHARDS)).withColumn("grown_shard", grown)
+    placed = assign_shards(store(manifest, "manifest"), uniform_tree(SHARDS))
+    return placed.withColumn("grown_shard", grown)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,8 @@ def assign_shards(rows: DataFrame, tree: Tree, key: str = "doc_id") -> DataFrame
 
     Only the key and the tree decide the shard. Slots follow a hash of the key, so a shard is in
     shuffled order. Rows with equal keys, null included, share a shard and get neighbouring slots,
-    in no set order. No task handles a whole shard, or all rows of one key.
+    in no set order. No task handles a whole shard, or all rows of one key. The rows are read twice,
+    so they should be stored or cheap to compute.
     """
     keyed = boxed(rows, key=F.col(key), shard=shard_of(F.col(key), tree))
     numbered = number_rows(keyed, [F.xxhash64("key"), "key"], "slot", within=["shard"])
