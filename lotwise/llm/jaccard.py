@@ -16,8 +16,10 @@ tiles by its diagonal; after that only its rows outside the main component have
 N-grams are compared by 64-bit hash.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +54,7 @@ from lotwise.operators.joins import lookup
 _BYTES_PER_WORD = 6
 _CHUNK_ENTRIES = 500_000
 _PANEL_COLUMNS = 2048
+_FOREST = "node binary, root binary"
 _ROWS = (
     "block long, position int, doc_id long, n_shingles long, node binary, "
     "rarest array<long>, shared binary"
@@ -86,13 +89,13 @@ def jaccard_components(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     Rows link by their texts alone, so rows that share an id may be in different components. A
     component in which all ids are null has a null ``component_id``.
     """
-    blocks = Blocks.of(id_and_text(docs), join.block_bytes)
 
     def build():
-        labelled = with_component_ids(*_link(blocks, join), "doc_id")
+        matrix = _Matrix(Blocks.of(id_and_text(docs), join.block_bytes), join)
+        labelled = with_component_ids(matrix.members, matrix.components(), "doc_id")
         return labelled.select("doc_id", "n_shingles", "component_id")
 
-    return store_outcome(blocks.spark, "jaccard-components", build)
+    return store_outcome(docs.sparkSession, "jaccard-components", build)
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -104,45 +107,91 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 
     def build():
         place = F.struct(F.col("doc_id").isNull(), "doc_id", "node", "block", "position")
-        firsts = with_roots(*_link(blocks, join)).groupBy("root").agg(F.min(place).alias("first"))
+        matrix = _Matrix(blocks, join)
+        components = with_roots(matrix.members, matrix.components()).groupBy("root")
+        firsts = components.agg(F.min(place).alias("first"))
         return firsts.select("first.block", "first.position")
 
     kept = store_outcome(blocks.spark, "kept-documents", build)
     return blocks.rewrite(kept, lambda block, own: block.rows.take(np.sort(own["position"])))
 
 
-def _link(blocks: Blocks, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
-    """Every document with the ``node`` that stands for its set, and the components of the nodes."""
+def similar_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+    """The links behind ``jaccard_components``, as ``doc_id``, ``other_id`` and ``jaccard``.
 
-    def count_columns(block):
-        shingles, _, columns = _incidence(block, join.words)
-        return shingles, np.bincount(columns, minlength=len(shingles))
+    Documents with equal sets are represented by their smallest id. Each of the others is paired
+    with it alone, and every link between different sets is given once, between their
+    representatives. ``doc_id`` is the smaller id. Rows with a null id cannot be named, and are left
+    out.
+    """
+    identified = id_and_text(docs).dropna(subset="doc_id")
+
+    def build():
+        matrix = _Matrix(Blocks.of(identified, join.block_bytes), join)
+        firsts = matrix.members.groupBy("node").agg(F.min("doc_id").alias("one"))
+        firsts = store(firsts, "representatives")
+        copies = lookup(matrix.members, firsts, "node").where("doc_id > one")
+        others = firsts.selectExpr("node AS other_node", "one AS other")
+        links = lookup(lookup(matrix.links(), firsts, "node"), others, "other_node")
+        pairs = links.select(F.least("one", "other"), F.greatest("one", "other"), "jaccard")
+        pairs = pairs.union(copies.select("one", "doc_id", F.lit(1.0)))
+        return pairs.toDF("doc_id", "other_id", "jaccard").distinct()
 
-    counts = store(tally(blocks, count_columns, _BYTES_PER_WORD), "shingle-counts")
-    described = blocks.join(counts, lambda block, own: _describe(block, totals(own), join), _ROWS)
-    members = store(described, "shingle-sets")
-    candidates = members.where(F.size("rarest") > 0)
-    rows = store(candidates.drop("block", "position", "doc_id").dropDuplicates(["node"]), "rows")
+    return store_outcome(docs.sparkSession, "similar-pairs", build)
 
-    def multiply(chunked, tiling):
-        tiles = tiling(chunked.join(rows.select("node", "shared"), "node"))
-        links = map_groups(tiles, TILE_KEYS, lambda t: _forest(t, join), "node binary, root binary")
-        return store(links, "links")
 
-    entries = F.least(F.col("n_shingles") / _CHUNK_ENTRIES, F.lit(1.0))
-    share = F.greatest(entries, F.lit(1 / join.chunk_rows))
-    chunked = store(deal_chunks(_groups(rows), F.lit(True), share), "groups")
-    stars = connected_components(multiply(chunked, band_tiles))
+class _Matrix:
+    """The rows of the incidence matrix that may have a partner, dealt into groups and chunks.
 
-    unfinished = chunked.where("chunks > 2").select("group", "node", "n_shingles")
-    if not unfinished.isEmpty():
+    ``members`` has every document, with the ``node`` that stands for its set.
+    """
+
+    def __init__(self, blocks: Blocks, join: JaccardJoin) -> None:
+        def count_columns(block):
+            shingles, _, columns = _incidence(block, join.words)
+            return shingles, np.bincount(columns, minlength=len(shingles))
+
+        def describe(block, answers):
+            return _describe(block, totals(answers), join)
+
+        counts = store(tally(blocks, count_columns, _BYTES_PER_WORD), "shingle-counts")
+        described = store(blocks.join(counts, describe, _ROWS), "shingle-sets")
+        candidates = described.where(F.size("rarest") > 0).drop("block", "position", "doc_id")
+        self.members = described.drop("rarest", "shared")
+        self._join, self._rows = join, store(candidates.dropDuplicates(["node"]), "rows")
+        entries = F.least(F.col("n_shingles") / _CHUNK_ENTRIES, F.lit(1.0))
+        self._share = F.greatest(entries, F.lit(1 / join.chunk_rows))
+        self._chunked = store(deal_chunks(_groups(self._rows), F.lit(True), self._share), "groups")
+
+    def links(self) -> DataFrame:
+        """Every linked pair of nodes, once for each group that holds both."""
+        columns = "node binary, other_node binary, jaccard double"
+        return self._multiply(self._chunked, all_tiles, _pairs, columns)
+
+    def components(self) -> DataFrame:
+        """The ``connected_components`` of the nodes, from no more tiles than it takes."""
+        stars = connected_components(self._multiply(self._chunked, band_tiles, _forest, _FOREST))
+        unfinished = self._chunked.where("chunks > 2").select("group", "node", "n_shingles")
+        if unfinished.isEmpty():
+            return stars
         rooted = with_roots(unfinished, stars)
         sizes = rooted.groupBy("group", "root").count()
         mains = sizes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
         judged = store(lookup(rooted, mains, "group"), "unfinished-groups")
-        strays_first = deal_chunks(judged, F.col("root") != F.col("main"), share)
-        stars = connected_components(stars.union(multiply(strays_first, all_tiles)))
-    return members.drop("rarest", "shared"), stars
+        strays_first = deal_chunks(judged, F.col("root") != F.col("main"), self._share)
+        further = self._multiply(strays_first, all_tiles, _forest, _FOREST)
+        return connected_components(stars.union(further))
+
+    def _multiply(
+        self,
+        chunked: DataFrame,
+        tiling: Callable[[DataFrame], DataFrame],
+        report: Callable[..., Columns],
+        columns: str,
+    ) -> DataFrame:
+        tiles = tiling(chunked.join(self._rows.select("node", "shared"), "node"))
+        found = map_groups(tiles, TILE_KEYS, partial(report, join=self._join), columns)
+        return store(found, "links")
 
 
 def _groups(rows: DataFrame) -> DataFrame:
@@ -205,15 +254,28 @@ def _describe(block: Block, column_counts: np.ndarray, join: JaccardJoin) -> Col
     }
 
 
-def _forest(tile: pa.Table, join: JaccardJoin) -> Columns:
-    """The fewest links that connect what all links of a tile connect."""
+def _tile_links(tile: pa.Table, join: JaccardJoin) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions and the similarity of each pair whose overlap reaches its sizes' bound."""
     left, right = tile_sides(tile)
     sizes = tile["n_shingles"].to_numpy()
     overlaps = _overlaps(*binary_values(tile["shared"], np.uint64), left, right)
     numerator, denominator = join.ratio
-    bound = -(-numerator * (sizes[left, None] + sizes[right]) // (numerator + denominator))
-    first, second = np.nonzero(overlaps >= bound)
-    root = smallest_reachable(len(tile), left[first], right[second])
+    reached = overlaps * (numerator + denominator) >= numerator * (sizes[left, None] + sizes[right])
+    first, second = np.nonzero(np.triu(reached, 1) if np.array_equal(left, right) else reached)
+    first, second, shared = left[first], right[second], overlaps[first, second]
+    return first, second, shared / (sizes[first] + sizes[second] - shared)
+
+
+def _pairs(tile: pa.Table, join: JaccardJoin) -> Columns:
+    first, second, jaccard = _tile_links(tile, join)
+    nodes = tile["node"]
+    return {"node": nodes.take(first), "other_node": nodes.take(second), "jaccard": jaccard}
+
+
+def _forest(tile: pa.Table, join: JaccardJoin) -> Columns:
+    """The fewest links that connect what all links of a tile connect."""
+    first, second, _ = _tile_links(tile, join)
+    root = smallest_reachable(len(tile), first, second)
     leaves = np.flatnonzero(root != np.arange(len(tile)))
     return {"node": tile["node"].take(leaves), "root": tile["node"].take(root[leaves])}
 

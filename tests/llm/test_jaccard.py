@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from lotwise.llm.jaccard import JaccardJoin, drop_near_duplicates, jaccard_components
+from lotwise.llm.jaccard import JaccardJoin, drop_near_duplicates, jaccard_components, similar_pairs
 from tests.llm.corpus import (
     components,
     documents,
@@ -19,12 +19,15 @@ from tests.llm.corpus import (
 )
 
 
-def brute_force(rows, join):
-    def shingles(words):
-        starts = range(max(len(words) - join.words + 1, 1)) if words else ()
-        return {tuple(words[start : start + join.words]) for start in starts}
+def shingles(text, size):
+    words = words_of(text)
+    starts = range(max(len(words) - size + 1, 1)) if words else ()
+    return frozenset(tuple(words[start : start + size]) for start in starts)
+
 
-    sets, threshold = [shingles(words_of(text)) for _, text in rows], Fraction(str(join.threshold))
+def brute_force(rows, join):
+    sets = [shingles(text, join.words) for _, text in rows]
+    threshold = Fraction(str(join.threshold))
 
     def is_link(left, right):
         shared = len(left & right)
@@ -71,6 +74,18 @@ def test_a_large_group_cut_into_many_tiles_loses_no_link(spark):
     assert in_any_order(jaccard_components(documents(spark, rows), join)) == in_any_order(expected)
 
 
+def test_pairs_are_all_links_between_different_sets_and_each_copy_with_its_first(spark):
+    rows, firsts, expected = sorted(families(7)), {}, []
+    for doc_id, text in rows:
+        if (first := firsts.setdefault(shingles(text, 5), doc_id)) != doc_id:
+            expected.append((first, doc_id, 1.0))
+    for one, other in combinations(firsts, 2):
+        if 5 * len(one & other) >= 4 * len(one | other):
+            expected.append((firsts[one], firsts[other], len(one & other) / len(one | other)))
+    docs = documents(spark, [*rows, rows[0], (None, rows[0][1]), (900, None), (901, "")])
+    assert in_any_order(similar_pairs(docs, JaccardJoin(chunk_rows=4))) == in_any_order(expected)
+
+
 def test_a_pair_exactly_on_the_threshold_links(spark):
     def first(count, letter):
         return " ".join(f"{letter}{i}" for i in range(count + 2))
