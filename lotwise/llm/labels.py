@@ -21,22 +21,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample: Sample) -> DataF
     """The ``text`` and ``label`` of labelled documents, each with its ``place`` in a fixed shuffle.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either say nothing. A text is drawn
-    once however many copies it has, and labels that disagree are averaged. Documents are drawn by a
-    hash of their id, and whole: one that would fill a tenth of the sample is passed over.
+    once however many copies it has, and labels that disagree are averaged. Documents are drawn by
+    hash, and whole: one that would fill a tenth of the sample is passed over.
     """
-    draw = [F.xxhash64("doc_id"), "doc_id"]
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "label").dropna()
     drawn = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
     texts = id_and_text(docs).fillna("", "text").withColumn("size", F.octet_length("text"))
     labelled = texts.where(F.col("size") <= sample.text_bytes // 10).join(
-        F.broadcast(drawn.orderBy(*draw).limit(sample.rows)), "doc_id"
+        F.broadcast(drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample.rows)), "doc_id"
     )
     examples = first_per_key(labelled, ["doc_id"], ["text"]).groupBy("text", "size")
     examples = examples.agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("label"))
-    examples = store(examples, "labelled-sample")
+    examples = store(examples.withColumn("draw", F.xxhash64("text")), "labelled-sample")
 
     # This window has one partition, of at most ``sample.rows`` ids and sizes.
-    in_order = Window.orderBy(*draw)
+    in_order = Window.orderBy("draw", "doc_id")
     places = examples.select(
         "doc_id",
         F.row_number().over(in_order).alias("place"),

@@ -41,6 +41,7 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links,
 FROM reached GROUP BY vec_id
 """
 
+# DuckDB has no CRC-32, so this reads each document's ``held_out`` from a table ``folds``.
 UNIGRAM_SCORES = f"""
 WITH tokens AS MATERIALIZED (
     SELECT doc_id, held_out, unnest(list_append({_WORDS}, ' ')) AS token

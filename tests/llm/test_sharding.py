@@ -69,6 +69,7 @@ def test_no_rows_and_no_weight(spark):
 def test_the_manifest_describes_every_sample_document(spark, data_dir):
     manifest = document_shards(spark, data_dir)
     docs = read_corpus_table(spark, data_dir, "documents").collect()
-    expected = [(d.doc_id, len(d.text.encode()) + 1, zlib.crc32(d.text.encode())) for d in docs]
+    contents = {doc.doc_id: (doc.text or "").encode() for doc in docs}
+    expected = [(doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in contents.items()]
     assert in_any_order(manifest.select("doc_id", "size", "text_crc32")) == in_any_order(expected)
     assert manifest.where("grown_shard NOT IN (shard, 16) OR shard NOT BETWEEN 0 AND 15").isEmpty()
