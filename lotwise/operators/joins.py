@@ -10,6 +10,7 @@ from lotwise.workspace import materialize
 
 BROADCAST_ROWS = 200_000
 ROWS_PER_TASK = 200_000
+_BYTES_PER_ROW = 8
 
 
 def spread(
@@ -19,19 +20,27 @@ def spread(
 
     Adaptive execution sizes tasks by bytes, which leaves too few of them for such a step. Here
     their number follows that of the rows, with one task per core as the least. Rows are stored and
-    counted first, unless the caller knows their ``row_count``.
+    counted first, unless the caller knows their ``row_count`` or their input is too small to
+    matter.
     """
     spark = rows.sparkSession
-    if row_count is None:
+    cores = spark.sparkContext.defaultParallelism
+    if row_count is None and _input_bytes(rows) > cores * rows_per_task * _BYTES_PER_ROW:
         rows = materialize(rows, "spread")
         row_count = rows.count()
-    tasks = max(math.ceil(row_count / rows_per_task), spark.sparkContext.defaultParallelism)
+    tasks = max(math.ceil((row_count or 0) / rows_per_task), cores)
     # Spark respects a number that was asked for, unless it would have started from that anyway.
     if tasks == int(spark.conf.get("spark.sql.shuffle.partitions")):
         tasks *= 2
     return rows.repartition(tasks, *keys)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` read, as Spark knows it without a job; huge if it does not."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

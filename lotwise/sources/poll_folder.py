@@ -19,7 +19,8 @@ from lotwise.workspace import materialize
 
 _DAY = ["reading_date"]
 _DELIVERY = ["file_name", "delivery_id"]
-_LEDGER = "file_name string, delivery_id bigint, days array<date>, name_date date"
+# Deliveries lie in folders by the month in their name, so that a load reads only its own months.
+_LEDGER = "file_name string, delivery_id bigint, days array<date>, month date"
 _UNDATED = date(1970, 1, 1)
 
 
@@ -57,8 +58,8 @@ class PollFolder:
         readings = lookup(arrived, names.select("file_name"), "file_name", "left_semi")
 
         entries = names.where("delivery_id IS DISTINCT FROM known_id")
-        entries = entries.select(*_DELIVERY, "days", "name_date")
-        write_table(entries, self._paths["deliveries"], ["name_date"], mode="append")
+        entries = entries.select(*_DELIVERY, "days", "month")
+        write_table(entries, self._paths["deliveries"], ["month"], mode="append")
         add_new_rows(unusable_polls(polls), self._paths["rejects"], _DELIVERY)
         self._withdraw(table, names.select("file_name", F.explode("known_days").alias(*_DAY)))
         write_table(readings.select(*self._schema.names), table.path, _DAY, mode="append")
@@ -67,15 +68,13 @@ class PollFolder:
 
     def _current_names(self, snapshots: DataFrame, arrived: DataFrame) -> DataFrame:
         """Each name that is not outdated, with the days of its new and of its earlier rows."""
-        name_date = F.to_date(timestamp_from_filename(F.col("file_name")))
-        dated = snapshots.withColumn("name_date", F.coalesce(name_date, F.lit(_UNDATED)))
-        names = dated.groupBy("file_name", "name_date").agg(
-            F.max("delivery_id").alias("delivery_id")
-        )
-        name_dates = [day for (day,) in dated.select("name_date").distinct().collect()]
+        month = F.trunc(F.to_date(timestamp_from_filename(F.col("file_name"))), "month")
+        dated = snapshots.withColumn("month", F.coalesce(month, F.lit(_UNDATED)))
+        names = dated.groupBy("file_name", "month").agg(F.max("delivery_id").alias("delivery_id"))
+        months = [first_day for (first_day,) in dated.select("month").distinct().collect()]
         known = (
             read_if_written(self._spark, self._paths["deliveries"], _LEDGER)
-            .where(F.col("name_date").isin(name_dates))
+            .where(F.col("month").isin(months))
             .groupBy("file_name")
             .agg(
                 F.max("delivery_id").alias("known_id"),
