@@ -20,12 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.arrays import GOLDEN, bucket_of, distinct, ranges, run_bounds
+from lotwise.llm.arrays import bucket_of, distinct, ranges, run_bounds
 from lotwise.llm.tasks import boxed, id_and_text, map_batches, store, text_slices, unboxed
-from lotwise.llm.text import AT_PUNCTUATION, Texts
+from lotwise.llm.text import AT_PUNCTUATION, RunningHash, Texts
 from lotwise.operators.joins import lookup
 
-_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 _OVERLAPS = (
     "digest binary, item_id long, coverage double, "
     "tiles array<struct<item_start: long, doc_start: long, words: long>>"
@@ -100,15 +99,13 @@ class _Unmarked:
 
     def __init__(self, words: np.ndarray) -> None:
         self.words, self.marked = words, np.zeros(len(words), bool)
-        self._sums = np.zeros(len(words) + 1, np.uint64)
-        np.cumsum(words * np.cumprod(np.full(len(words), GOLDEN)), out=self._sums[1:])
-        self._scales = np.cumprod(np.full(len(words), _INVERSE))
+        self._hashes = RunningHash(words)
 
     def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The start and hash of every unmarked run of this length."""
         marks = np.concatenate(([0], np.cumsum(self.marked)))
         starts = np.flatnonzero(marks[length:] == marks[:-length])
-        return starts, (self._sums[starts + length] - self._sums[starts]) * self._scales[starts]
+        return starts, self._hashes.of(starts, starts + length)
 
 
 def _mark_matches(item: _Unmarked, text: _Unmarked, length: int) -> list[Tile]:

@@ -16,7 +16,7 @@ from lotwise.llm.arrays import GOLDEN, group_sums, mix, owners, ranges, run_boun
 from lotwise.llm.blocks import BLOCK_BYTES, Block, Blocks
 from lotwise.llm.tally import tally, totals
 from lotwise.llm.tasks import id_and_text, store
-from lotwise.llm.text import SPANS_TYPE, Cuts, Texts, ngram_hashes
+from lotwise.llm.text import SPANS_TYPE, Cuts, RunningHash, Texts
 
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 _BYTES_PER_SENTENCE = 50
@@ -26,13 +26,14 @@ _BYTES_PER_SENTENCE = 50
 class SpanRule:
     """Which runs of sentences are long enough for a repeat to be no coincidence.
 
-    A span is ``sentences`` consecutive sentences with at least ``min_words`` words in all. Fewer
-    sentences are a span too if they have ``long_words``, so a passage of long sentences is caught.
+    A span is ``sentences`` consecutive sentences, and as many more as it takes to have
+    ``min_words`` words. Fewer sentences are a span too if they have ``long_words``. So a passage is
+    caught whether its sentences are very short or very long.
     """
 
     sentences: int = 3
-    min_words: int = 15
-    long_words: int = 30
+    min_words: int = 20
+    long_words: int = 25
 
 
 def find_repeated_sentences(
@@ -101,17 +102,20 @@ class _Sentences:
         self.bounds = np.searchsorted(first_words, words.bounds)
         self._starts, self._rows = words.starts[first_words[:-1]], owners(self.bounds)
 
-        spans = []
-        for size in range(1, rule.sentences + 1):
-            first = ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - size + 1, 0))
-            needed = rule.min_words if size == rule.sentences else rule.long_words
-            first = first[first_words[first + size] - first_words[first] >= needed]
-            spans.append((ngram_hashes(hashes, size)[first], first, np.full(len(first), size)))
-        keys, firsts, sizes = map(np.concatenate, zip(*spans, strict=True))
+        every, text_ends = np.arange(len(hashes)), self.bounds[self._rows + 1]
+        wordy_enough = np.searchsorted(first_words, first_words[:-1] + rule.min_words)
+        spans = [np.stack((every, np.maximum(every + rule.sentences, wordy_enough)))]
+        for size in range(1, rule.sentences):
+            long = np.flatnonzero(first_words[size:] - first_words[:-size] >= rule.long_words)
+            spans.append(np.stack((long, long + size)))
+        spans = np.concatenate(spans, axis=1)
+        firsts, ends = spans[:, spans[1] <= text_ends[spans[0]]]
+
+        keys = mix(RunningHash(hashes).of(firsts, ends))
         docs = block.precedence()[self._rows[firsts]]
         order = np.lexsort((docs, keys))
         self._keys, self._docs = keys[order], docs[order]
-        self._firsts, self._sizes = firsts[order], sizes[order]
+        self._firsts, self._sizes = firsts[order], (ends - firsts)[order]
 
     def earliest(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct span hashes, and the smallest id in this block that has each."""

@@ -18,6 +18,7 @@ from lotwise.llm.arrays import (
 )
 
 _SPACE = ord(" ")
+_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -67,6 +68,19 @@ def ngram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(combined)
 
 
+class RunningHash:
+    """Karp-Rabin hashes of any runs of a sequence of hashes, each in constant time."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self._sums = np.zeros(len(hashes) + 1, np.uint64)
+        np.cumsum(hashes * np.cumprod(np.full(len(hashes), GOLDEN)), out=self._sums[1:])
+        self._scales = np.cumprod(np.full(len(hashes), _INVERSE))
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of each run from a start up to an end; equal runs have equal hashes."""
+        return (self._sums[ends] - self._sums[starts]) * self._scales[starts]
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch: those of text ``i`` are at ``bounds[i]:bounds[i + 1]``.

@@ -32,19 +32,26 @@ def split_sentences(text):
     return text[: cuts[0]], [text[start:end] for start, end in pairwise(cuts)]
 
 
+def spans_of(sentences, rule):
+    for start in range(len(sentences)):
+        for end in range(start + 1, len(sentences) + 1):
+            span = tuple(sentences[start:end])
+            is_full = len(span) >= rule.sentences
+            if sum(map(len, span)) >= (rule.min_words if is_full else rule.long_words):
+                yield start, span
+                if is_full:
+                    break
+
+
 def brute_force(rows, rule):
     first_seen, result = {}, []
     for doc_id, text in sorted(rows, key=lambda row: precedence(row[0])):
         lead, sentences = split_sentences(text or "")
         own, removed = set(), set()
-        for size in range(1, rule.sentences + 1):
-            needed = rule.min_words if size == rule.sentences else rule.long_words
-            for start in range(len(sentences) - size + 1):
-                span = tuple(tuple(words_of(s)) for s in sentences[start : start + size])
-                if sum(map(len, span)) >= needed:
-                    if span in own or first_seen.setdefault(span, doc_id) != doc_id:
-                        removed.update(range(start, start + size))
-                    own.add(span)
+        for start, span in spans_of([tuple(words_of(s)) for s in sentences], rule):
+            if span in own or first_seen.setdefault(span, doc_id) != doc_id:
+                removed.update(range(start, start + len(span)))
+            own.add(span)
         left = lead + "".join(s for i, s in enumerate(sentences) if i not in removed)
         result.append((doc_id, len(sentences), len(removed), None if text is None else left))
     return result
@@ -66,8 +73,9 @@ def test_removed_sentences_equal_those_of_a_walk_in_order(spark, rule):
     assert in_any_order(found.drop("spans")) == in_any_order(brute_force(rows, rule))
 
 
-def test_a_shared_passage_stays_only_in_the_first_document(spark):
-    passage = "".join(f"{prose(i, 20)}. " for i in range(3))
+@pytest.mark.parametrize("words_each", [1, 20, 60])
+def test_a_shared_passage_stays_only_in_the_first_document(spark, words_each):
+    passage = "".join(f"{prose(i, words_each)}. " for i in range(60 // words_each))
     rows = [(i, f"Own {i}. {passage}The end {i}.") for i in (3, 1, 2)] + [(4, None)]
     cleaned = remove_repeated_sentences(with_clashing_columns(documents(spark, rows)))
     expected = [rows[1], (2, "Own 2. The end 2."), (3, "Own 3. The end 3."), (4, None)]
