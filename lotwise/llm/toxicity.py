@@ -1,9 +1,10 @@
 """A toxicity classifier: logistic regression by FTRL-proximal (McMahan et al., 2013).
 
 A text's features are the hashes of its words, word pairs, and pairs with one word skipped. The
-first few bytes of longer words are features too, so that inflected forms share evidence. Each
-feature has its own learning rate, and the L1 penalty leaves nearly all of them without weight. The
-model is thus a short list of numbers, which are broadcast; scoring needs no shuffle.
+first four to eight bytes of longer words are features too, so that inflected forms share evidence
+whatever the length of their stem. Each feature has its own learning rate, and the L1 penalty leaves
+nearly all of them without weight. The model is thus a short list of numbers, which are broadcast;
+scoring needs no shuffle.
 
 Words lie between ASCII white space and punctuation, and the case of A-Z is ignored.
 """
@@ -21,7 +22,7 @@ from lotwise.llm.tasks import boxed, map_batches, text_score, text_slices, unbox
 from lotwise.llm.text import AT_PUNCTUATION, Texts, hash_windows
 
 THRESHOLD = 0.5
-_STEM_BYTES = 5
+_STEM_BYTES = range(4, 9)
 _FILTER_SLOTS = 1 << 18
 
 
@@ -131,9 +132,12 @@ def train_ftrl(
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the 32-bit hash of every occurrence of a feature."""
     words = Texts.of(texts).words(AT_PUNCTUATION)
-    owner, long = words.rows(), words.ends - words.starts > _STEM_BYTES
-    rows = [owner, owner[long]]
-    hashes = [mix(words.hashes), hash_windows(words.octets, words.starts[long], _STEM_BYTES)]
+    owner, sizes = words.rows(), words.ends - words.starts
+    rows, hashes = [owner], [mix(words.hashes)]
+    for stem in _STEM_BYTES:
+        longer = np.flatnonzero(sizes > stem)
+        rows.append(owner[longer])
+        hashes.append(hash_windows(words.octets, words.starts[longer], stem))
     for distance in (1, 2):
         together = owner[distance:] == owner[:-distance]
         pairs = words.hashes[:-distance] * GOLDEN + words.hashes[distance:] + distance

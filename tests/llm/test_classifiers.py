@@ -27,6 +27,12 @@ def remark(number):
     return " ".join(words + [insult] * (number % 4 == 0)), int(number % 4 == 0)
 
 
+def inflected_remark(number):
+    """A text with a new form of a made-up insult, or of a harmless word with the same start."""
+    is_toxic = number % 4 == 0
+    return f"{prose(number, 30)} {'blorfug' if is_toxic else 'blorfan'}{number}", int(is_toxic)
+
+
 def page(number):
     """A text and whether it is good; the others are spoilt on purpose, in one of three ways."""
     words = prose(number, 40 + number % 200).split()
@@ -66,6 +72,11 @@ def test_toxic_words_pairs_and_split_pairs_are_learned_with_few_weights(spark, t
     assert len(toxicity.weights) < 500
 
 
+def test_unseen_forms_of_an_insult_are_told_from_words_that_begin_like_it(spark):
+    model = fitted(spark, fit_toxicity, inflected_remark)
+    assert accuracy(spark, score_toxicity, model, inflected_remark) >= 0.98
+
+
 def test_spoilt_pages_are_told_from_good_ones(spark, quality):
     assert accuracy(spark, score_quality, quality, page) >= 0.98
 
