@@ -7,6 +7,7 @@ whatever the spacing or the case of A-Z.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,21 @@ class SpanRule:
     A span is ``sentences`` consecutive sentences, and as many more as it takes to have
     ``min_words`` words. Fewer sentences are a span too if they have ``long_words``. So a passage is
     caught whether its sentences are very short or very long.
+
+    Text without punctuation, such as a transcript, would be one sentence and match only as a whole.
+    So wherever a sentence runs on for ``run_on_words``, the word of those with the smallest hash
+    starts a new one. That depends on nearby words alone, so all copies of a passage divide alike.
+    A repeat of ``2 * run_on_words + long_words`` words is thus caught wherever it starts and ends.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 25
+    run_on_words: int = 25
+
+    def __post_init__(self) -> None:
+        if self.sentences < 1 or self.run_on_words < 1:
+            raise ValueError("A span needs a sentence or more, and a sentence a word or more.")
 
 
 def find_repeated_sentences(
@@ -85,6 +96,16 @@ def _first_documents(blocks: Blocks, rule: SpanRule) -> DataFrame:
     return store(firsts, "first-documents")
 
 
+def _run_on_breaks(hashes: np.ndarray, first_words: np.ndarray, size: int) -> np.ndarray:
+    """The words that have the smallest hash of some ``size`` consecutive words of a sentence."""
+    starts = ranges(first_words[:-1], np.maximum(np.diff(first_words) - size + 1, 0))
+    smallest = reduce(np.minimum, (hashes[starts + skip] for skip in range(size)))
+    breaks = np.zeros(len(hashes), bool)
+    for skip in range(size):
+        breaks[starts[hashes[starts + skip] == smallest] + skip] = True
+    return np.flatnonzero(breaks)
+
+
 class _Sentences:
     """The sentences of a block, and its spans in the order of hash, document and position."""
 
@@ -95,6 +116,7 @@ class _Sentences:
         opens[1:] = _ENDS_SENTENCE[texts.data[words.ends - 1]]
         opens[np.searchsorted(words.starts, np.flatnonzero(texts.data == ord("\n")))] = True
         opens[words.bounds] = True
+        opens[_run_on_breaks(words.hashes, np.flatnonzero(opens), rule.run_on_words)] = True
         first_words = np.flatnonzero(opens)
         places = ranges(0, np.diff(first_words)).view(np.uint64)
         hashes = group_sums(mix(words.hashes + places * GOLDEN), first_words)

@@ -4,11 +4,13 @@ import random
 import re
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
 from lotwise.llm.inputs import read_corpus_table
 from lotwise.llm.queries import repeated_sentences
 from lotwise.llm.sentence_dedup import SpanRule, find_repeated_sentences, remove_repeated_sentences
+from lotwise.llm.text import Texts
 from tests.llm.corpus import (
     documents,
     in_any_order,
@@ -20,15 +22,20 @@ from tests.llm.corpus import (
 )
 
 
-def split_sentences(text):
+def split_sentences(text, rule):
     """The white space that leads a text, and its sentences, each with the white space after it."""
     words = list(re.finditer(r"[^\x20\x09-\x0d]+", text))
-    starts = [word.start() for word in words[:1]] + [
-        word.start()
-        for before, word in pairwise(words)
-        if before[0][-1] in ".!?" or "\n" in text[before.end() : word.start()]
-    ]
-    cuts = [*starts, len(text)]
+    hashes = Texts.of(pa.array([text])).words().hashes.tolist()
+    firsts, opened_at = set(), 0
+    for place, word in enumerate(words):
+        before = words[place - 1]
+        if not place or before[0][-1] in ".!?" or "\n" in text[before.end() : word.start()]:
+            firsts.add(opened_at := place)
+        stretch = range(place + 1 - rule.run_on_words, place + 1)
+        if stretch.start >= opened_at:
+            smallest = min(hashes[i] for i in stretch)
+            firsts.update(i for i in stretch if hashes[i] == smallest)
+    cuts = [*(words[place].start() for place in sorted(firsts)), len(text)]
     return text[: cuts[0]], [text[start:end] for start, end in pairwise(cuts)]
 
 
@@ -46,7 +53,7 @@ def spans_of(sentences, rule):
 def brute_force(rows, rule):
     first_seen, result = {}, []
     for doc_id, text in sorted(rows, key=lambda row: precedence(row[0])):
-        lead, sentences = split_sentences(text or "")
+        lead, sentences = split_sentences(text or "", rule)
         own, removed = set(), set()
         for start, span in spans_of([tuple(words_of(s)) for s in sentences], rule):
             if span in own or first_seen.setdefault(span, doc_id) != doc_id:
@@ -82,6 +89,19 @@ def test_a_shared_passage_stays_only_in_the_first_document(spark, words_each):
     assert in_any_order(cleaned) == in_any_order(with_clashing_columns(documents(spark, expected)))
 
 
+def test_a_passage_is_caught_inside_text_without_punctuation(spark):
+    def text(number):
+        return f"{prose(number, 40)} {prose(('passage', number % 30), 75)} {prose(-number, 40)}"
+
+    rows = {number: text(number) for number in range(1, 61)}
+    kept = dict(remove_repeated_sentences(documents(spark, rows.items())).collect())
+    assert all(kept[number] == rows[number] for number in range(1, 31))
+    for number in range(31, 61):
+        before, after = rows[number].split(), kept[number].split()
+        assert len(after) <= len(before) - 25
+        assert after[:40] == before[:40] and after[-40:] == before[-40:]
+
+
 def test_no_documents(spark):
     assert find_repeated_sentences(documents(spark, [])).isEmpty()
 
