@@ -11,6 +11,7 @@ from lotwise.workspace import materialize
 BROADCAST_ROWS = 200_000
 ROWS_PER_TASK = 200_000
 _BYTES_PER_ROW = 8
+_STORED_BYTES_PER_CORE = 16 << 20
 
 
 def spread(
@@ -35,6 +36,16 @@ def spread(
     return rows.repartition(tasks, *keys)
 
 
+def fill_cores(rows: DataFrame) -> DataFrame:
+    """Deal a small input out over all cores, for a step that works hard on each byte.
+
+    A few compressed files give only a few tasks, however much they unpack to. A large input has
+    enough splits of its own, and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _input_bytes(rows) < cores * _STORED_BYTES_PER_CORE else rows
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of all that ``rows`` read, as Spark knows it without a job; huge if it does not."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

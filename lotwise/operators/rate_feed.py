@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.parsing import json_object, timestamp_from_filename, whole_number
 from lotwise.operators.feeds import latest_deliveries
-from lotwise.operators.joins import lookup
+from lotwise.operators.joins import fill_cores, lookup
 from lotwise.operators.ordering import first_per_key, number_rows
 from lotwise.operators.tariffs import with_typed_terms
 from lotwise.schemas import DETAILED_RATE_DOCUMENT, TARIFFS
@@ -40,7 +40,7 @@ def published_rates(documents: DataFrame) -> DataFrame:
         )
 
     rows = (
-        latest_deliveries(documents)
+        fill_cores(latest_deliveries(documents))
         .withColumn("document", json_object(F.col("payload"), DETAILED_RATE_DOCUMENT))
         .select("file_name", F.inline(F.when(succeeded, document["Result"])))
         .select(

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotwise.functions.parsing import timestamp_from_filename
-from lotwise.operators.feeds import POLL_FEEDS, parse_polls, poll_readings, unusable_polls
+from lotwise.operators.feeds import (
+    POLL_FEEDS,
+    parse_polls,
+    poll_days,
+    poll_readings,
+    unusable_polls,
+)
 from lotwise.operators.joins import lookup
 from lotwise.operators.readings import with_reading_date
 from lotwise.schemas import AVAILABILITY, FACT_COLUMNS
@@ -54,7 +60,7 @@ class PollFolder:
         table = PartitionedTable(self._spark, self._paths["readings"], self._schema, _DAY)
         polls = parse_polls(snapshots, feeds)
         arrived = with_reading_date(poll_readings(polls))
-        names = materialize(self._current_names(snapshots, arrived), "names")
+        names = materialize(self._current_names(snapshots, poll_days(polls)), "names")
         readings = lookup(arrived, names.select("file_name"), "file_name", "left_semi")
 
         entries = names.where("delivery_id IS DISTINCT FROM known_id")
@@ -66,7 +72,7 @@ class PollFolder:
         if self.csv_folder:
             write_csv(readings.select(*FACT_COLUMNS, *_DAY), self.csv_folder, _DAY, mode="append")
 
-    def _current_names(self, snapshots: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _current_names(self, snapshots: DataFrame, days: DataFrame) -> DataFrame:
         """Each name that is not outdated, with the days of its new and of its earlier rows."""
         month = F.trunc(F.to_date(timestamp_from_filename(F.col("file_name"))), "month")
         dated = snapshots.withColumn("month", F.coalesce(month, F.lit(_UNDATED)))
@@ -81,7 +87,6 @@ class PollFolder:
                 F.array_distinct(F.flatten(F.collect_set("days"))).alias("known_days"),
             )
         )
-        days = arrived.groupBy("file_name").agg(F.collect_set(*_DAY).alias("days"))
         described = names.join(known, "file_name", "left").join(days, "file_name", "left")
         return described.where("known_id IS NULL OR delivery_id >= known_id")
 

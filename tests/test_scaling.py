@@ -7,7 +7,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from lotwise.operators.feeds import latest_deliveries
-from lotwise.operators.joins import BROADCAST_ROWS, lookup, spread
+from lotwise.operators.joins import BROADCAST_ROWS, fill_cores, lookup, spread
 from lotwise.operators.ordering import add_row_lags, number_rows
 from lotwise.plans import features, history, recommendations, recommendations_sql
 from lotwise.sources.partitioned import PartitionedTable
@@ -82,6 +82,12 @@ def test_spread_adds_tasks_as_rows_are_added(spark):
     assert cores <= few.rdd.getNumPartitions() < many.rdd.getNumPartitions() == 7 * cores
 
 
+def test_a_small_input_is_dealt_to_all_cores_and_a_large_one_is_not_shuffled(spark):
+    few, many = (fill_cores(spark.range(n, numPartitions=1)) for n in (1000, 10**12))
+    assert few.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert "Exchange" not in physical_plan(many)
+
+
 def test_the_ranking_reads_its_requests_only_through_the_stored_candidates(spark, data_dir):
     assert "requests.parquet" not in physical_plan(recommendations.rank_candidates(spark, data_dir))
 
