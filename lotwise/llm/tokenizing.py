@@ -1,23 +1,26 @@
 """Token ids of texts, from a tokenizer file of the ``tokenizers`` library."""
 
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lotwise.llm.arrays import bounds_of, ranges
+from lotwise.llm.arrays import bounds_of
 from lotwise.llm.tasks import text_slices
 
-_SAMPLE_TEXT = "A Word,  another word.\nIt's 42!"
-_PLAIN_WORD = r"^\pL*[A-Za-z][.,]?$"
+_SAMPLE_TEXT = "A Word,  another word.\nIt's 42! Déjà vu?!"
+# The letters of ASCII and Latin-1, each of which is normalised the same whatever stands beside it.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^[{_LETTERS}]+[[:punct:]]*$"
 _WORDS_PER_CALL = 500
 # The more text shares one list of distinct words, the fewer words are encoded twice.
 _VOCABULARY_BYTES = 40 << 20
@@ -73,27 +76,39 @@ class Encoder:
         split = pc.ascii_split_whitespace(texts)
         text_bounds, words = split.offsets.to_numpy(), split.values.dictionary_encode()
         del split
-        word_ids, counts = self._encode_spellings(words.dictionary)
-        starts, indices = bounds_of(counts), words.indices.to_numpy()
+        known = self._encode_spellings(words.dictionary)
         for part in text_slices(texts):
             bounds = text_bounds[part.start : part.stop + 1]
-            chosen = indices[bounds[0] : bounds[-1]]
-            sizes = counts[chosen]
-            yield word_ids[ranges(starts[chosen], sizes)], bounds_of(sizes)[bounds - bounds[0]]
+            ids = known.take(words.indices[bounds[0] : bounds[-1]])
+            yield ids.values.to_numpy(), ids.offsets.to_numpy()[bounds - bounds[0]]
 
-    def _encode_spellings(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_spellings(self, words: pa.Array) -> pa.LargeListArray:
         """Like ``_encode_words``, but "Word," and "word." share the work for their stem."""
-        plain = pc.match_substring_regex(words, _PLAIN_WORD)
-        stems = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(words, ".,")), words)
-        last = pc.utf8_slice_codeunits(pc.if_else(plain, words, ""), -1)
-        parts = pa.concat_arrays([stems, pc.ascii_trim(last, ascii_letters)]).dictionary_encode()
-        ids, counts = self._encode_words(parts.dictionary)
-        pairs = parts.indices.to_numpy().reshape(2, -1).T
-        chosen = ranges(bounds_of(counts)[pairs].ravel(), counts[pairs].ravel())
-        return ids[chosen], counts[pairs].sum(axis=1)
-
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, and how many each has. Words are encoded many to a call."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        plain = pc.if_else(is_plain, words, "")
+        stems = pc.utf8_lower(pc.ascii_rtrim(plain, punctuation)).dictionary_encode()
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(plain, _LETTERS), words).dictionary_encode()
+        parts = [self._encode_stems(stems.dictionary), self._encode_words(rests.dictionary)]
+        pairs = np.column_stack((stems.indices, rests.indices.to_numpy() + len(stems.dictionary)))
+        joined = pa.concat_arrays(parts).take(pairs.ravel())
+        return pa.LargeListArray.from_arrays(joined.offsets[::2], joined.values)
+
+    def _encode_stems(self, stems: pa.Array) -> pa.LargeListArray:
+        """The ids of runs of small ``_LETTERS``, which need neither normalising nor splitting.
+
+        They go straight to the tokenizer's model, spelt in its alphabet, in under half the time.
+        """
+        splitter, tokenize = self._tokenizer.pre_tokenizer, self._tokenizer.model.tokenize
+        alphabet = {ord(c): splitter.pre_tokenize_str(c)[0][0] for c in _LETTERS if splitter}
+        ids, bounds = array("I"), array("q", [0])
+        for stem in _strings(stems):
+            for token in tokenize(stem if stem.isascii() else stem.translate(alphabet)):
+                ids.append(token.id)
+            bounds.append(len(ids))
+        return pa.LargeListArray.from_arrays(np.asarray(bounds), np.asarray(ids))
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word. Words are encoded many to a call."""
         ids, counts = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
         for group in batched(_strings(words), _WORDS_PER_CALL):
             encoding = self._tokenizer.encode(" ".join(group), add_special_tokens=False)
@@ -101,7 +116,7 @@ class Encoder:
             word_starts = bounds_of(np.fromiter(map(len, group), np.int64) + 1)
             ids.append(np.array(encoding.ids, "<u4"))
             counts.append(np.diff(np.searchsorted(token_starts, word_starts)))
-        return np.concatenate(ids), np.concatenate(counts)
+        return pa.LargeListArray.from_arrays(bounds_of(np.concatenate(counts)), np.concatenate(ids))
 
 
 def _strings(texts: pa.Array) -> Iterator[str]:

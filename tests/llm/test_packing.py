@@ -58,6 +58,11 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(encoder, plain_ids, texts
     assert encoded(encoder, texts) == [plain_ids(text) for text in texts]
 
 
+def test_every_latin_letter_and_closing_mark_is_encoded_as_in_a_whole_text(encoder, plain_ids):
+    texts = [f"{c} a{c} {c}b{c}. Word{c}{c} é{c}'" for c in map(chr, range(0x250))]
+    assert encoded(encoder, texts) == [plain_ids(text) for text in texts]
+
+
 def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     first, second = encoded(Encoder.from_file(path, end_id=50256), ["two  spaces\n", None])
