@@ -10,6 +10,7 @@ Words lie between ASCII white space and punctuation, and the case of A-Z is igno
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from lotwise.llm.text import AT_PUNCTUATION, Texts, hash_windows
 THRESHOLD = 0.5
 _STEM_BYTES = range(4, 9)
 _FILTER_SLOTS = 1 << 18
+_HASH_RANGES = 16
 
 
 @dataclass(frozen=True)
@@ -147,12 +149,18 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _recurring(examples: list[np.ndarray]) -> np.ndarray:
-    """The sorted features that two examples or more have. No other could outweigh the penalty."""
-    hashes = np.concatenate(examples)
-    hashes.sort()
-    again = hashes[1:] == hashes[:-1]
-    again[1:] &= ~again[:-1]
-    return hashes[1:][again]
+    """The sorted features that two examples or more have. No other could outweigh the penalty.
+
+    Examples are sorted, and compared a range of hashes at a time so as not to copy them all.
+    """
+    limits = (np.arange(1, _HASH_RANGES) * (1 << 32) // _HASH_RANGES).astype(np.uint32)
+    bounds = np.array([[0, *np.searchsorted(own, limits), len(own)] for own in examples])
+    found = []
+    for starts, ends in pairwise(bounds.T):
+        parts = zip(examples, starts, ends, strict=True)
+        hashes = np.sort(np.concatenate([own[start:end] for own, start, end in parts]))
+        found.append(distinct(hashes[1:][hashes[1:] == hashes[:-1]]))
+    return np.concatenate(found)
 
 
 def _find(vocabulary: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
