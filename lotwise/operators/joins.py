@@ -3,13 +3,15 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.workspace import materialize
+from lotwise.workspace import materialize, materialize_in_buckets
 
 BROADCAST_ROWS = 200_000
 ROWS_PER_TASK = 200_000
+# So many rows can be sorted or grouped by one task without spilling.
+HELD_ROWS_PER_TASK = 500_000
 _BYTES_PER_ROW = 8
 _STORED_BYTES_PER_CORE = 16 << 20
 
@@ -29,11 +31,45 @@ def spread(
     if row_count is None and _input_bytes(rows) > cores * rows_per_task * _BYTES_PER_ROW:
         rows = materialize(rows, "spread")
         row_count = rows.count()
-    tasks = max(math.ceil((row_count or 0) / rows_per_task), cores)
+    return rows.repartition(_task_count(spark, row_count or 0, rows_per_task), *keys)
+
+
+def _task_count(spark: SparkSession, row_count: int, rows_per_task: int) -> int:
+    tasks = max(math.ceil(row_count / rows_per_task), spark.sparkContext.defaultParallelism)
     # Spark respects a number that was asked for, unless it would have started from that anyway.
     if tasks == int(spark.conf.get("spark.sql.shuffle.partitions")):
         tasks *= 2
-    return rows.repartition(tasks, *keys)
+    return tasks
+
+
+def bounded(rows: DataFrame, *keys: str, sized_as: DataFrame | None = None) -> DataFrame:
+    """Deal a large input out by keys, so that grouping or sorting by them needs no more memory.
+
+    Left alone, Spark groups a whole input split in one task and then uses a fixed number of tasks,
+    and both spill as the input grows. The rows are counted first, or else ``sized_as``, which has
+    at least as many and is cheaper to count. A small input is left as it is.
+    """
+    if _input_bytes(rows) <= HELD_ROWS_PER_TASK * _BYTES_PER_ROW:
+        return rows
+    return rows.repartition(_bounded_tasks(sized_as or rows), *keys)
+
+
+def _bounded_tasks(rows: DataFrame) -> int:
+    return _task_count(rows.sparkSession, rows.count(), HELD_ROWS_PER_TASK)
+
+
+def keyed_table(
+    rows: DataFrame,
+    name: str,
+    keys: Sequence[str],
+    partition_by: Sequence[str] = (),
+    sized_as: DataFrame | None = None,
+) -> DataFrame:
+    """Store rows so that any number of joins on exactly ``keys`` shuffle only their other side.
+
+    Rows that ``bounded`` has dealt out by these keys and this size are written where they are.
+    """
+    return materialize_in_buckets(rows, name, keys, _bounded_tasks(sized_as or rows), partition_by)
 
 
 def fill_cores(rows: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ from lotwise.functions.clock import (
     is_holiday,
     round_to_half_hour,
 )
-from lotwise.operators.joins import ROWS_PER_TASK, lookup, spread
+from lotwise.operators.joins import ROWS_PER_TASK, keyed_table, lookup, spread
 from lotwise.operators.pricing_rules import NO_PRICE, exact_prices, legacy_prices
 from lotwise.operators.tariffs import DAY_CLASSES, SECONDS_PER_DAY, slots_by_day
+from lotwise.workspace import materialize
 
 _MOMENT = ("carpark_id", "tariff_day", "arrival")
 _NO_TIME = -1
@@ -95,6 +96,19 @@ def apply_price_list(stays: DataFrame, prices: DataFrame, time: str = "start_ts"
     )
 
 
+def stored_price_list(sites: DataFrame, slots: DataFrame) -> DataFrame:
+    """The ``price_list``, stored for ``price_batch``."""
+    return keyed_table(materialize(price_list(sites, slots), "prices"), "price-list", _MOMENT)
+
+
+def price_batch(stays: DataFrame, prices: DataFrame, time: str = "start_ts") -> DataFrame:
+    """Apply a ``stored_price_list``, of which only the prices that are asked for are shuffled."""
+    # In the list's own types: a cast on its side of the join would hide its buckets from Spark.
+    moment = (F.col(name).cast(prices.schema[name].dataType) for name in _MOMENT)
+    wanted = materialize(_with_moment(stays, time).select(*moment).distinct(), "wanted-prices")
+    return apply_price_list(stays, prices.join(wanted, list(_MOMENT), "left_semi"), time)
+
+
 def price_stays_exact(
     stays: DataFrame,
     slots: DataFrame,

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lotwise.functions.clock import hour_at, hour_number
-from lotwise.operators.joins import lookup
+from lotwise.operators.joins import bounded, keyed_table, lookup
 from lotwise.workspace import materialize
 
 CAR_LOTS = "C"
@@ -14,6 +14,7 @@ TRAINING_MAX_LOTS = 2870
 PLAUSIBLE_MAX_LOTS = 5000
 
 _COUNT_RANGE = 2**31
+_SITE_HOUR = ("carpark_id", "hour_start")
 
 
 def is_car_reading() -> Column:
@@ -115,10 +116,13 @@ def cleaning_funnel(
     )
 
 
+def _with_hour_start(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("hour_start", F.window("timestamp", "1 hour")["start"])
+
+
 def by_site_and_hour(readings: DataFrame) -> GroupedData:
     """Readings grouped by ``carpark_id`` and by ``hour_start``, the start of their clock hour."""
-    timed = readings.withColumn("hour_start", F.window("timestamp", "1 hour")["start"])
-    return timed.groupBy("carpark_id", "hour_start")
+    return _with_hour_start(readings).groupBy(*_SITE_HOUR)
 
 
 def latest_count(among: Column | None = None) -> Column:
@@ -132,18 +136,31 @@ def latest_count(among: Column | None = None) -> Column:
     return F.max_by("available_lots", order if among is None else F.when(among, order))
 
 
-def last_of_each_hour(readings: DataFrame) -> DataFrame:
-    """The time and count of each car park's latest reading per clock hour."""
-    return by_site_and_hour(readings).agg(
+def _last_reading(hours: GroupedData) -> DataFrame:
+    return hours.agg(
         F.max("timestamp").alias("last_timestamp"), latest_count().alias("available_lots")
     )
 
 
+def last_of_each_hour(readings: DataFrame) -> DataFrame:
+    """The time and count of each car park's latest reading per clock hour."""
+    dealt = bounded(_with_hour_start(readings), *_SITE_HOUR, sized_as=readings)
+    return _last_reading(dealt.groupBy(*_SITE_HOUR))
+
+
 def latest_per_hour(availability: DataFrame) -> DataFrame:
     """Each car park's latest valid reading per clock hour."""
     return last_of_each_hour(valid_car_readings(availability))
 
 
+def stored_hourly_counts(availability: DataFrame) -> DataFrame:
+    """The counts of ``latest_per_hour``, stored by ``reading_date`` for many lookups."""
+    counts = latest_per_hour(availability).drop("last_timestamp")
+    dated = counts.withColumn("reading_date", F.to_date("hour_start"))
+    readings = valid_car_readings(availability)
+    return keyed_table(dated, "hourly", _SITE_HOUR, ["reading_date"], sized_as=readings)
+
+
 def hourly_counts_for(
     availability: DataFrame,
     rows: DataFrame,

@@ -9,23 +9,22 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.models.bundle import load_bundle
 from lotwise.operators.geocoding import attach_walk_metrics, first_hits
 from lotwise.operators.nearest import SiteIndex
-from lotwise.operators.pricing import price_list
-from lotwise.operators.readings import latest_per_hour
+from lotwise.operators.pricing import price_list, stored_price_list
+from lotwise.operators.readings import stored_hourly_counts
 from lotwise.operators.recommending import model_forecaster, previous_day_forecaster
 from lotwise.plans.inputs import tariff_slots
 from lotwise.schemas import TABLES
 from lotwise.sources.outputs import Output
 from lotwise.sources.snapshots import stream_snapshots
-from lotwise.sources.tables import read_table, read_tables, write_table
+from lotwise.sources.tables import read_table, read_tables
 from lotwise.streaming import hourly, polls, serving, sites
 from lotwise.streaming.running import Target, replay, stream_table
-from lotwise.workspace import materialize, scratch_path
+from lotwise.workspace import materialize
 
 
 def _run(
@@ -166,7 +165,6 @@ def stream_recommendations(
     availability, carparks, gazetteer, routes = read_tables(
         spark, data_dir, "availability", "carparks", "gazetteer", "walk_routes"
     )
-    counts = latest_per_hour(availability).withColumn("reading_date", F.to_date("hour_start"))
     if bundle:
         model = load_bundle(spark, bundle)
         forecaster = partial(model_forecaster, model.site_features(carparks), scorer=model.predict)
@@ -179,8 +177,8 @@ def stream_recommendations(
         serving.start_recommendations,
         hits=hits,
         walks=materialize(walks, "walks"),
-        prices=materialize(price_list(carparks, tariff_slots(spark, data_dir)), "prices"),
-        hourly=write_table(counts, scratch_path(spark, "hourly"), ["reading_date"]),
+        prices=stored_price_list(carparks, tariff_slots(spark, data_dir)),
+        hourly=stored_hourly_counts(availability),
         forecaster_from=forecaster,
     )
     target = _target(spark, output, interval)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from lotwise.operators.forecasting import SERVING_DEPTH
 from lotwise.operators.geocoding import unlocated_requests
-from lotwise.operators.pricing import apply_price_list
+from lotwise.operators.pricing import apply_price_list, price_batch
 from lotwise.operators.recommending import REQUEST_TIME, Forecaster, recommend
 from lotwise.streaming.running import Target
 
@@ -54,7 +54,7 @@ def start_recommendations(
     lies in folders by ``reading_date``, and each batch is forecast from just the days before its
     requests' own.
     """
-    pricer = partial(apply_price_list, prices=prices, time=REQUEST_TIME)
+    pricer = partial(price_batch, prices=prices, time=REQUEST_TIME)
     schema = StructType.fromDDL(_RECOMMENDATIONS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
