@@ -6,7 +6,9 @@ from datetime import timedelta
 import pytest
 
 from lotwise.operators import joins
+from lotwise.operators.forecasting import previous_day_errors
 from lotwise.plans import streams
+from lotwise.sources import tables
 from lotwise.streaming.running import Target
 from tests.building import at, data_folder, hit, reading, site, values
 from tests.comparing import physical_plan
@@ -52,3 +54,13 @@ def test_a_batch_of_requests_joins_prices_and_counts_where_they_lie(spark, data,
     plans = _watch(monkeypatch, Target, "write_batch", 2)
     assert values(streams.stream_recommendations(spark, data), "predicted_availability") == [1]
     assert max(plan.count("Bucketed: true") for plan in plans) == 2
+
+
+def test_daily_errors_take_one_shuffle_and_bridge_no_gap(spark):
+    times = {"04-01 10:00": 9, "04-02 10:00": 5, "04-02 11:00": 1, "04-04 10:00": 7}
+    counts = [("A", at(time), lots) for time, lots in times.items()]
+    schema = "carpark_id string, hour_start timestamp_ntz, available_lots int"
+    errors = previous_day_errors(tables.small_table(spark, counts, schema))
+    assert len(_shuffles(physical_plan(errors))) == 1
+    assert "Join" not in physical_plan(errors)
+    assert values(errors) == [("A", at("04-02 00:00").date(), 1, 4, 4.0)]
