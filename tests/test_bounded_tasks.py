@@ -4,10 +4,11 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lotwise.operators import joins
 from lotwise.operators.forecasting import previous_day_errors
-from lotwise.plans import streams
+from lotwise.plans import history, streams
 from lotwise.sources import tables
 from lotwise.streaming.running import Target
 from tests.building import at, data_folder, hit, reading, site, values
@@ -64,3 +65,21 @@ def test_daily_errors_take_one_shuffle_and_bridge_no_gap(spark):
     assert len(_shuffles(physical_plan(errors))) == 1
     assert "Join" not in physical_plan(errors)
     assert values(errors) == [("A", at("04-02 00:00").date(), 1, 4, 4.0)]
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The path and the plan of each Parquet write."""
+    seen, parquet = [], DataFrameWriter.parquet
+
+    def watched(writer, path, *arguments, **options):
+        seen.append((path, physical_plan(writer._df)))
+        parquet(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return seen
+
+
+def test_a_keyed_history_is_first_filled_with_one_shuffle(spark, data, writes):
+    assert history.merge_snapshots_into_history(spark, data).count() == SITES * HOURS
+    assert [len(_shuffles(plan)) for path, plan in writes if "/keyed_history" in path] == [1]
