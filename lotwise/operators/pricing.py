@@ -82,9 +82,10 @@ def price_list(sites: DataFrame, slots: DataFrame) -> DataFrame:
     half_hours = F.lit(list(range(0, SECONDS_PER_DAY, 1800)))
     arrivals = F.when(F.col("tariff_day") == _NO_TIME, F.lit([_NO_TIME])).otherwise(half_hours)
     site_days = sites.select("carpark_id", F.explode(days).alias("tariff_day"))
-    dealt = spread(site_days, *site_days.columns, rows_per_task=ROWS_PER_TASK // 48)
-    moments = dealt.withColumn("arrival", F.explode(arrivals))
-    return legacy_prices(moments_with_slots(moments, slots), _MOMENT)
+    # Days meet their slots before they are multiplied by half hours, which are never shuffled.
+    matched = moments_with_slots(site_days, slots)
+    dealt = spread(matched, *site_days.columns, rows_per_task=ROWS_PER_TASK // 48)
+    return legacy_prices(dealt.withColumn("arrival", F.explode(arrivals)), _MOMENT)
 
 
 def apply_price_list(stays: DataFrame, prices: DataFrame, time: str = "start_ts") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lotwise.models.bundle import load_bundle
 from lotwise.operators.geocoding import attach_walk_metrics, first_hits
 from lotwise.operators.nearest import SiteIndex
-from lotwise.operators.pricing import price_list, stored_price_list
+from lotwise.operators.pricing import stored_price_list
 from lotwise.operators.readings import stored_hourly_counts
 from lotwise.operators.recommending import model_forecaster, previous_day_forecaster
 from lotwise.plans.inputs import tariff_slots
@@ -143,7 +143,7 @@ def stream_price_stays(
     """Price stays as they arrive, against the tariffs as they are at the start."""
     slots = tariff_slots(spark, data_dir)
     with_tariff = slots.selectExpr("carpark_code AS carpark_id").distinct()
-    prices = materialize(price_list(with_tariff, slots), "prices")
+    prices = stored_price_list(with_tariff, slots)
     target = _target(spark, output, interval)
     _run(partial(serving.start_price_stays, prices=prices), target, data_dir, "stays", inbox)
     return serving.read_priced_stays(target)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from lotwise.operators.forecasting import SERVING_DEPTH
 from lotwise.operators.geocoding import unlocated_requests
-from lotwise.operators.pricing import apply_price_list, price_batch
+from lotwise.operators.pricing import price_batch
 from lotwise.operators.recommending import REQUEST_TIME, Forecaster, recommend
 from lotwise.streaming.running import Target
 
@@ -29,9 +29,13 @@ _RECOMMENDATIONS = (
 
 
 def start_price_stays(stays: DataFrame, target: Target, prices: DataFrame) -> StreamingQuery:
-    """Append each stay, priced from a ``price_list``, to ``priced_stays``."""
-    priced = apply_price_list(stays, prices).to(StructType.fromDDL(_PRICED_STAYS))
-    return target.start(priced, partial(target.write_batch, "priced_stays"))
+    """Append each stay, priced from a ``stored_price_list``, to ``priced_stays``."""
+    schema = StructType.fromDDL(_PRICED_STAYS)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        target.write_batch("priced_stays", price_batch(batch, prices).to(schema), batch_id)
+
+    return target.start(stays, store)
 
 
 def read_priced_stays(target: Target) -> DataFrame:

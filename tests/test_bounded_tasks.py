@@ -8,7 +8,9 @@ from pyspark.sql import DataFrameWriter
 
 from lotwise.operators import joins
 from lotwise.operators.forecasting import previous_day_errors
+from lotwise.operators.pricing import price_list
 from lotwise.plans import history, streams
+from lotwise.plans.inputs import tariff_slots
 from lotwise.sources import tables
 from lotwise.streaming.running import Target
 from tests.building import at, data_folder, hit, reading, site, values
@@ -83,3 +85,9 @@ def writes(monkeypatch):
 def test_a_keyed_history_is_first_filled_with_one_shuffle(spark, data, writes):
     assert history.merge_snapshots_into_history(spark, data).count() == SITES * HOURS
     assert [len(_shuffles(plan)) for path, plan in writes if "/keyed_history" in path] == [1]
+
+
+def test_a_price_list_is_made_without_shuffling_its_half_hours(spark, data):
+    prices = price_list(tables.read_table(spark, data, "carparks"), tariff_slots(spark, data))
+    assert not [moved for moved in _shuffles(physical_plan(prices)) if "arrival" in moved]
+    assert prices.count() == 3 * 48 + 1
