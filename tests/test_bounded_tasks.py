@@ -13,7 +13,7 @@ from lotwise.plans import history, streams
 from lotwise.plans.inputs import tariff_slots
 from lotwise.sources import tables
 from lotwise.streaming.running import Target
-from tests.building import at, data_folder, hit, reading, site, values
+from tests.building import at, data_files, data_folder, hit, reading, site, values
 from tests.comparing import physical_plan
 
 SITES, HOURS, HELD_ROWS = 20, 48, 80
@@ -91,3 +91,14 @@ def test_a_price_list_is_made_without_shuffling_its_half_hours(spark, data):
     prices = price_list(tables.read_table(spark, data, "carparks"), tariff_slots(spark, data))
     assert not [moved for moved in _shuffles(physical_plan(prices)) if "arrival" in moved]
     assert prices.count() == 3 * 48 + 1
+
+
+def _longest_csv(folder):
+    return max(len(file.read_text().splitlines()) - 1 for file in data_files(folder))
+
+
+def test_a_registered_table_starts_as_files_of_bounded_size(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "_ROWS_PER_CSV_FILE", 32, raising=False)
+    summary = history.register_availability_table(spark, data, output=str(tmp_path / "out"))
+    assert sum(values(summary, "readings")) == SITES * HOURS
+    assert _longest_csv(tmp_path / "out") <= 32
