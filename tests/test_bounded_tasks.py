@@ -102,3 +102,10 @@ def test_a_registered_table_starts_as_files_of_bounded_size(spark, data, tmp_pat
     summary = history.register_availability_table(spark, data, output=str(tmp_path / "out"))
     assert sum(values(summary, "readings")) == SITES * HOURS
     assert _longest_csv(tmp_path / "out") <= 32
+
+
+def test_an_export_has_files_of_bounded_size(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "_ROWS_PER_CSV_FILE", 32, raising=False)
+    exported = history.export_availability(spark, data, output=str(tmp_path / "out"))
+    assert values(exported) == values(tables.read_table(spark, data, "availability"))
+    assert _longest_csv(tmp_path / "out") <= 32
