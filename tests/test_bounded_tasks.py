@@ -3,6 +3,7 @@
 import re
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -109,3 +110,11 @@ def test_an_export_has_files_of_bounded_size(spark, data, tmp_path, monkeypatch)
     exported = history.export_availability(spark, data, output=str(tmp_path / "out"))
     assert values(exported) == values(tables.read_table(spark, data, "availability"))
     assert _longest_csv(tmp_path / "out") <= 32
+
+
+def test_a_large_day_is_compacted_by_several_tasks_in_one_shuffle(spark, data, tmp_path, writes):
+    counts = history.compact_availability(spark, data, output=str(tmp_path / "out"))
+    assert values(counts, "rows_in", "rows_out") == [(SITES * 24, SITES * 24)] * 2
+    assert [len(_shuffles(plan)) for _, plan in writes] == [1]
+    sizes = [pq.read_metadata(file).num_rows for file in data_files(tmp_path / "out")]
+    assert max(sizes) <= 2 * HELD_ROWS
