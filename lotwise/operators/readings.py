@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lotwise.functions.clock import hour_at, hour_number
-from lotwise.operators.joins import bounded, keyed_table, lookup
+from lotwise.operators.joins import bounded, in_ranges, keyed_table, lookup
 from lotwise.workspace import materialize
 
 CAR_LOTS = "C"
@@ -142,8 +142,15 @@ def _last_reading(hours: GroupedData) -> DataFrame:
     )
 
 
-def last_of_each_hour(readings: DataFrame) -> DataFrame:
-    """The time and count of each car park's latest reading per clock hour."""
+def last_of_each_hour(readings: DataFrame, by_day: bool = False) -> DataFrame:
+    """The time and count of each car park's latest reading per clock hour.
+
+    With ``by_day`` the result has a ``reading_date``, and is arranged to be written by it.
+    """
+    if by_day:
+        key = ("reading_date", *_SITE_HOUR)
+        ranged = in_ranges(with_reading_date(_with_hour_start(readings)), *key)
+        return _last_reading(ranged.groupBy(*key)).sortWithinPartitions(*key)
     dealt = bounded(_with_hour_start(readings), *_SITE_HOUR, sized_as=readings)
     return _last_reading(dealt.groupBy(*_SITE_HOUR))
 

@@ -12,6 +12,7 @@ from lotwise.sources.tables import write_table
 _APPEND = "APPEND"
 _REPLACE = "REPLACE"
 _DONE = "DONE"
+_ARRANGED = "ARRANGED"
 
 
 class PartitionedTable:
@@ -77,6 +78,7 @@ class PartitionedTable:
         changes: DataFrame,
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         once_as: str = "",
+        arranged: bool = False,
     ) -> list[Row]:
         """Rewrite the partitions that ``changes`` touch as ``merge(stored, changes)``.
 
@@ -92,6 +94,8 @@ class PartitionedTable:
             merged = merge(self.read(touched), changes)
             write_table(merged.select(*self.schema.names), f"{change.path}/rows")
             files.write_text(self.spark, f"{change.path}/name", once_as)
+            if arranged:
+                files.write_text(self.spark, f"{change.path}/{_ARRANGED}")
             self._commit(change, _REPLACE)
         return touched
 
@@ -111,7 +115,10 @@ class PartitionedTable:
                 self._move_data_files(staged, self.path, len(self.partition_by))
             else:
                 rows = self.spark.read.schema(self.schema).parquet(staged)
-                write_table(rows, self.path, self.partition_by, mode="replace_partitions")
+                arranged = files.exists(self.spark, f"{change}/{_ARRANGED}")
+                write_table(
+                    rows, self.path, self.partition_by, (), arranged, mode="replace_partitions"
+                )
                 if name := files.read_text(self.spark, f"{change}/name"):
                     done = self._receipt(name)
             files.move_file(self.spark, f"{change}/{action}", done)

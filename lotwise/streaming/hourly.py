@@ -28,11 +28,11 @@ def _merge_batch(target: Target, batch: DataFrame) -> list[date]:
 
     def keep_latest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         earlier = stored.withColumnRenamed("last_timestamp", "timestamp").drop("hour_start")
-        latest = last_of_each_hour(earlier.unionByName(arrived.select(*earlier.columns)))
-        return latest.withColumn("reading_date", F.to_date("hour_start"))
+        return last_of_each_hour(earlier.unionByName(arrived.select(*earlier.columns)), by_day=True)
 
     hourly = target.writable("latest_per_hour", _HOURLY, "reading_date")
-    touched = hourly.upsert(with_reading_date(valid_car_readings(batch)), keep_latest)
+    readings = with_reading_date(valid_car_readings(batch))
+    touched = hourly.upsert(readings, keep_latest, arranged=True)
     return [partition.reading_date for partition in touched]
 
 

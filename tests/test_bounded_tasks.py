@@ -118,3 +118,10 @@ def test_a_large_day_is_compacted_by_several_tasks_in_one_shuffle(spark, data, t
     assert [len(_shuffles(plan)) for _, plan in writes] == [1]
     sizes = [pq.read_metadata(file).num_rows for file in data_files(tmp_path / "out")]
     assert max(sizes) <= 2 * HELD_ROWS
+
+
+def test_a_batch_is_merged_into_the_hourly_lookup_with_one_shuffle(spark, data, writes):
+    streamed = streams.stream_latest_per_hour(spark, data)
+    assert values(streamed) == values(history.latest_per_hour(spark, data))
+    shuffles = [len(_shuffles(plan)) for path, plan in writes if "/latest_per_hour" in path]
+    assert set(zip(shuffles[::2], shuffles[1::2], strict=True)) == {(1, 0)}
