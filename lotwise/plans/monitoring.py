@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators import monitoring
+from lotwise.operators.joins import bounded
 from lotwise.operators.readings import latest_per_hour
 from lotwise.sources.outputs import Output
 from lotwise.sources.tables import add_new_rows, read_table, read_tables
@@ -43,7 +44,8 @@ def feed_freshness(
 
 def stuck_counts(spark: SparkSession, data_dir: str, *, min_hours: int = 12) -> DataFrame:
     """Find counts that stopped moving, the only sign of a stuck sensor in the lta feed."""
-    hourly = latest_per_hour(read_table(spark, data_dir, "availability"))
+    availability = read_table(spark, data_dir, "availability")
+    hourly = bounded(latest_per_hour(availability), "carpark_id", sized_as=availability)
     return monitoring.stuck_counts(hourly, min_hours)
 
 

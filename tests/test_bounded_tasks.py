@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from lotwise.operators import joins
 from lotwise.operators.forecasting import previous_day_errors
 from lotwise.operators.pricing import price_list
-from lotwise.plans import history, streams
+from lotwise.plans import history, monitoring, streams
 from lotwise.plans.inputs import tariff_slots
 from lotwise.sources import tables
 from lotwise.streaming.running import Target
@@ -125,3 +125,9 @@ def test_a_batch_is_merged_into_the_hourly_lookup_with_one_shuffle(spark, data,
     assert values(streamed) == values(history.latest_per_hour(spark, data))
     shuffles = [len(_shuffles(plan)) for path, plan in writes if "/latest_per_hour" in path]
     assert set(zip(shuffles[::2], shuffles[1::2], strict=True)) == {(1, 0)}
+
+
+def test_stuck_counts_are_sought_on_more_tasks_as_the_history_grows(spark, data):
+    runs = monitoring.stuck_counts(spark, data)
+    assert values(runs, "hours") == [24] * 2 * SITES
+    assert runs.rdd.getNumPartitions() >= SITES * HOURS / HELD_ROWS
