@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from lotwise.operators import joins
 from lotwise.operators.forecasting import previous_day_errors
 from lotwise.operators.pricing import price_list
-from lotwise.plans import history, monitoring, streams
+from lotwise.plans import history, monitoring, recommendations, streams
 from lotwise.plans.inputs import tariff_slots
 from lotwise.sources import tables
 from lotwise.streaming.running import Target
@@ -131,3 +131,11 @@ def test_stuck_counts_are_sought_on_more_tasks_as_the_history_grows(spark, data)
     runs = monitoring.stuck_counts(spark, data)
     assert values(runs, "hours") == [24] * 2 * SITES
     assert runs.rdd.getNumPartitions() >= SITES * HOURS / HELD_ROWS
+
+
+def test_outcomes_group_readings_on_more_tasks_as_the_history_grows(spark, data, monkeypatch):
+    monkeypatch.setattr(joins, "HELD_ROWS_PER_TASK", SITES)
+    outcomes = recommendations.ranking_outcomes(spark, data)
+    by_site_hour = r"hashpartitioning\(carpark_id#\d+, hour_start#\d+, \d+\), (\w+)"
+    assert set(re.findall(by_site_hour, physical_plan(outcomes))) == {"REPARTITION_BY_NUM"}
+    assert values(outcomes, "hour", "requests", "first_mean_lots") == [(6, 1, 2.0)]
