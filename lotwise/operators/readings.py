@@ -194,15 +194,16 @@ def lookup_hourly_count(
 
     ``selective`` says that the rows want a small part of all hours. The wanted hours are then
     stored first: if Spark finds that table small, it drops other readings before it aggregates.
+    Otherwise they are spread over the hours as the counts are, and go to the tasks that hold those.
     """
     keys = ["carpark_id", hour]
     counts = hourly.select(
         "carpark_id", F.col("hour_start").alias(hour), F.col("available_lots").alias(name)
     )
-    if selective:
-        wanted = materialize(rows.select(*keys).distinct(), "wanted-hours")
-        counts = counts.join(wanted, keys, "left_semi")
-    return lookup(rows, counts, keys)
+    if not selective:
+        return rows.join(counts, keys, "left").select(*rows.columns, name)
+    wanted = materialize(rows.select(*keys).distinct(), "wanted-hours")
+    return lookup(rows, counts.join(wanted, keys, "left_semi"), keys)
 
 
 def lookup_previous_day(

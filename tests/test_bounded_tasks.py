@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from lotwise.operators import joins
 from lotwise.operators.forecasting import previous_day_errors
 from lotwise.operators.pricing import price_list
-from lotwise.plans import history, monitoring, recommendations, streams
+from lotwise.plans import features, history, monitoring, recommendations, streams
 from lotwise.plans.inputs import tariff_slots
 from lotwise.sources import tables
 from lotwise.streaming.running import Target
@@ -139,3 +139,10 @@ def test_outcomes_group_readings_on_more_tasks_as_the_history_grows(spark, data,
     by_site_hour = r"hashpartitioning\(carpark_id#\d+, hour_start#\d+, \d+\), (\w+)"
     assert set(re.findall(by_site_hour, physical_plan(outcomes))) == {"REPARTITION_BY_NUM"}
     assert values(outcomes, "hour", "requests", "first_mean_lots") == [(6, 1, 2.0)]
+
+
+def test_hour_lags_are_joined_where_the_hourly_counts_are_made(spark, data, writes):
+    rows = features.build_hour_lag_training_set(spark, data)
+    assert values(rows, "lag_24", "available_lots") == [(1, 2)] * 24
+    (plan,) = (plan for path, plan in writes if "/readings-" in path)
+    assert not [moved for moved in _shuffles(plan) if "lag_24" in moved]
