@@ -146,3 +146,10 @@ def test_hour_lags_are_joined_where_the_hourly_counts_are_made(spark, data, writ
     assert values(rows, "lag_24", "available_lots") == [(1, 2)] * 24
     (plan,) = (plan for path, plan in writes if "/readings-" in path)
     assert not [moved for moved in _shuffles(plan) if "lag_24" in moved]
+
+
+def test_responses_are_gathered_only_after_their_rows_are_shuffled(spark, data, monkeypatch):
+    plans = _watch(monkeypatch, DataFrameWriter, "__init__", 1)
+    (result,) = values(recommendations.recommendation_responses(spark, data), "result")
+    assert [(entry.carpark_id, entry.predicted_availability) for entry in result] == [("S0", 1)]
+    assert not [moved for moved in _shuffles(plans[-1]) if "buf" in moved]
