@@ -141,6 +141,14 @@ def test_outcomes_group_readings_on_more_tasks_as_the_history_grows(spark, data,
     assert values(outcomes, "hour", "requests", "first_mean_lots") == [(6, 1, 2.0)]
 
 
+def test_outcomes_shuffle_the_readings_once_for_ranking_and_checking(spark, data, writes):
+    outcomes = recommendations.ranking_outcomes(spark, data)
+    assert [tuple(row) for row in outcomes.collect()] == [(6, 1, 1, 0, 0, 2.0, 2.0)]
+    assert not [path for path, plan in writes if "availability.parquet" in plan]
+    ran = outcomes._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*available_lots", ran)) == 1
+
+
 def test_hour_lags_are_joined_where_the_hourly_counts_are_made(spark, data, writes):
     rows = features.build_hour_lag_training_set(spark, data)
     assert values(rows, "lag_24", "available_lots") == [(1, 2)] * 24
