@@ -124,7 +124,7 @@ def build_training_set(
     validation: bool = False,
 ) -> TrainingSet:
     """Clean, lag, encode and split the history. Readings that lack their lag are left out."""
-    clean = clean_readings(availability, sites, spec.max_lots, listed_agency=spec.one_hot)
+    clean = clean_readings(availability, sites, spec.max_lots, spec.one_hot, sites.count())
     readings = row_lag_features(clean, [LAG_ROWS] if spec.lag == "rows" else [])
     if spec.lag == "hours":
         hourly = latest_per_hour(availability)

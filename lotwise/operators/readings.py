@@ -69,16 +69,18 @@ def clean_readings(
     sites: DataFrame,
     max_lots: int = TRAINING_MAX_LOTS,
     listed_agency: bool = False,
+    site_count: int | None = None,
 ) -> DataFrame:
     """Valid car readings of sites that have a district, with that district and their capacity.
 
-    The agency is the reading's own or, with ``listed_agency``, the one in the site list.
+    The agency is the reading's own or, with ``listed_agency``, the one in the site list. If a
+    ``site_count`` shows that list to be short, the readings are not shuffled.
     """
     readings = valid_car_readings(availability, max_lots).select(
         "carpark_id", "timestamp", "available_lots", owner().alias("own_agency")
     )
     listed = sites.dropna(subset="area").select("carpark_id", "agency", "area", "total_lots")
-    return lookup(readings, listed, "carpark_id", "inner").select(
+    return lookup(readings, listed, "carpark_id", "inner", site_count).select(
         "carpark_id",
         "timestamp",
         "available_lots",
