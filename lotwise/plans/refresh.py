@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,7 +67,7 @@ def refresh_and_recommend(
 
     def answer_requests() -> None:
         requests = read_table(spark, data_dir, "requests")
-        model = load_bundle(spark, out.path("bundle"))
+        model = partial(load_bundle, spark, out.path("bundle"))
         answers = answer_with_model(requests, history.read(), site_master(), model, data_dir, out)
         out.table("recommendations", answers)
 
