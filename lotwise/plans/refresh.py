@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwise.background import meanwhile
 from lotwise.functions.clock import DEFAULT_HOLIDAYS
 from lotwise.functions.hashing import fingerprint
-from lotwise.models.bundle import load_bundle
+from lotwise.models.bundle import Bundle, load_bundle
 from lotwise.models.learners import BEST, Learner
 from lotwise.operators.features import build_training_set
 from lotwise.operators.feeds import registry_records
@@ -41,7 +41,7 @@ def refresh_and_recommend(
     Each step reads what the one before it stored under ``output``, and leaves a marker when it is
     done. Running again with the same ``run_time`` and documents resumes at the first step without
     a marker. Any other run goes through all steps, on the history as it has grown. Unusable
-    documents are added to ``rejects``.
+    documents are added to ``rejects``. Candidates are found and priced during the retraining.
     """
     if output and run_time is None:
         raise ValueError("Give a run_time with an output, so that each day's run has its own.")
@@ -65,20 +65,26 @@ def refresh_and_recommend(
         training = build_training_set(history.read(), site_master(), BEST.spec, holidays)
         publish_model(training, learner, out.path("bundle"), out)
 
+    def retrained_model() -> Bundle:
+        _run_once(spark, retrain, markers)
+        return load_bundle(spark, out.path("bundle"))
+
     def answer_requests() -> None:
         requests = read_table(spark, data_dir, "requests")
-        model = partial(load_bundle, spark, out.path("bundle"))
         answers = answer_with_model(requests, history.read(), site_master(), model, data_dir, out)
         out.table("recommendations", answers)
 
     (deliveries,) = snapshots.agg(fingerprint("file_name", "delivery_id")).first()
     markers = out.path(f"runs/{run_time:%Y-%m-%d_%H-%M-%S}_{deliveries}")
-    for step in (load_documents, rebuild_site_master, retrain, answer_requests):
-        _run_once(spark, step, f"{markers}/{step.__name__}.done")
+    for step in (load_documents, rebuild_site_master):
+        _run_once(spark, step, markers)
+    with meanwhile(spark, retrained_model) as model:
+        _run_once(spark, answer_requests, markers)
     return spark.read.parquet(out.path("recommendations"))
 
 
-def _run_once(spark: SparkSession, step: Callable[[], None], marker: str) -> None:
+def _run_once(spark: SparkSession, step: Callable[[], None], markers: str) -> None:
+    marker = f"{markers}/{step.__name__}.done"
     if files.exists(spark, marker):
         log.info("%s is already done", step.__name__)
         return
